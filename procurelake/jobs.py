@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelake.operators import cleaning, dashboard, enrichment, kpis, quality, reports
+from procurelake.operators import analytics, cleaning, dashboard, quality, reports
 from procurelake.plans.curation import CURATED_WITH, curate
 from procurelake.sources import feeds as feed_io
 
@@ -201,6 +201,73 @@ def read_source_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+# Analyses -----------------------------------------------------------------
+
+
+def duplicate_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.duplicate_order_audit(feed_io.read_feed(spark, data_dir, "purchase_orders"))
+
+
+def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _curated(spark, data_dir)
+    return analytics.reorder_alerts(t["products"], t["inventory"])
+
+
+def stock_position_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.stock_position_latest(clean_inventory(spark, data_dir))
+
+
+def warehouse_capacity_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = _feeds(spark, data_dir)
+    return analytics.warehouse_capacity_pressure(f["warehouses"], cleaning.clean_inventory(f["inventory"]))
+
+
+def single_source_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _curated(spark, data_dir)
+    return analytics.single_source_products(t["orders"], t["suppliers"], t["products"])
+
+
+def category_spend_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _curated(spark, data_dir)
+    return analytics.category_spend_quarterly(t["orders"], t["products"])
+
+
+def supplier_lead_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _curated(spark, data_dir)
+    return analytics.supplier_lead_time_drift(t["orders"], t["suppliers"])
+
+
+def carrier_supplier_delay_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.carrier_supplier_delay_matrix(_curated(spark, data_dir)["orders"])
+
+
+def spend_by_risk_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _curated(spark, data_dir)
+    return analytics.spend_by_risk_monthly(t["orders"], t["suppliers"])
+
+
+def status_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.status_consistency_check(_curated(spark, data_dir)["orders"])
+
+
+def supplier_otif_rolling_3m(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.supplier_otif_rolling_3m(_curated(spark, data_dir)["supplier_kpis"])
+
+
+def fill_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _curated(spark, data_dir)
+    return analytics.fill_rate_by_month(t["orders"], t["inventory"])
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.late_arrival_report(feed_io.read_feed(spark, data_dir, "purchase_orders"))
+
+
+def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _curated(spark, data_dir)
+    return analytics.kpi_scorecard(t["orders"], t["inventory"], t["suppliers"])
+
+
 # Reference SQL (DuckDB, over the raw feeds registered as views under their
 # names) stating what each job returns; the tests run both and compare.
 CLEAN_SUPPLIERS_SQL = cleaning.CLEAN_SUPPLIERS_SQL
@@ -236,6 +303,26 @@ RISK_DISTRIBUTION_SQL = CURATED_WITH + dashboard.RISK_DISTRIBUTION_SQL_TAIL
 WAREHOUSE_STOCKOUT_RANKING_SQL = CURATED_WITH + dashboard.WAREHOUSE_STOCKOUT_RANKING_SQL_TAIL
 TOP_SUPPLIERS_BY_OTIF_SQL = CURATED_WITH + dashboard.TOP_SUPPLIERS_BY_OTIF_SQL_TAIL
 TABLE_PREVIEW_SQL = CURATED_WITH + dashboard.TABLE_PREVIEW_SQL_TAIL
+DUPLICATE_ORDER_AUDIT_SQL = analytics.DUPLICATE_ORDER_AUDIT_SQL_TAIL
+REORDER_ALERTS_SQL = CURATED_WITH + analytics.REORDER_ALERTS_SQL_TAIL
+STOCK_POSITION_LATEST_SQL = CURATED_WITH + analytics.STOCK_POSITION_LATEST_SQL_TAIL
+WAREHOUSE_CAPACITY_PRESSURE_SQL = CURATED_WITH + analytics.WAREHOUSE_CAPACITY_PRESSURE_SQL_TAIL
+SINGLE_SOURCE_PRODUCTS_SQL = CURATED_WITH + analytics.SINGLE_SOURCE_PRODUCTS_SQL_TAIL
+CATEGORY_SPEND_QUARTERLY_SQL = CURATED_WITH + analytics.CATEGORY_SPEND_QUARTERLY_SQL_TAIL
+SUPPLIER_LEAD_TIME_DRIFT_SQL = CURATED_WITH + analytics.SUPPLIER_LEAD_TIME_DRIFT_SQL_TAIL
+CARRIER_SUPPLIER_DELAY_MATRIX_SQL = CURATED_WITH + analytics.CARRIER_SUPPLIER_DELAY_MATRIX_SQL_TAIL
+SPEND_BY_RISK_MONTHLY_SQL = CURATED_WITH + analytics.SPEND_BY_RISK_MONTHLY_SQL_TAIL
+STATUS_CONSISTENCY_CHECK_SQL = CURATED_WITH + analytics.STATUS_CONSISTENCY_CHECK_SQL_TAIL
+SUPPLIER_OTIF_ROLLING_3M_SQL = CURATED_WITH + analytics.SUPPLIER_OTIF_ROLLING_3M_SQL_TAIL
+FILL_RATE_BY_MONTH_SQL = CURATED_WITH + analytics.FILL_RATE_BY_MONTH_SQL_TAIL
+LATE_ARRIVAL_REPORT_SQL = analytics.LATE_ARRIVAL_REPORT_SQL_TAIL
+KPI_SCORECARD_SQL = CURATED_WITH + analytics.KPI_SCORECARD_SQL_TAIL
+EXTRACT_SOURCES_SQL = """SELECT 'suppliers' AS source, CAST(count(*) AS BIGINT) AS n_rows, 11 AS n_columns
+FROM suppliers
+UNION ALL SELECT 'products', count(*), 9 FROM products
+UNION ALL SELECT 'inventory', count(*), 8 FROM inventory
+UNION ALL SELECT 'purchase_orders', count(*), 13 FROM purchase_orders
+UNION ALL SELECT 'warehouses', count(*), 5 FROM warehouses"""
 
 REFERENCE_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value

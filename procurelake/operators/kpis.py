@@ -123,13 +123,13 @@ INVENTORY_KPIS_CTE = """inventory_kpis AS (
 DELIVERY_KPIS_CTE = """delivery_kpis AS (
   SELECT order_year, order_month,
          CAST(count(*) AS BIGINT) AS total_orders,
-         CAST(count_if(status = 'Delivered') AS BIGINT) AS delivered,
-         CAST(count_if(status = 'Delayed') AS BIGINT) AS delayed,
-         CAST(count_if(status = 'Cancelled') AS BIGINT) AS cancelled,
+         CAST(count_if(coalesce(status = 'Delivered', false)) AS BIGINT) AS delivered,
+         CAST(count_if(coalesce(status = 'Delayed', false)) AS BIGINT) AS delayed,
+         CAST(count_if(coalesce(status = 'Cancelled', false)) AS BIGINT) AS cancelled,
          avg(delay_days) AS avg_delay_days,
          CAST(coalesce(sum(order_value), 0) AS DECIMAL(31,2)) AS total_order_value,
-         round_even(count_if(status = 'Delivered') / count(*) * 10000, 0) / 10000 AS delivery_rate,
-         round_even(count_if(status = 'Cancelled') / count(*) * 10000, 0) / 10000 AS cancellation_rate
+         round_even(count_if(coalesce(status = 'Delivered', false)) / count(*) * 10000, 0) / 10000 AS delivery_rate,
+         round_even(count_if(coalesce(status = 'Cancelled', false)) / count(*) * 10000, 0) / 10000 AS cancellation_rate
   FROM enrich_orders
   WHERE order_year IS NOT NULL AND order_month IS NOT NULL
   GROUP BY order_year, order_month

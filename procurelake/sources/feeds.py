@@ -85,6 +85,7 @@ def read_source_typed(spark: SparkSession, root: str, name: str) -> DataFrame:
                 "actual_date": parse_timestamp("actual_date"),
                 "unit_price": to_money("unit_price"),
                 "freight_cost": to_money("freight_cost"),
+                "received_at": F.col("received_at").cast("timestamp"),
             }
         )
     if name == "inventory":

@@ -2,7 +2,9 @@
 
 Raw feeds are read with these schemas so columns bind by name, never by
 position; values that need lenient parsing (dates, money text, flags) arrive as
-strings and are parsed by the cleaning operators.
+strings and are parsed by the cleaning operators. ``received_at`` is stored as a
+wall-clock time without zone and is read as such, so lateness arithmetic
+against the (zone-less) order dates never depends on the session time zone.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ RAW_SCHEMAS: dict[str, str] = {
     "purchase_orders": _schema(
         "order_id string, supplier_id string, product_id string, order_date string, "
         "expected_date string, actual_date string, quantity int, unit_price double, "
-        "freight_cost double, status string, carrier string, received_at timestamp, "
+        "freight_cost double, status string, carrier string, received_at timestamp_ntz, "
         "ingest_seq bigint"
     ),
     "warehouses": _schema(
