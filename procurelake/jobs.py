@@ -7,11 +7,17 @@ compose live in ``procurelake.operators`` and take DataFrames.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from procurelake.operators import analytics, cleaning, dashboard, quality, reports
-from procurelake.plans.curation import CURATED_WITH, curate
+from procurelake.operators.star_schema import conform_star_schema as conform, star_row_counts
+from procurelake.plans import pipeline
+from procurelake.plans.curation import CURATED_ORDER, CURATED_WITH, curate
+from procurelake.session import new_run_dir
 from procurelake.sources import feeds as feed_io
+from procurelake.sources import sinks
 
 REPORT_YEAR = 2023
 
@@ -268,6 +274,102 @@ def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.kpi_scorecard(t["orders"], t["inventory"], t["suppliers"])
 
 
+# Batch job, sinks and exports ---------------------------------------------
+
+CATALOG_DATABASE = "procurelake"
+# Load timestamp stamped on the star-schema tables by the registered job, fixed
+# so that reruns give identical tables.
+STAR_LOAD_TIME = dt.datetime(2024, 12, 31, 23, 0, 0)
+
+# The ad hoc report run by ``run_sql_report``: spend and lateness per supplier
+# region and tier over the curated tables, passed in as named DataFrames.
+REGION_TIER_REPORT = """
+SELECT s.region, s.tier, count(*) AS n_orders,
+       CAST(round(sum(o.order_value), 2) AS DOUBLE) AS total_order_value,
+       round(avg(o.delay_days), 2) AS avg_delay_days
+FROM {orders} o JOIN {suppliers} s ON o.supplier_id = s.supplier_id
+GROUP BY s.region, s.tier
+"""
+
+
+def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly job into a fresh folder of the shared work area and
+    return its manifest (one row per published table)."""
+    root = new_run_dir(spark, "etl")
+    result = pipeline.run_pipeline(spark, data_dir, root, csv_dir=f"{root}/csv")
+    return pipeline.manifest(spark, result)
+
+
+def etl_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract, transform and validate; write nothing; report row counts."""
+    counts, _ = pipeline.dry_run(spark, data_dir)
+    return counts
+
+
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the eight tables as catalog tables (replacing earlier versions)
+    and read each row count back from the catalog."""
+    root = new_run_dir(spark, "publish")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE} LOCATION '{root}/catalog'")
+    pipeline.run_pipeline(spark, data_dir, root, database=CATALOG_DATABASE)
+    catalog = {n: spark.table(f"{CATALOG_DATABASE}.{n}") for n in CURATED_ORDER}
+    return sinks.row_counts(catalog, list(CURATED_ORDER))
+
+
+def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six CSV exports and count the rows each holds when read back."""
+    out = new_run_dir(spark, "csv")
+    sinks.export_csv(curate(_feeds(spark, data_dir)), out)
+    back = {n: sinks.read_csv_export(spark, out, n) for n in sinks.CSV_EXPORTS}
+    return sinks.row_counts(back, list(sinks.CSV_EXPORTS))
+
+
+def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all eight tables as Parquet (orders partitioned by year) and count
+    the rows each folder holds when read back."""
+    out = new_run_dir(spark, "parquet")
+    tables = curate(_feeds(spark, data_dir))
+    for name in CURATED_ORDER:
+        sinks.write_parquet(tables[name], f"{out}/{name}", sinks.PARTITION_COLUMNS.get(name))
+    back = {n: spark.read.parquet(f"{out}/{n}") for n in CURATED_ORDER}
+    return sinks.row_counts(back, list(CURATED_ORDER))
+
+
+def reload_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export CSV, then read the five dashboard exports back."""
+    out = new_run_dir(spark, "reload")
+    sinks.export_csv(curate(_feeds(spark, data_dir)), out)
+    back = sinks.reload_exports(spark, out)
+    return sinks.row_counts(back, list(sinks.RELOADED_EXPORTS))
+
+
+def run_sql_report(spark: SparkSession, data_dir: str, sql: str = REGION_TIER_REPORT) -> DataFrame:
+    """Run ad hoc SQL over the curated tables; the SQL names them as
+    ``{orders}``, ``{suppliers}``, ``{delivery_kpis}`` and so on."""
+    return spark.sql(sql, **_curated(spark, data_dir))
+
+
+def etl_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart drill: publish once, stop a second run after three tables (the
+    published set stays whole), then run again and return its manifest."""
+    root = new_run_dir(spark, "restart")
+    first = pipeline.run_pipeline(spark, data_dir, root)
+    try:
+        pipeline.run_pipeline(spark, data_dir, root, on_table_written=pipeline.stop_after(3))
+    except pipeline.RunStopped as stop:
+        pipeline.log.warning("run stopped: %s", stop)
+    if sinks.current_run(spark, root) != first.run_id:
+        raise RuntimeError("a stopped run changed the published tables")
+    result = pipeline.run_pipeline(spark, data_dir, root)
+    return pipeline.manifest(spark, result)
+
+
+def conform_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the seven star-schema tables."""
+    star = conform(_curated(spark, data_dir), STAR_LOAD_TIME)
+    return star_row_counts(star)
+
+
 # Reference SQL (DuckDB, over the raw feeds registered as views under their
 # names) stating what each job returns; the tests run both and compare.
 CLEAN_SUPPLIERS_SQL = cleaning.CLEAN_SUPPLIERS_SQL
@@ -317,6 +419,25 @@ SUPPLIER_OTIF_ROLLING_3M_SQL = CURATED_WITH + analytics.SUPPLIER_OTIF_ROLLING_3M
 FILL_RATE_BY_MONTH_SQL = CURATED_WITH + analytics.FILL_RATE_BY_MONTH_SQL_TAIL
 LATE_ARRIVAL_REPORT_SQL = analytics.LATE_ARRIVAL_REPORT_SQL_TAIL
 KPI_SCORECARD_SQL = CURATED_WITH + analytics.KPI_SCORECARD_SQL_TAIL
+_COUNT_OF = {
+    "suppliers": "flagged_suppliers", "products": "clean_products", "inventory": "enrich_inventory",
+    "orders": "enrich_orders", "warehouses": "warehouses", "supplier_kpis": "supplier_kpis",
+    "inventory_kpis": "inventory_kpis", "delivery_kpis": "delivery_kpis",
+}
+
+
+def _manifest_sql(names: tuple[str, ...]) -> str:
+    parts = [f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {_COUNT_OF[n]}" for n in names]
+    return CURATED_WITH + "\nUNION ALL ".join(parts)
+
+
+ETL_FULL_RUN_SQL = _manifest_sql(CURATED_ORDER)
+ETL_DRY_RUN_SQL = ETL_FULL_RUN_SQL
+PUBLISH_TABLES_SQL = ETL_FULL_RUN_SQL
+EXPORT_PARQUET_SQL = ETL_FULL_RUN_SQL
+ETL_RESTART_AFTER_FAILURE_SQL = ETL_FULL_RUN_SQL
+EXPORT_CSV_SQL = _manifest_sql(sinks.CSV_EXPORTS)
+RELOAD_EXPORTS_SQL = _manifest_sql(sinks.RELOADED_EXPORTS)
 EXTRACT_SOURCES_SQL = """SELECT 'suppliers' AS source, CAST(count(*) AS BIGINT) AS n_rows, 11 AS n_columns
 FROM suppliers
 UNION ALL SELECT 'products', count(*), 9 FROM products
