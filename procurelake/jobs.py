@@ -10,10 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from procurelake.operators import analytics, cleaning, dashboard, quality, reports
+from procurelake.operators import analytics, cleaning, dashboard, enrichment, kpis, quality, reports
 from procurelake.operators.star_schema import conform_star_schema as conform, star_row_counts
-from procurelake.plans import pipeline
+from procurelake.plans import incremental, pipeline, upsert
+from procurelake.streaming import order_streams
 from procurelake.plans.curation import CURATED_ORDER, CURATED_WITH, curate
 from procurelake.session import new_run_dir
 from procurelake.sources import feeds as feed_io
@@ -370,6 +372,61 @@ def conform_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_row_counts(star)
 
 
+# Upserts, streams and incremental refresh -----------------------------------
+
+
+def orders_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's latest version, merged into a bucketed curated orders table
+    in two batches split by arrival time; replaying the first batch afterwards
+    changes nothing."""
+    work = new_run_dir(spark, "upsert")
+    feed = feed_io.read_feed(spark, data_dir, "purchase_orders")
+    middle = feed.agg(F.percentile_approx(F.col("ingest_seq"), 0.5)).scalar()
+    first, second = feed.where(F.col("ingest_seq") <= middle), feed.where(F.col("ingest_seq") > middle)
+    target = f"{work}/orders"
+    upsert.upsert_orders(spark, target, second, f"{work}/_staging/1")
+    upsert.upsert_orders(spark, target, first, f"{work}/_staging/2")
+    upsert.upsert_orders(spark, target, first, f"{work}/_staging/3")
+    return upsert.read_target(spark, target, upsert.UPSERT_COLUMNS)
+
+
+def streaming_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_streams.run_orders_upsert_stream(spark, data_dir, new_run_dir(spark, "stream-upsert"))
+
+
+def streaming_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream-kpis")
+    order_streams.run_order_kpi_stream(spark, data_dir, work)
+    return order_streams.delivery_kpis_from_parts(spark, work)
+
+
+def streaming_supplier_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_dir(spark, "stream-kpis")
+    order_streams.run_order_kpi_stream(spark, data_dir, work)
+    return order_streams.supplier_kpis_from_parts(spark, work, _curated(spark, data_dir)["suppliers"])
+
+
+def streaming_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_streams.run_alert_stream(spark, data_dir, new_run_dir(spark, "stream-alerts"))
+
+
+def streaming_stock_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_streams.run_stock_position_stream(spark, data_dir, new_run_dir(spark, "stream-stock"))
+
+
+def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily-style refresh drill: three runs cut at the thirds of the arrival
+    period, then a repeated run with nothing new; returns the KPI table."""
+    state = new_run_dir(spark, "incremental")
+    feed = feed_io.read_feed(spark, data_dir, "purchase_orders")
+    bounds = feed.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    span = bounds["hi"] - bounds["lo"]
+    for cut in (bounds["lo"] + span / 3, bounds["lo"] + 2 * span / 3, None):
+        incremental.refresh(spark, data_dir, state, received_before=None if cut is None else str(cut))
+    incremental.refresh(spark, data_dir, state)
+    return incremental.read_kpis(spark, state)
+
+
 # Reference SQL (DuckDB, over the raw feeds registered as views under their
 # names) stating what each job returns; the tests run both and compare.
 CLEAN_SUPPLIERS_SQL = cleaning.CLEAN_SUPPLIERS_SQL
@@ -438,6 +495,39 @@ EXPORT_PARQUET_SQL = ETL_FULL_RUN_SQL
 ETL_RESTART_AFTER_FAILURE_SQL = ETL_FULL_RUN_SQL
 EXPORT_CSV_SQL = _manifest_sql(sinks.CSV_EXPORTS)
 RELOAD_EXPORTS_SQL = _manifest_sql(sinks.RELOADED_EXPORTS)
+ORDERS_UPSERT_LATEST_SQL = f"""WITH {cleaning.TYPED_ORDER_ROWS_CTE}
+SELECT order_id, supplier_id, product_id, order_date, expected_date, actual_date, quantity, unit_price,
+       freight_cost, status, carrier, received_at, ingest_seq AS last_seq
+FROM typed_order_rows
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_seq DESC) = 1"""
+STREAMING_ORDERS_UPSERT_SQL = ORDERS_UPSERT_LATEST_SQL
+STREAMING_CRITICAL_ALERTS_SQL = f"""WITH {cleaning.TYPED_ORDER_ROWS_CTE}
+SELECT order_id, ingest_seq AS alert_seq, supplier_id, delay_days, status FROM (
+  SELECT *, CAST(CASE WHEN date_sub('day', expected_date, actual_date) < 0 THEN 0
+                      ELSE date_sub('day', expected_date, actual_date) END AS INTEGER) AS delay_days
+  FROM typed_order_rows
+)
+WHERE coalesce(delay_days > 3, false) AND status IS NOT NULL AND status NOT IN ('Cancelled', 'Delivered')
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_seq) = 1"""
+STREAMING_STOCK_POSITIONS_SQL = CURATED_WITH + analytics.STOCK_POSITION_LATEST_SQL_TAIL
+_ON_TIME_FIRST_ROWS = f"""WITH {cleaning.TYPED_ORDER_ROWS_CTE},
+first_rows AS (
+  SELECT * FROM typed_order_rows
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_seq) = 1
+),
+clean_orders AS (
+  SELECT order_id, supplier_id, product_id, order_date, expected_date, actual_date, quantity, unit_price,
+         freight_cost, status, carrier
+  FROM first_rows
+  WHERE order_date IS NOT NULL AND NOT coalesce(received_at > order_date + INTERVAL 7 DAY, false)
+),
+{enrichment.ENRICH_ORDERS_CTE}"""
+STREAMING_DELIVERY_KPIS_SQL = f"{_ON_TIME_FIRST_ROWS},\n{kpis.DELIVERY_KPIS_CTE}\nSELECT * FROM delivery_kpis"
+STREAMING_SUPPLIER_KPIS_SQL = (
+    f"{_ON_TIME_FIRST_ROWS},\n{cleaning.CLEAN_SUPPLIERS_CTE},\n{enrichment.FLAGGED_SUPPLIERS_CTE},\n"
+    f"{kpis.SUPPLIER_KPIS_CTE}\nSELECT * FROM supplier_kpis"
+)
+INCREMENTAL_KPI_REFRESH_SQL = DELIVERY_KPIS_SQL
 EXTRACT_SOURCES_SQL = """SELECT 'suppliers' AS source, CAST(count(*) AS BIGINT) AS n_rows, 11 AS n_columns
 FROM suppliers
 UNION ALL SELECT 'products', count(*), 9 FROM products
