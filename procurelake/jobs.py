@@ -12,7 +12,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.operators import analytics, cleaning, dashboard, enrichment, kpis, quality, reports
+from procurelake.operators import (
+    analytics,
+    approximate,
+    cleaning,
+    clusters,
+    dashboard,
+    enrichment,
+    forecasting,
+    kpis,
+    quality,
+    reports,
+)
 from procurelake.operators.star_schema import conform_star_schema as conform, star_row_counts
 from procurelake.plans import incremental, pipeline, upsert
 from procurelake.streaming import order_streams
@@ -427,6 +438,41 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.read_kpis(spark, state)
 
 
+# Sketches, graph and models ---------------------------------------------------
+
+
+def delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.delay_quantiles_by_carrier(_curated(spark, data_dir)["orders"])
+
+
+def approx_distinct_products_per_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_products_per_warehouse(clean_inventory(spark, data_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.heavy_hitter_products(_curated(spark, data_dir)["orders"])
+
+
+def supplier_product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _curated(spark, data_dir)
+    return clusters.supplier_product_clusters(t["orders"], t["suppliers"], t["products"])
+
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the late-delivery model, write the scores with the model version
+    to the shared work area, and return them."""
+    t = _curated(spark, data_dir)
+    scores, version = forecasting.late_delivery_model(t["orders"], t["suppliers"], t["products"])
+    out = new_run_dir(spark, "late-scores")
+    scores.withColumn("model_version", F.lit(version)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("order_id", "p_late")
+
+
+def demand_forecast_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _curated(spark, data_dir)
+    return forecasting.demand_forecast_monthly(t["orders"], t["products"])
+
+
 # Reference SQL (DuckDB, over the raw feeds registered as views under their
 # names) stating what each job returns; the tests run both and compare.
 CLEAN_SUPPLIERS_SQL = cleaning.CLEAN_SUPPLIERS_SQL
@@ -528,6 +574,12 @@ STREAMING_SUPPLIER_KPIS_SQL = (
     f"{kpis.SUPPLIER_KPIS_CTE}\nSELECT * FROM supplier_kpis"
 )
 INCREMENTAL_KPI_REFRESH_SQL = DELIVERY_KPIS_SQL
+HEAVY_HITTER_PRODUCTS_SQL = CURATED_WITH + """SELECT product_id, CAST(units AS BIGINT) AS units_est,
+       units / (SELECT sum(quantity) FROM enrich_orders WHERE product_id IS NOT NULL) AS share_est
+FROM (SELECT product_id, sum(quantity) AS units FROM enrich_orders
+      WHERE product_id IS NOT NULL AND quantity IS NOT NULL GROUP BY product_id)
+WHERE units / (SELECT sum(quantity) FROM enrich_orders WHERE product_id IS NOT NULL) >= 0.01"""
+SUPPLIER_PRODUCT_CLUSTERS_SQL = "WITH RECURSIVE " + CURATED_WITH[len("WITH "):] + clusters.SUPPLIER_PRODUCT_CLUSTERS_SQL_TAIL
 EXTRACT_SOURCES_SQL = """SELECT 'suppliers' AS source, CAST(count(*) AS BIGINT) AS n_rows, 11 AS n_columns
 FROM suppliers
 UNION ALL SELECT 'products', count(*), 9 FROM products
