@@ -48,9 +48,14 @@ def last_commit(spark: SparkSession, state: str) -> tuple[int, int | None]:
     return last, record.get("high_water_mark")
 
 
-def refresh(spark: SparkSession, data_dir: str, state: str, received_before: str | None = None) -> dict:
+def refresh(
+    spark: SparkSession, data_dir: str, state: str, received_before: str | None = None, commit: bool = True
+) -> dict:
     """Process the feed rows not seen before (optionally only those received
-    before a cut-off) and update the KPI table ``<state>/delivery_kpis``."""
+    before a cut-off) and update the KPI table ``<state>/delivery_kpis``.
+
+    With ``commit`` off the run does all its work but records no mark, as a
+    run stopped just before its commit would; the next run redoes it."""
     run, mark = last_commit(spark, state)
     run += 1
     feed = read_feed(spark, data_dir, "purchase_orders")
@@ -78,6 +83,8 @@ def refresh(spark: SparkSession, data_dir: str, state: str, received_before: str
         .parquet(f"{state}/delivery_kpis")
     )
     n_months = touched.count()
+    if not commit:
+        return {"run": run, "high_water_mark": mark, "months": n_months}
     write_text(spark, f"{state}/commits/run-{run}.json", json.dumps({"high_water_mark": new_mark, "run": run}))
     return {"run": run, "high_water_mark": new_mark, "months": n_months}
 

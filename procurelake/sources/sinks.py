@@ -33,6 +33,11 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Reading back: an unquoted empty field is null and a quoted empty field ("")
+# is empty text. Spark maps a field equal to ``nullValue`` to null, and the
+# parser hands an unquoted empty field over as ``nullValue``; a control
+# character that never occurs in the data keeps "" apart from null.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001", "multiLine": "true", "mode": "FAILFAST"}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -148,7 +153,7 @@ def read_csv_export(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     schema = CURATED_SCHEMAS[name]
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", mode="FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def reload_exports(spark: SparkSession, out_dir: str, names: tuple[str, ...] = RELOADED_EXPORTS) -> dict[str, DataFrame]:
