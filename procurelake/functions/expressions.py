@@ -12,14 +12,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode White_Space characters, plus the four ASCII separators that Python's
-# str.strip also removes: tab..carriage return, the separators 0x1C-0x1F, space,
-# next line, no-break space, ogham space, the en quad..hair space block, line and
-# paragraph separators, narrow no-break space, medium mathematical space and
-# ideographic space.
-WHITE_SPACE_CLASS = (
-    r"[\x{0009}-\x{000D}\x{001C}-\x{001F}\x{0020}\x{0085}\x{00A0}\x{1680}"
-    r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# str.strip also removes, as inclusive code-point ranges: tab..carriage return,
+# the separators 0x1C-0x1F, space, next line, no-break space, ogham space, the
+# en quad..hair space block, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+WHITE_SPACE_RANGES = (
+    (0x0009, 0x000D), (0x001C, 0x001F), (0x0020, 0x0020), (0x0085, 0x0085), (0x00A0, 0x00A0),
+    (0x1680, 0x1680), (0x2000, 0x200A), (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F),
+    (0x3000, 0x3000),
 )
+# The same set as a string of characters (for Spark's native trim) and as a
+# regular-expression class (for the SQL reference queries).
+WHITE_SPACE_CHARS = "".join(chr(c) for lo, hi in WHITE_SPACE_RANGES for c in range(lo, hi + 1))
+WHITE_SPACE_CLASS = "[" + "".join(
+    f"\\x{{{lo:04X}}}" if lo == hi else f"\\x{{{lo:04X}}}-\\x{{{hi:04X}}}" for lo, hi in WHITE_SPACE_RANGES
+) + "]"
 EDGE_WHITE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
 # Date text with an optional time of day: YYYY-MM-DD, then optionally a space or
@@ -39,8 +46,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), EDGE_WHITE_SPACE, "")
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    Spark's two-argument ``trim`` strips any character of a set, code point by
+    code point, without a regular expression."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def normalise_id(c: Column | str) -> Column:

@@ -5,6 +5,9 @@ Deduplication keeps the row with the smallest ``ingest_seq`` per normalised key.
 It is a ``row_number() = 1`` window, which Spark plans as a partial group limit
 before the shuffle and a final one after it, so a hot key or a large group of
 re-sent copies is cut down map-side and never lands whole in one task.
+
+Only the key is computed before that shuffle; every other column is parsed
+after it, on the surviving rows, spread over all reducers.
 """
 
 from __future__ import annotations
@@ -66,11 +69,17 @@ def keep_first(df: DataFrame, key: str, order_by: str = "ingest_seq") -> DataFra
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def _first_per_normalised_id(raw: DataFrame, key: str) -> DataFrame:
+    """The raw row with the smallest ingest_seq per normalised ``key``; the key
+    column holds the normalised value."""
+    return keep_first(raw.withColumn(key, normalise_id(key)), key)
+
+
 def clean_suppliers(raw: DataFrame) -> DataFrame:
     """Normalised ids, title-cased names, parsed dates and flags, clipped rates,
     one row per supplier."""
-    typed = raw.select(
-        normalise_id("supplier_id").alias("supplier_id"),
+    return _first_per_normalised_id(raw, "supplier_id").select(
+        "supplier_id",
         title_case("supplier_name").alias("supplier_name"),
         "region",
         "tier",
@@ -80,17 +89,15 @@ def clean_suppliers(raw: DataFrame) -> DataFrame:
         "lead_time_days",
         parse_date("contract_start").alias("contract_start"),
         parse_bool_flag("is_active").alias("is_active"),
-        "ingest_seq",
     )
-    return keep_first(typed, "supplier_id").select(*SUPPLIER_COLUMNS)
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """Normalised ids, trimmed names, a valid non-negative unit cost, one row per
     product (the null id is one product)."""
     cost = parse_decimal_text("unit_cost").try_cast(MONEY)
-    typed = raw.select(
-        normalise_id("product_id").alias("product_id"),
+    return _first_per_normalised_id(raw, "product_id").select(
+        "product_id",
         strip_ws("product_name").alias("product_name"),
         "category",
         F.when(cost.isNull() | (cost < 0), F.lit(0)).otherwise(cost).cast(MONEY).alias("unit_cost"),
@@ -98,9 +105,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
         "safety_stock",
         "shelf_life_days",
         "weight_kg",
-        "ingest_seq",
     )
-    return keep_first(typed, "product_id").select(*PRODUCT_COLUMNS)
 
 
 def clean_inventory(raw: DataFrame) -> DataFrame:
@@ -118,11 +123,11 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_order_rows(raw: DataFrame) -> DataFrame:
+def typed_order_rows(raw: DataFrame, key_normalised: bool = False) -> DataFrame:
     """Row-level cleaning of order feed rows (no deduplication); keeps the feed
     bookkeeping columns ``received_at`` and ``ingest_seq``."""
     return raw.select(
-        normalise_id("order_id").alias("order_id"),
+        (F.col("order_id") if key_normalised else normalise_id("order_id")).alias("order_id"),
         normalise_id("supplier_id").alias("supplier_id"),
         normalise_id("product_id").alias("product_id"),
         parse_timestamp("order_date").alias("order_date"),
@@ -141,7 +146,8 @@ def typed_order_rows(raw: DataFrame) -> DataFrame:
 def clean_orders(raw: DataFrame) -> DataFrame:
     """One row per normalised order id: the original (smallest ingest_seq)
     version, cleaned; later revisions are ignored."""
-    return keep_first(typed_order_rows(raw), "order_id").select(*ORDER_COLUMNS)
+    first = _first_per_normalised_id(raw, "order_id")
+    return typed_order_rows(first, key_normalised=True).select(*ORDER_COLUMNS)
 
 
 # Reference SQL (DuckDB) for each cleaned table, over the raw feeds as views.

@@ -8,8 +8,6 @@ scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +32,23 @@ def feed_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
+def _status(spark: SparkSession, path: str):
+    """(exists, is_file) through the cluster's file system, never the driver's
+    local disk."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    if not fs.exists(hpath):
+        return False, False
+    return True, bool(fs.getFileStatus(hpath).isFile())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path)[0]
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path)[1]
 
 
 def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **options: str) -> DataFrame:

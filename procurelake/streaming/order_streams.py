@@ -23,8 +23,6 @@ feed is cut into batches.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +32,7 @@ from procurelake.operators.cleaning import clean_inventory, keep_first, typed_or
 from procurelake.operators.enrichment import enrich_orders
 from procurelake.operators.reports import OPEN_EXCLUDED
 from procurelake.plans import upsert
-from procurelake.sources.feeds import feed_path
+from procurelake.sources.feeds import feed_path, is_single_file
 from procurelake.sources.schemas import RAW_SCHEMAS
 from procurelake.sources.sinks import path_exists
 
@@ -59,8 +57,9 @@ def feed_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if is_single_file(spark, path):
+        parent, _, base = path.rpartition("/")
+        return reader.option("pathGlobFilter", base).parquet(parent)
     return reader.parquet(path)
 
 
