@@ -21,6 +21,7 @@ from procurelake.operators import (
     enrichment,
     forecasting,
     kpis,
+    planning,
     quality,
     reports,
 )
@@ -473,6 +474,26 @@ def demand_forecast_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.demand_forecast_monthly(t["orders"], t["products"])
 
 
+# Planning views -------------------------------------------------------------
+
+
+def supplier_scorecard_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _curated(spark, data_dir)
+    return planning.supplier_scorecard_quarterly(t["orders"], t["suppliers"])
+
+
+def warehouse_rebalancing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.warehouse_rebalancing_candidates(_curated(spark, data_dir)["inventory"])
+
+
+def carrier_cost_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.carrier_cost_per_unit(_curated(spark, data_dir)["orders"])
+
+
+def open_order_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.open_order_ageing(_curated(spark, data_dir)["orders"])
+
+
 # Reference SQL (DuckDB, over the raw feeds registered as views under their
 # names) stating what each job returns; the tests run both and compare.
 CLEAN_SUPPLIERS_SQL = cleaning.CLEAN_SUPPLIERS_SQL
@@ -580,6 +601,10 @@ FROM (SELECT product_id, sum(quantity) AS units FROM enrich_orders
       WHERE product_id IS NOT NULL AND quantity IS NOT NULL GROUP BY product_id)
 WHERE units / (SELECT sum(quantity) FROM enrich_orders WHERE product_id IS NOT NULL) >= 0.01"""
 SUPPLIER_PRODUCT_CLUSTERS_SQL = "WITH RECURSIVE " + CURATED_WITH[len("WITH "):] + clusters.SUPPLIER_PRODUCT_CLUSTERS_SQL_TAIL
+SUPPLIER_SCORECARD_QUARTERLY_SQL = CURATED_WITH + planning.SUPPLIER_SCORECARD_QUARTERLY_SQL_TAIL
+WAREHOUSE_REBALANCING_CANDIDATES_SQL = CURATED_WITH + planning.WAREHOUSE_REBALANCING_CANDIDATES_SQL_TAIL
+CARRIER_COST_PER_UNIT_SQL = CURATED_WITH + planning.CARRIER_COST_PER_UNIT_SQL_TAIL
+OPEN_ORDER_AGEING_SQL = CURATED_WITH + planning.OPEN_ORDER_AGEING_SQL_TAIL
 EXTRACT_SOURCES_SQL = """SELECT 'suppliers' AS source, CAST(count(*) AS BIGINT) AS n_rows, 11 AS n_columns
 FROM suppliers
 UNION ALL SELECT 'products', count(*), 9 FROM products
