@@ -341,17 +341,22 @@ def late_arrival_report(raw_orders: DataFrame) -> DataFrame:
 
 def kpi_scorecard(orders: DataFrame, inventory: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Six headline KPIs against their targets, unrounded; a null value is not
-    met. Each KPI is a global aggregate used as a scalar subquery, so only six
-    numbers leave the executors."""
+    met. There is one global aggregate per source (orders, stock rows, stock per
+    product, suppliers, fillable orders), each used as a scalar subquery, so
+    only a handful of numbers leave the executors."""
     stock = product_stock(inventory)
 
     def share(cond: Column) -> Column:
         return F.count_if(cond) / F.count(F.lit(1))
 
-    otif = orders.agg(share(F.col("is_on_time"))).scalar()
-    units = orders.agg(F.sum("quantity").cast("double")).scalar()
+    o = orders.agg(
+        F.struct(
+            share(F.col("is_on_time")).alias("otif"),
+            F.sum("quantity").cast("double").alias("units"),
+            F.avg(F.when(F.col("delay_days") > 0, F.col("delay_days"))).alias("late_delay"),
+        )
+    ).scalar()
     mean_on_hand = inventory.agg(F.avg("quantity_on_hand")).scalar()
-    late_delay = orders.agg(F.avg(F.when(F.col("delay_days") > 0, F.col("delay_days")))).scalar()
     stockout = stock.agg(share(F.col("stock") == 0)).scalar()
     critical = suppliers.agg(share(F.col("risk_flag") == "Critical")).scalar()
     fill = (
@@ -361,10 +366,10 @@ def kpi_scorecard(orders: DataFrame, inventory: DataFrame, suppliers: DataFrame)
         .scalar()
     )
     targets = [
-        ("otif", otif, 0.90, ">="),
-        ("inventory_turnover", F.try_divide(units, mean_on_hand), 6.0, ">="),
+        ("otif", o["otif"], 0.90, ">="),
+        ("inventory_turnover", F.try_divide(o["units"], mean_on_hand), 6.0, ">="),
         ("stockout_pct", stockout, 0.05, "<"),
-        ("avg_late_delay", late_delay, 3.0, "<"),
+        ("avg_late_delay", o["late_delay"], 3.0, "<"),
         ("critical_suppliers", critical, 0.10, "<"),
         ("fill_rate", fill, 0.95, ">="),
     ]

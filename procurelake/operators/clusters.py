@@ -1,9 +1,10 @@
 """Supplier clusters: suppliers linked through the products they supply.
 
 Connected components of the bipartite supplier-product graph by min-label
-propagation. Each round moves the smallest supplier id seen so far from
-suppliers to their products and back, with two grouped minimums over the
-distinct (supplier, product) edges; rounds repeat until no label changes.
+propagation with pointer jumping. Each round moves the smallest supplier id
+seen so far from suppliers to their products and back, with two grouped
+minimums over the distinct (supplier, product) edges, then lets every supplier
+adopt its label's label; rounds repeat until no label changes.
 No round pairs suppliers with each other, so a product supplied by many
 suppliers costs one grouped minimum, never a quadratic fan-out. Labels are
 checkpointed every round, which keeps the plan (and a retry after a lost
@@ -46,11 +47,18 @@ def connected_labels(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     while True:
         rounds += 1
         product_label = edges.join(labels, "supplier_id").groupBy("product_id").agg(F.min("label").alias("label"))
-        new_labels = (
+        propagated = (
             edges.join(product_label, "product_id")
             .groupBy("supplier_id")
             .agg(F.min("label").alias("label"))
         )
+        # Pointer jumping: a supplier may also take its label's own label, which
+        # lies in the same cluster; long chains then settle in a logarithmic
+        # number of rounds.
+        hop = propagated.select(F.col("supplier_id").alias("label"), F.col("label").alias("_hop"))
+        new_labels = propagated.join(hop, "label", "left").select(
+            "supplier_id", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
+        )
         new_labels = new_labels.checkpoint() if rounds % checkpoint_every == 0 else new_labels
         changed = (
             new_labels.alias("n")

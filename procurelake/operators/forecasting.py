@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from procurelake.session import checkpoint_root
+
 SCORING_START = dt.datetime(2024, 7, 1)
 # Prior weight (in orders) that pulls a thin group's late rate towards the
 # overall rate.
@@ -128,7 +130,11 @@ def late_delivery_model(orders: DataFrame, suppliers: DataFrame, products: DataF
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
         ]
     )
-    encoded_train = apply_encodings(train, tables, prior)
+    # The encoded training rows feed the scaler and every optimiser iteration;
+    # a reliable checkpoint in the shared folder computes them once and keeps
+    # retries after a lost executor short.
+    checkpoint_root(orders.sparkSession)
+    encoded_train = apply_encodings(train, tables, prior).checkpoint()
     model = pipeline.fit(encoded_train)
     version = model_version(encoded_train.count())
     scored = model.transform(apply_encodings(score, tables, prior))
@@ -171,7 +177,10 @@ def demand_forecast_monthly(orders: DataFrame, products: DataFrame) -> DataFrame
     all-category seasonal index of that month.
     """
     fit_orders = orders.where(F.col("order_date") < F.lit(FORECAST_START))
-    actual = monthly_category_units(fit_orders, products)
+    # One row per category and month: small whatever the order volume, and
+    # read by every step below, so it is computed once.
+    checkpoint_root(orders.sparkSession)
+    actual = monthly_category_units(fit_orders, products).checkpoint()
     last_year = FORECAST_START.year - 1
     ytd = actual.where(F.col("order_month") < FORECAST_START.month)
     growth_parts = ytd.groupBy("category").agg(

@@ -120,6 +120,14 @@ def read_published(spark: SparkSession, root: str, name: str, run_id: str | None
     return spark.read.schema(CURATED_SCHEMAS[name]).parquet(f"{root}/runs/{run_id}/{name}")
 
 
+def published_tables(spark: SparkSession, root: str, names: tuple[str, ...] = tuple(CURATED_SCHEMAS)) -> dict[str, DataFrame]:
+    """All curated tables of the current run under ``root``. Reports run on
+    these in production: the orders table is partitioned by year, so a year
+    filter reads only that year's files."""
+    run_id = current_run(spark, root)
+    return {n: read_published(spark, root, n, run_id) for n in names}
+
+
 def register_catalog(spark: SparkSession, root: str, names: list[str], database: str | None = None) -> None:
     """Replace each catalog table with an external table over the current run."""
     run_id = current_run(spark, root)
