@@ -17,15 +17,27 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.functions import parse_timestamp
+from procurelake.operators.cleaning import keep_first, typed_order_rows
+from procurelake.operators.enrichment import enrich_orders
 from procurelake.sources.feeds import read_feed
 from procurelake.sources.sinks import path_exists, read_text, write_text
-from procurelake.streaming.order_streams import (
-    DELIVERY_PARTS,
-    counted_orders,
-    delivery_kpis_from,
-    delivery_parts,
-)
+from procurelake.streaming.order_streams import DELIVERY_PARTS, delivery_kpis_from, delivery_parts
+
+
+def new_orders(spark: SparkSession, state: str, rows: DataFrame, run: int) -> DataFrame:
+    """Enriched first versions of the orders that no earlier run has seen.
+
+    The ids a run sees first are stored under ``seen/batch=<run>``; a redo of
+    the run overwrites its own folder and compares only with earlier runs.
+    """
+    firsts = keep_first(typed_order_rows(rows), "order_id")
+    seen = f"{state}/seen"
+    if path_exists(spark, seen):
+        earlier = spark.read.schema("order_id string, batch bigint").parquet(seen).where(F.col("batch") < run)
+        firsts = firsts.join(earlier.select("order_id"), "order_id", "left_anti")
+    firsts.select("order_id").write.mode("overwrite").parquet(f"{seen}/batch={run}")
+    dated = firsts.where(F.col("order_date").isNotNull())
+    return enrich_orders(dated.drop("received_at", "ingest_seq"))
 
 
 def last_commit(spark: SparkSession, state: str) -> tuple[int, int | None]:
@@ -65,9 +77,7 @@ def refresh(
     new_mark = rows.agg(F.max("ingest_seq")).first()[0]
     if new_mark is None:
         return {"run": run - 1, "high_water_mark": mark, "months": 0}
-    orders = counted_orders(
-        spark, state, rows.withColumn("_order_ts", parse_timestamp("order_date")), run, lateness_rule=False
-    )
+    orders = new_orders(spark, state, rows, run)
     delivery_parts(orders).write.mode("overwrite").parquet(f"{state}/delivery_parts/batch={run}")
 
     parts = spark.read.schema(f"{DELIVERY_PARTS}, batch bigint").parquet(f"{state}/delivery_parts").where(

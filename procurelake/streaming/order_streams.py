@@ -7,11 +7,17 @@ output a micro-batch writes is keyed by its batch id and overwritten when the
 batch is replayed, so a restart from the checkpoint neither loses nor doubles
 anything.
 
-State kept across micro-batches lives in Parquet folders under the job's work
-folder:
+Keep-first (each order counts by its first version) is a keyed streaming
+aggregation: Spark's state store holds, per order, the version with the
+smallest ``ingest_seq`` and the largest ``ingest_seq`` seen, so each
+micro-batch looks up only the orders it touches. The feed arrives in
+``ingest_seq`` order, so an order is new in a micro-batch exactly when its
+first version's sequence number lies above the high-water mark of the batches
+before; that mark is stored per batch under ``marks/``.
 
-- ``seen/batch=<id>``: order ids first seen in that batch (keep-first rule);
-- ``late_rows/batch=<id>``: feed rows that arrived too late, raw columns;
+Outputs under the job's work folder:
+
+- ``late_rows``: feed rows that arrived too late, raw columns (a file sink);
 - ``delivery_parts`` / ``supplier_parts``: additive KPI components (counts and
   sums) of the orders each batch counted; the KPI tables are their sums;
 - ``alerts/batch=<id>``: first critical alert per order.
@@ -26,15 +32,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.functions import parse_timestamp, round_half_even
+from procurelake.functions import normalise_id, parse_timestamp, round_half_even
 from procurelake.operators.analytics import STOCK_POSITION_COLUMNS, latest_per_key
-from procurelake.operators.cleaning import clean_inventory, keep_first, typed_order_rows
+from procurelake.operators.cleaning import clean_inventory, typed_order_rows
 from procurelake.operators.enrichment import enrich_orders
 from procurelake.operators.reports import OPEN_EXCLUDED
 from procurelake.plans import upsert
 from procurelake.sources.feeds import feed_path, is_single_file
 from procurelake.sources.schemas import RAW_SCHEMAS
-from procurelake.sources.sinks import path_exists
+from procurelake.sources.sinks import read_text, write_text
 
 LATE_AFTER_DAYS = 7
 
@@ -63,10 +69,11 @@ def feed_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     return reader.parquet(path)
 
 
-def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now, in micro-batches, then stop."""
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -78,13 +85,6 @@ def _batch_path(work: str, table: str, batch_id: int) -> str:
     return f"{work}/{table}/batch={batch_id}"
 
 
-def _earlier(spark: SparkSession, work: str, table: str, schema: str, batch_id: int) -> DataFrame | None:
-    path = f"{work}/{table}"
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(f"{schema}, batch bigint").parquet(path).where(F.col("batch") < batch_id)
-
-
 def _too_late(received: Column, order_date: Column) -> Column:
     return F.coalesce(received > order_date + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS"), F.lit(False))
 
@@ -126,47 +126,72 @@ def supplier_parts(orders: DataFrame) -> DataFrame:
     )
 
 
-def counted_orders(
-    spark: SparkSession, work: str, raw_batch: DataFrame, batch_id: int, lateness_rule: bool = True
-) -> DataFrame:
-    """Apply the keep-first rule (and, unless ``lateness_rule`` is off, the
-    lateness rule) to one batch of feed rows and return the enriched orders it
-    newly counts.
-
-    Writes the batch's too-late rows and the ids it sees for the first time.
-    """
-    if lateness_rule:
-        raw_batch.where(_too_late(F.col("received_at"), F.col("_order_ts"))).drop("_order_ts").write.mode(
-            "overwrite"
-        ).parquet(_batch_path(work, "late_rows", batch_id))
-    firsts = keep_first(typed_order_rows(raw_batch.drop("_order_ts")), "order_id")
-    earlier = _earlier(spark, work, "seen", "order_id string", batch_id)
-    if earlier is not None:
-        firsts = firsts.join(earlier.select("order_id"), "order_id", "left_anti")
-    firsts.select("order_id").write.mode("overwrite").parquet(_batch_path(work, "seen", batch_id))
-    counted = firsts.where(F.col("order_date").isNotNull())
-    if lateness_rule:
-        counted = counted.where(~_too_late(F.col("received_at"), F.col("order_date")))
-    return enrich_orders(counted.drop("received_at", "ingest_seq"))
+def first_versions(stream: DataFrame, key: str, seq: str) -> DataFrame:
+    """Stateful aggregation over a stream: per ``key`` the row with the
+    smallest ``seq`` so far (as struct ``_first``) and the largest ``seq`` so
+    far. Run in update mode, each micro-batch emits the keys it touched."""
+    others = [c for c in stream.columns if c != key]
+    return stream.groupBy(key).agg(
+        F.min_by(F.struct(*others), seq).alias("_first"),
+        F.max(seq).alias("_max_seq"),
+    )
 
 
-def order_kpi_batch(spark: SparkSession, work: str):
-    """The micro-batch handler of the order KPI stream."""
+def _mark_path(work: str, batch_id: int) -> str:
+    return f"{work}/marks/batch-{batch_id}"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.withColumn("_order_ts", parse_timestamp("order_date"))
-        orders = counted_orders(spark, work, raw, batch_id)
-        orders = orders.persist()
+
+def fresh_first_rows(spark: SparkSession, work: str, updated: DataFrame, batch_id: int, key: str, seq: str) -> DataFrame:
+    """Of the keys a micro-batch touched, the first rows that arrived in this
+    batch: those above the previous batch's high-water mark. Records this
+    batch's mark (overwritten identically if the batch is replayed)."""
+    previous = read_text(spark, _mark_path(work, batch_id - 1)) if batch_id > 0 else None
+    prev_mark = int(previous) if previous else None
+    mark = updated.agg(F.max("_max_seq")).first()[0]
+    mark = mark if mark is not None else prev_mark
+    write_text(spark, _mark_path(work, batch_id), "" if mark is None else str(mark))
+    rows = updated.select(key, "_first.*")
+    return rows if prev_mark is None else rows.where(F.col(seq) > prev_mark)
+
+
+def order_kpi_batch(spark: SparkSession, work: str):
+    """The micro-batch handler of the order KPI stream: counts the orders whose
+    first version arrived in this batch, dated and not too late."""
+
+    def handle(updated: DataFrame, batch_id: int) -> None:
+        updated = updated.persist()
+        firsts = fresh_first_rows(spark, work, updated, batch_id, "order_id", "ingest_seq")
+        typed = typed_order_rows(firsts, key_normalised=True)
+        counted = typed.where(
+            F.col("order_date").isNotNull() & ~_too_late(F.col("received_at"), F.col("order_date"))
+        )
+        orders = enrich_orders(counted.drop("received_at", "ingest_seq")).persist()
         delivery_parts(orders).write.mode("overwrite").parquet(_batch_path(work, "delivery_parts", batch_id))
         supplier_parts(orders).write.mode("overwrite").parquet(_batch_path(work, "supplier_parts", batch_id))
         orders.unpersist()
+        updated.unpersist()
 
     return handle
 
 
 def run_order_kpi_stream(spark: SparkSession, data_dir: str, work: str, max_files_per_trigger: int | None = None) -> None:
+    """Two queries over the order feed: a stateless one appends too-late rows
+    to the late-rows table (an exactly-once file sink), and a stateful one
+    keeps the first version per order and writes each batch's KPI parts."""
     stream = feed_stream(spark, data_dir, "purchase_orders", max_files_per_trigger)
-    run_until_caught_up(stream, order_kpi_batch(spark, work), f"{work}/_checkpoint")
+    late = stream.where(_too_late(F.col("received_at"), parse_timestamp("order_date")))
+    (
+        late.writeStream.format("parquet")
+        .option("path", f"{work}/late_rows")
+        .option("checkpointLocation", f"{work}/_checkpoint_late")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    keyed = stream.withColumn("order_id", normalise_id("order_id"))
+    run_until_caught_up(
+        first_versions(keyed, "order_id", "ingest_seq"), order_kpi_batch(spark, work), f"{work}/_checkpoint", "update"
+    )
 
 
 def _ratio4(num: Column, den: Column) -> Column:
@@ -237,6 +262,7 @@ def supplier_kpis_from_parts(spark: SparkSession, work: str, suppliers: DataFram
 
 
 def late_rows(spark: SparkSession, work: str) -> DataFrame:
+    """The too-late feed rows written by the order stream."""
     return spark.read.schema(RAW_SCHEMAS["purchase_orders"]).parquet(f"{work}/late_rows")
 
 
@@ -254,23 +280,26 @@ def alerting_rows(raw_batch: DataFrame) -> DataFrame:
 
 
 def alert_batch(spark: SparkSession, work: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = keep_first(alerting_rows(batch), "order_id", order_by="alert_seq")
-        earlier = _earlier(spark, work, "alerts", "order_id string", batch_id)
-        if earlier is not None:
-            firsts = firsts.join(earlier.select("order_id"), "order_id", "left_anti")
-        firsts.write.mode("overwrite").parquet(_batch_path(work, "alerts", batch_id))
+    def handle(updated: DataFrame, batch_id: int) -> None:
+        updated = updated.persist()
+        fresh = fresh_first_rows(spark, work, updated, batch_id, "order_id", "alert_seq")
+        fresh.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(_batch_path(work, "alerts", batch_id))
+        updated.unpersist()
 
     return handle
 
 
 def run_alert_stream(spark: SparkSession, data_dir: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts for orders whose version arrives critically late and still
+    open, the first time any version does; the state store remembers the first
+    alerting version per order."""
     stream = feed_stream(spark, data_dir, "purchase_orders", max_files_per_trigger)
-    run_until_caught_up(stream, alert_batch(spark, work), f"{work}/_checkpoint")
+    firsts = first_versions(alerting_rows(stream), "order_id", "alert_seq")
+    run_until_caught_up(firsts, alert_batch(spark, work), f"{work}/_checkpoint", "update")
     alerts = spark.read.schema(
         "order_id string, alert_seq bigint, supplier_id string, delay_days int, status string, batch bigint"
     ).parquet(f"{work}/alerts")
-    return keep_first(alerts, "order_id", order_by="alert_seq").select(*ALERT_COLUMNS)
+    return alerts.select(*ALERT_COLUMNS)
 
 
 # Upserts ----------------------------------------------------------------------

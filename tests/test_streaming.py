@@ -30,11 +30,14 @@ def split_feed(spark, src: str, name: str, dst_root: str, order_col: str) -> lis
 
 
 def arrive(files: list[str], feed_dir: str) -> None:
+    """Deliver files in order; the file source takes files by modification
+    time, so each later file gets a later one."""
     os.makedirs(feed_dir, exist_ok=True)
     for i, f in enumerate(files):
         dst = f"{feed_dir}/part-{i:05d}.parquet"
         if not os.path.exists(dst):
             shutil.copy(f, dst)
+            os.utime(dst, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
 
 
 @pytest.fixture()
