@@ -94,7 +94,9 @@ def run_pipeline(
     written: list[str] = []
 
     def write(name: str, df: DataFrame) -> None:
-        sinks.write_parquet(df, f"{run_dir}/{name}", sinks.PARTITION_COLUMNS.get(name))
+        sinks.write_parquet(
+            df, f"{run_dir}/{name}", sinks.PARTITION_COLUMNS.get(name), sinks.SORT_COLUMNS.get(name)
+        )
         written.append(name)
         log.info("wrote %s", name)
         if on_table_written:

@@ -21,6 +21,13 @@ from procurelake.sources.schemas import CURATED_SCHEMAS
 log = logging.getLogger(__name__)
 
 PARTITION_COLUMNS = {"orders": ["order_year"]}
+# Sort order within each written file, so Parquet min/max statistics let
+# readers skip row groups when filtering by month, supplier, warehouse or product.
+SORT_COLUMNS = {
+    "orders": ["order_year", "order_month", "supplier_id"],
+    "inventory": ["warehouse_id", "product_id"],
+    "supplier_kpis": ["supplier_id", "order_year", "order_month"],
+}
 CSV_EXPORTS = ("supplier_kpis", "inventory_kpis", "delivery_kpis", "suppliers", "products", "orders")
 RELOADED_EXPORTS = ("delivery_kpis", "suppliers", "inventory_kpis", "supplier_kpis", "orders")
 
@@ -103,9 +110,14 @@ def current_run(spark: SparkSession, root: str) -> str | None:
     return text.strip() if text else None
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_parquet(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None
+) -> None:
     """Overwrite ``path`` with ``df`` as Parquet (microsecond timestamps);
-    null partition values land in Spark's default null partition."""
+    null partition values land in Spark's default null partition. ``sort_by``
+    orders rows within each task's files (no shuffle)."""
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     w = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
         w = w.partitionBy(*partition_by)
