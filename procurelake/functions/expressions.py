@@ -3,7 +3,7 @@
 Every helper returns a native Spark ``Column`` so it stays inside whole-stage
 code generation; none of them uses a Python UDF. The regular expressions are
 written so that the same text works in Java regex (Spark) and RE2 (DuckDB),
-which keeps the SQL reference queries in step with the DataFrame code.
+which keeps the equivalent SQL queries in step with the DataFrame code.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ WHITE_SPACE_RANGES = (
     (0x3000, 0x3000),
 )
 # The same set as a string of characters (for Spark's native trim) and as a
-# regular-expression class (for the SQL reference queries).
+# regular-expression class (for the equivalent SQL queries).
 WHITE_SPACE_CHARS = "".join(chr(c) for lo, hi in WHITE_SPACE_RANGES for c in range(lo, hi + 1))
 WHITE_SPACE_CLASS = "[" + "".join(
     f"\\x{{{lo:04X}}}" if lo == hi else f"\\x{{{lo:04X}}}-\\x{{{hi:04X}}}" for lo, hi in WHITE_SPACE_RANGES

@@ -1,6 +1,6 @@
-"""SQL spellings of the column helpers, for the reference queries.
+"""SQL spellings of the column helpers, for the equivalent SQL queries.
 
-The reference queries are plain SQL over the raw feeds, kept beside each
+The equivalent queries are plain SQL over the raw feeds, kept beside each
 operator and used by the tests to check the DataFrame code against an
 independent engine. These helpers write the same rules as the expressions in
 ``procurelake.functions.expressions`` so both sides parse the same way.

@@ -494,7 +494,7 @@ def open_order_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.open_order_ageing(_curated(spark, data_dir)["orders"])
 
 
-# Reference SQL (DuckDB, over the raw feeds registered as views under their
+# Equivalent SQL (DuckDB, over the raw feeds registered as views under their
 # names) stating what each job returns; the tests run both and compare.
 CLEAN_SUPPLIERS_SQL = cleaning.CLEAN_SUPPLIERS_SQL
 CLEAN_PRODUCTS_SQL = cleaning.CLEAN_PRODUCTS_SQL
@@ -612,7 +612,7 @@ UNION ALL SELECT 'inventory', count(*), 8 FROM inventory
 UNION ALL SELECT 'purchase_orders', count(*), 13 FROM purchase_orders
 UNION ALL SELECT 'warehouses', count(*), 5 FROM warehouses"""
 
-REFERENCE_SQL: dict[str, str] = {
+EQUIVALENT_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value
     for name, value in list(globals().items())
     if name.endswith("_SQL") and isinstance(value, str)

@@ -150,7 +150,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return typed_order_rows(first, key_normalised=True).select(*ORDER_COLUMNS)
 
 
-# Reference SQL (DuckDB) for each cleaned table, over the raw feeds as views.
+# Equivalent SQL (DuckDB) for each cleaned table, over the raw feeds as views.
 CLEAN_SUPPLIERS_CTE = f"""clean_suppliers AS (
   SELECT {sql_norm('supplier_id')} AS supplier_id,
          {sql_title('supplier_name')} AS supplier_name,

@@ -87,7 +87,7 @@ def supplier_product_clusters(orders: DataFrame, suppliers: DataFrame, products:
     )
 
 
-# Reference SQL: reachability between suppliers by recursion over shared
+# Equivalent SQL: reachability between suppliers by recursion over shared
 # products, then the smallest reachable id. Fine for checking small tables;
 # the Spark job above never builds supplier pairs.
 SUPPLIER_PRODUCT_CLUSTERS_SQL_TAIL = """, edges AS (

@@ -1,7 +1,7 @@
 """Data-quality checks of the nightly job. Checks count; they never drop rows or
 fail a run.
 
-Each check is one aggregate pass. Reference checks mark each order with two
+Each check is one aggregate pass. Reference-integrity checks mark each order with two
 null-safe left joins against the (one-row-per-key) dimensions and count both
 misses in the same pass, instead of one anti-join scan per dimension.
 """

@@ -66,7 +66,7 @@ def curate(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-# The reference SQL chain of every curated table, for the tests' SQL checks.
+# The equivalent SQL chain of every curated table, for the tests' SQL checks.
 CURATED_WITH = with_ctes(
     CLEAN_SUPPLIERS_CTE,
     FLAGGED_SUPPLIERS_CTE,

@@ -13,7 +13,7 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", sorted(jobs.REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(jobs.EQUIVALENT_SQL))
 def test_no_python_udf(spark, sf001, name):
     if name.startswith(("etl_", "export_", "publish_", "reload_", "streaming_", "incremental_", "orders_upsert")):
         pytest.skip("runs jobs while building its result")

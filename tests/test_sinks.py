@@ -93,7 +93,7 @@ def test_catalog_publication_reads_back(spark, sf001):
 def test_export_jobs_match_manifest(spark, sf001, name):
     con = duck(sf001)
     got = spark_rows(getattr(jobs, name)(spark, sf001))
-    assert same_multiset(got, duck_rows(con, jobs.REFERENCE_SQL[name]))
+    assert same_multiset(got, duck_rows(con, jobs.EQUIVALENT_SQL[name]))
 
 
 def test_star_schema_has_declared_tables(spark, sf001):
