@@ -10,12 +10,14 @@ some buckets were rewritten all leave the same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.operators.analytics import latest_per_key
 from procurelake.operators.cleaning import ORDER_COLUMNS, typed_order_rows
-from procurelake.sources.sinks import path_exists
+from procurelake.sources.sinks import delete_tree, path_exists
 
 # Hash buckets of the target; size it so one bucket fits a task comfortably.
 BUCKETS = 16
@@ -36,7 +38,8 @@ def merge_into(
     buckets: int = BUCKETS,
 ) -> None:
     """Upsert ``updates`` into the bucketed Parquet table at ``target``: per key
-    the first row under ``order`` among the old and new rows is kept."""
+    the first row under ``order`` among the old and new rows is kept. The merged
+    buckets are staged in a new folder below ``staging``."""
     upd = updates.withColumn("bucket", bucket_of(keys[0], buckets))
     if path_exists(spark, target):
         old = spark.read.schema(upd.schema).parquet(target)
@@ -44,6 +47,7 @@ def merge_into(
         candidates = old.join(touched, "bucket", "left_semi").unionByName(upd)
     else:
         candidates = upd
+    staging = f"{staging}/{uuid.uuid4().hex}"
     merged = latest_per_key(candidates, keys, order)
     merged.write.mode("overwrite").parquet(staging)
     (
@@ -55,6 +59,9 @@ def merge_into(
         .partitionBy("bucket")
         .parquet(target)
     )
+    # This merge created its own staging folder; drop it once the target holds
+    # the result (a merge that stopped earlier leaves only its own folder).
+    delete_tree(spark, staging)
 
 
 def read_target(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
