@@ -86,14 +86,20 @@ def enrich_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly performance per supplier: orders, value, delay, on-time and critical counts, freight
+    and on-time rate, with the supplier's name, region, tier and risk."""
     return _curated(spark, data_dir)["supplier_kpis"]
 
 
 def inventory_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse: distinct products, stock value, low-stock and stocked-out rows, mean on-hand
+    quantity and stocked-out rows per product."""
     return _curated(spark, data_dir)["inventory_kpis"]
 
 
 def delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly delivery trend: orders, delivered, delayed and cancelled counts, mean delay, order
+    value, delivery and cancellation rates."""
     return _curated(spark, data_dir)["delivery_kpis"]
 
 
@@ -111,11 +117,15 @@ def _cleaned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned orders whose supplier or product matches no cleaned supplier or product (two rows,
+    zeros kept)."""
     c = _cleaned(spark, data_dir)
     return quality.check_references(c["orders"], c["suppliers"], c["products"])
 
 
 def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls after cleaning in order date and quantity and in stock product and on-hand quantity
+    (four rows)."""
     c = _cleaned(spark, data_dir)
     return quality.check_nulls(c["orders"], c["inventory"])
 
@@ -126,16 +136,20 @@ def check_negative_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly checks, one row per check that found rows, with a message for the log."""
     c = _cleaned(spark, data_dir)
     return quality.validation_issues(c["orders"], c["suppliers"], c["products"], c["inventory"])
 
 
 def validation_issue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failing order or stock row with the check it fails, for data owners to correct."""
     c = _cleaned(spark, data_dir)
     return quality.validation_issue_rows(c["orders"], c["suppliers"], c["products"], c["inventory"])
 
 
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the star schema's keys, references, not-null and range rules on the curated
+    tables."""
     return quality.audit_constraints(_curated(spark, data_dir))
 
 
@@ -143,34 +157,42 @@ def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_suppliers_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten suppliers with the highest order value in the report year, with counts, delay and
+    on-time rate."""
     t = _curated(spark, data_dir)
     return reports.top_suppliers_by_value(t["orders"], t["suppliers"], year=REPORT_YEAR, k=10)
 
 
 def delivery_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly delivery KPIs as a report: rates as percentages, rounded, in date order."""
     return reports.delivery_trend(_curated(spark, data_dir)["delivery_kpis"])
 
 
 def warehouse_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock health per warehouse with city and utilisation, worst stockout share first."""
     t = _curated(spark, data_dir)
     return reports.warehouse_health(t["inventory_kpis"], t["warehouses"])
 
 
 def supplier_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active suppliers per risk level with mean on-time and defect percentages and mean lead time."""
     return reports.supplier_risk_summary(_curated(spark, data_dir)["suppliers"])
 
 
 def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units ordered against mean stock on hand per product category."""
     t = _curated(spark, data_dir)
     return reports.inventory_turnover(t["products"], t["orders"], t["inventory"])
 
 
 def critical_delayed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty open orders with the longest critical delays, with supplier and product names."""
     t = _curated(spark, data_dir)
     return reports.critical_delayed_orders(t["orders"], t["suppliers"], t["products"], k=50)
 
 
 def carrier_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly shipments, freight spend, mean freight and mean delay per carrier."""
     return reports.carrier_spend(_curated(spark, data_dir)["orders"])
 
 
@@ -178,34 +200,43 @@ def carrier_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def available_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years the dashboard offers, the latest marked as the default."""
     return dashboard.available_years(_curated(spark, data_dir)["delivery_kpis"])
 
 
 def available_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier regions offered as a dashboard filter, as stored."""
     return dashboard.available_regions(clean_suppliers(spark, data_dir))
 
 
 def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline cards for the latest year: orders, value, cancellations, mean monthly delivery rate
+    and delay, gap to the 90% target."""
     return dashboard.yearly_summary(_curated(spark, data_dir)["delivery_kpis"])
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and delivery rate per month of the latest year, with month labels."""
     return dashboard.monthly_volume(_curated(spark, data_dir)["delivery_kpis"])
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of suppliers per risk level, inactive suppliers included."""
     return dashboard.risk_distribution(_curated(spark, data_dir)["suppliers"], region=None)
 
 
 def warehouse_stockout_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouses by stockout share, lowest first."""
     return dashboard.warehouse_stockout_ranking(_curated(spark, data_dir)["inventory_kpis"])
 
 
 def top_suppliers_by_otif(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten suppliers with the best mean monthly on-time rate, in chart order."""
     return dashboard.top_suppliers_by_otif(_curated(spark, data_dir)["supplier_kpis"], k=10)
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 500 curated orders by id, each with the table's total row count."""
     return dashboard.table_preview(_curated(spark, data_dir), "orders", n=500)
 
 
@@ -213,10 +244,12 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of each of the five raw feeds; a missing feed is an error naming it."""
     return feed_io.extract_sources(spark, data_dir)
 
 
 def read_source_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order feed with dates and money parsed leniently, every stored row kept."""
     return feed_io.read_source_typed(spark, data_dir, "purchase_orders")
 
 
@@ -225,65 +258,80 @@ def read_source_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders stored more than once, with row, version and spelling counts and whether the status
+    changed."""
     return analytics.duplicate_order_audit(feed_io.read_feed(spark, data_dir, "purchase_orders"))
 
 
 def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose available stock across all warehouses is below their reorder point."""
     t = _curated(spark, data_dir)
     return analytics.reorder_alerts(t["products"], t["inventory"])
 
 
 def stock_position_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recently updated stock row per product and warehouse."""
     return analytics.stock_position_latest(clean_inventory(spark, data_dir))
 
 
 def warehouse_capacity_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units on hand per warehouse against its capacity and stated utilisation."""
     f = _feeds(spark, data_dir)
     return analytics.warehouse_capacity_pressure(f["warehouses"], cleaning.clean_inventory(f["inventory"]))
 
 
 def single_source_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought from exactly one known supplier, with that supplier and the spend."""
     t = _curated(spark, data_dir)
     return analytics.single_source_products(t["orders"], t["suppliers"], t["products"])
 
 
 def category_spend_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order value, freight and order count per product category and quarter."""
     t = _curated(spark, data_dir)
     return analytics.category_spend_quarterly(t["orders"], t["products"])
 
 
 def supplier_lead_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's quoted lead time against the whole days its deliveries actually take."""
     t = _curated(spark, data_dir)
     return analytics.supplier_lead_time_drift(t["orders"], t["suppliers"])
 
 
 def carrier_supplier_delay_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share and mean lateness for every carrier and supplier pair."""
     return analytics.carrier_supplier_delay_matrix(_curated(spark, data_dir)["orders"])
 
 
 def spend_by_risk_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly order value per supplier risk level and its share of the month."""
     t = _curated(spark, data_dir)
     return analytics.spend_by_risk_monthly(t["orders"], t["suppliers"])
 
 
 def status_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose status contradicts their delivery date."""
     return analytics.status_consistency_check(_curated(spark, data_dir)["orders"])
 
 
 def supplier_otif_rolling_3m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier and month, the on-time rate over that month and the two before it."""
     return analytics.supplier_otif_rolling_3m(_curated(spark, data_dir)["supplier_kpis"])
 
 
 def fill_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of non-cancelled orders whose product's available stock covers them."""
     t = _curated(spark, data_dir)
     return analytics.fill_rate_by_month(t["orders"], t["inventory"])
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival month, feed rows that arrived late or without a usable order date."""
     return analytics.late_arrival_report(feed_io.read_feed(spark, data_dir, "purchase_orders"))
 
 
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six headline KPIs against their targets."""
     t = _curated(spark, data_dir)
     return analytics.kpi_scorecard(t["orders"], t["inventory"], t["suppliers"])
 
@@ -403,26 +451,34 @@ def orders_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order feed into a curated orders table holding each order's latest version."""
     return order_streams.run_orders_upsert_stream(spark, data_dir, new_run_dir(spark, "stream-upsert"))
 
 
 def streaming_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order feed into monthly delivery KPIs, counting each order by its first version
+    unless it arrived too late."""
     work = new_run_dir(spark, "stream-kpis")
     order_streams.run_order_kpi_stream(spark, data_dir, work)
     return order_streams.delivery_kpis_from_parts(spark, work)
 
 
 def streaming_supplier_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order feed into monthly supplier KPIs under the same counting rule as the delivery
+    stream."""
     work = new_run_dir(spark, "stream-kpis")
     order_streams.run_order_kpi_stream(spark, data_dir, work)
     return order_streams.supplier_kpis_from_parts(spark, work, _curated(spark, data_dir)["suppliers"])
 
 
 def streaming_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order feed and raise one alert per order the first time a version is critically
+    late and open."""
     return order_streams.run_alert_stream(spark, data_dir, new_run_dir(spark, "stream-alerts"))
 
 
 def streaming_stock_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stock feed into the latest position per product and warehouse."""
     return order_streams.run_stock_position_stream(spark, data_dir, new_run_dir(spark, "stream-stock"))
 
 
@@ -443,18 +499,22 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_quantiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile delay per carrier."""
     return approximate.delay_quantiles_by_carrier(_curated(spark, data_dir)["orders"])
 
 
 def approx_distinct_products_per_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock rows and approximate distinct products per warehouse."""
     return approximate.approx_distinct_products_per_warehouse(clean_inventory(spark, data_dir))
 
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that take at least 1% of all ordered units."""
     return approximate.heavy_hitter_products(_curated(spark, data_dir)["orders"])
 
 
 def supplier_product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers grouped into clusters linked by the products they supply."""
     t = _curated(spark, data_dir)
     return clusters.supplier_product_clusters(t["orders"], t["suppliers"], t["products"])
 
@@ -470,6 +530,7 @@ def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_forecast_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast ordered units per category for the last quarter of 2024 from the orders before it."""
     t = _curated(spark, data_dir)
     return forecasting.demand_forecast_monthly(t["orders"], t["products"])
 
@@ -478,19 +539,24 @@ def demand_forecast_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_scorecard_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier and quarter: orders, on-time and critical shares, spend and share of the
+    region's spend."""
     t = _curated(spark, data_dir)
     return planning.supplier_scorecard_quarterly(t["orders"], t["suppliers"])
 
 
 def warehouse_rebalancing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stocked-out product-warehouse pairs that another warehouse could supply from its surplus."""
     return planning.warehouse_rebalancing_candidates(_curated(spark, data_dir)["inventory"])
 
 
 def carrier_cost_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight cost per ordered unit per carrier and quarter."""
     return planning.carrier_cost_per_unit(_curated(spark, data_dir)["orders"])
 
 
 def open_order_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open orders per supplier by days past their promised date."""
     return planning.open_order_ageing(_curated(spark, data_dir)["orders"])
 
 
