@@ -37,6 +37,12 @@ NUMERIC_FEATURES = [
 ]
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """A zone-less timestamp literal, compared with zone-less order dates
+    whatever the session time zone."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def model_frame(orders: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
     """Orders with a known delay, their label and the order-time attributes."""
     sup = suppliers.select(
@@ -119,8 +125,9 @@ def late_delivery_model(orders: DataFrame, suppliers: DataFrame, products: DataF
     Returns (order_id, p_late) for every scored order and the model version.
     """
     frame = model_frame(orders, suppliers, products)
-    train = frame.where(F.col("order_date") < F.lit(SCORING_START))
-    score = frame.where(F.col("order_date") >= F.lit(SCORING_START))
+    start = wall_clock(SCORING_START)
+    train = frame.where(F.col("order_date") < start)
+    score = frame.where(F.col("order_date") >= start)
     tables, prior = target_encodings(train)
     features = list(ENCODED_GROUPS) + NUMERIC_FEATURES
     pipeline = Pipeline(
@@ -176,7 +183,7 @@ def demand_forecast_monthly(orders: DataFrame, products: DataFrame) -> DataFrame
     without last year's month falls back to its recent monthly mean times the
     all-category seasonal index of that month.
     """
-    fit_orders = orders.where(F.col("order_date") < F.lit(FORECAST_START))
+    fit_orders = orders.where(F.col("order_date") < wall_clock(FORECAST_START))
     # One row per category and month: small whatever the order volume, and
     # read by every step below, so it is computed once.
     checkpoint_root(orders.sparkSession)
