@@ -124,7 +124,10 @@ def late_delivery_model(orders: DataFrame, suppliers: DataFrame, products: DataF
 
     Returns (order_id, p_late) for every scored order and the model version.
     """
-    frame = model_frame(orders, suppliers, products)
+    # Training rows, scored rows and the five encodings all read this frame;
+    # checkpointing it in the shared folder derives the cleaned orders once.
+    checkpoint_root(orders.sparkSession)
+    frame = model_frame(orders, suppliers, products).checkpoint()
     start = wall_clock(SCORING_START)
     train = frame.where(F.col("order_date") < start)
     score = frame.where(F.col("order_date") >= start)
@@ -138,9 +141,7 @@ def late_delivery_model(orders: DataFrame, suppliers: DataFrame, products: DataF
         ]
     )
     # The encoded training rows feed the scaler and every optimiser iteration;
-    # a reliable checkpoint in the shared folder computes them once and keeps
-    # retries after a lost executor short.
-    checkpoint_root(orders.sparkSession)
+    # a reliable checkpoint computes them once and keeps retries short.
     encoded_train = apply_encodings(train, tables, prior).checkpoint()
     model = pipeline.fit(encoded_train)
     version = model_version(encoded_train.count())
