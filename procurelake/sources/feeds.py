@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from procurelake.functions import parse_date, parse_decimal_text, parse_timestamp, to_money
 from procurelake.sources.schemas import RAW_SCHEMAS, SOURCE_NAMES
@@ -54,14 +55,13 @@ def is_single_file(spark: SparkSession, path: str) -> bool:
 def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Read one raw feed with its declared schema (columns bound by name).
 
-    CSV feeds are read with a header, RFC 4180 quoting and white space kept; a
-    value that does not fit its declared type becomes null.
+    CSV feeds are read with a header, RFC 4180 quoting and white space kept,
+    and bound to the schema by header name (see ``bind_by_name``).
     """
     _check_name(name)
     path = feed_path(root, name, fmt)
     if not _exists(spark, path):
         raise MissingSourceError(f"source {name!r} not found at {path}")
-    reader = spark.read.schema(RAW_SCHEMAS[name])
     if fmt == "csv":
         opts = {
             "header": "true",
@@ -69,11 +69,30 @@ def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet", *
             "mode": "PERMISSIVE",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
-            "enforceSchema": "false",
         }
         opts.update(options)
-        return reader.options(**opts).csv(path)
-    return reader.options(**options).format(fmt).load(path)
+        return bind_by_name(spark.read.options(**opts).csv(path), RAW_SCHEMAS[name], name)
+    return spark.read.schema(RAW_SCHEMAS[name]).options(**options).format(fmt).load(path)
+
+
+def bind_by_name(text_columns: DataFrame, ddl: str, name: str) -> DataFrame:
+    """Columns of a text feed (every column a string, named by the header)
+    bound to the declared schema by name, in any header order. A value that
+    does not parse as its declared type becomes null; integers also accept
+    decimal text such as ``12.0``. A declared column missing from the header is
+    an error naming it."""
+    declared = T.StructType.fromDDL(ddl)
+    present = set(text_columns.columns)
+    missing = [f.name for f in declared.fields if f.name not in present]
+    if missing:
+        raise MissingSourceError(f"source {name!r} lacks columns {', '.join(missing)}")
+    cols = []
+    for field in declared.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+            c = c.try_cast("decimal(38,6)")
+        cols.append(c.try_cast(field.dataType).alias(field.name))
+    return text_columns.select(*cols)
 
 
 def load_feeds(spark: SparkSession, root: str, names: tuple[str, ...] = SOURCE_NAMES) -> dict[str, DataFrame]:

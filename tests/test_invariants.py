@@ -43,8 +43,12 @@ def test_cleaning_twice_changes_nothing(spark, odd):
     assert same_multiset(spark_rows(clean_orders(as_raw)), spark_rows(once))
 
 
-def test_csv_feed_reads_like_parquet(spark, odd, tmp_dir):
-    parquet = read_feed(spark, odd, "suppliers")
-    parquet.write.mode("overwrite").options(**sinks.CSV_OPTIONS).csv(f"{tmp_dir}/suppliers.csv")
-    csv = read_feed(spark, tmp_dir, "suppliers", fmt="csv", nullValue="\u0001", multiLine="true")
+@pytest.mark.parametrize("name", ["suppliers", "purchase_orders"])
+def test_csv_feed_binds_columns_by_header_name(spark, odd, tmp_dir, name):
+    parquet = read_feed(spark, odd, name)
+    # The CSV delivery lists its columns in reverse order.
+    shuffled = parquet.select(*reversed(parquet.columns))
+    shuffled.write.mode("overwrite").options(**sinks.CSV_OPTIONS).csv(f"{tmp_dir}/{name}.csv")
+    csv = read_feed(spark, tmp_dir, name, fmt="csv", nullValue="\u0001", multiLine="true")
+    assert csv.columns == parquet.columns
     assert same_multiset(spark_rows(csv), spark_rows(parquet))
