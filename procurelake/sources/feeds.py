@@ -132,11 +132,13 @@ def extract_sources(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name in SOURCE_NAMES:
         df = read_feed(spark, root, name)
+        # Columns as stored: the file's own schema (read from the footer).
+        stored = spark.read.parquet(feed_path(root, name)).columns
         parts.append(
             df.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(name).alias("source"),
                 "n_rows",
-                F.lit(len(df.columns)).cast("int").alias("n_columns"),
+                F.lit(len(stored)).cast("int").alias("n_columns"),
             )
         )
     out = parts[0]
