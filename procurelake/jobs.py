@@ -671,12 +671,11 @@ SUPPLIER_SCORECARD_QUARTERLY_SQL = CURATED_WITH + planning.SUPPLIER_SCORECARD_QU
 WAREHOUSE_REBALANCING_CANDIDATES_SQL = CURATED_WITH + planning.WAREHOUSE_REBALANCING_CANDIDATES_SQL_TAIL
 CARRIER_COST_PER_UNIT_SQL = CURATED_WITH + planning.CARRIER_COST_PER_UNIT_SQL_TAIL
 OPEN_ORDER_AGEING_SQL = CURATED_WITH + planning.OPEN_ORDER_AGEING_SQL_TAIL
-EXTRACT_SOURCES_SQL = """SELECT 'suppliers' AS source, CAST(count(*) AS BIGINT) AS n_rows, 11 AS n_columns
-FROM suppliers
-UNION ALL SELECT 'products', count(*), 9 FROM products
-UNION ALL SELECT 'inventory', count(*), 8 FROM inventory
-UNION ALL SELECT 'purchase_orders', count(*), 13 FROM purchase_orders
-UNION ALL SELECT 'warehouses', count(*), 5 FROM warehouses"""
+EXTRACT_SOURCES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS source, CAST(count(*) AS BIGINT) AS n_rows, "
+    f"CAST((SELECT count(*) FROM (DESCRIBE {name})) AS INTEGER) AS n_columns FROM {name}"
+    for name in feed_io.SOURCE_NAMES
+)
 
 EQUIVALENT_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value
