@@ -110,3 +110,14 @@ def test_sql_report_over_curated_tables(spark, sf001):
     con = duck(sf001)
     want = duck_rows(con, jobs.CURATED_WITH + "SELECT count(*) FROM enrich_orders WHERE order_year = 2023")
     assert spark_rows(df) == want
+
+
+def test_command_line_dry_run_and_run(spark, sf001, tmp_dir):
+    from procurelake.cli import main
+
+    dry = main(["run", "--feeds", sf001, "--dry-run"])
+    assert dry["dry_run"] and set(dry["counts"]) == set(CURATED_ORDER)
+    assert os.listdir(tmp_dir) == []
+    done = main(["run", "--feeds", sf001, "--root", tmp_dir, "--csv", f"{tmp_dir}/csv"])
+    assert done["counts"] == dry["counts"]
+    assert sinks.current_run(spark, tmp_dir) == done["run_id"]
