@@ -38,10 +38,10 @@ def supplier_product_edges(orders: DataFrame, suppliers: DataFrame, products: Da
 
 def connected_labels(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """(supplier_id, label) where label is the smallest supplier id connected
-    to the supplier through shared products, iterated to a fixed point."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint()
+    to the supplier through shared products, iterated to a fixed point.
+
+    ``edges`` is read every round, so pass a checkpointed (or written) table."""
+    checkpoint_root(edges.sparkSession)
     labels = edges.select("supplier_id").distinct().withColumn("label", F.col("supplier_id")).checkpoint()
     rounds = 0
     while True:
@@ -76,7 +76,8 @@ def supplier_product_clusters(orders: DataFrame, suppliers: DataFrame, products:
     """Per supplier with at least one known order: its cluster (smallest
     supplier id in the cluster), the cluster's size and the supplier's number
     of distinct products."""
-    edges = supplier_product_edges(orders, suppliers, products)
+    checkpoint_root(orders.sparkSession)
+    edges = supplier_product_edges(orders, suppliers, products).checkpoint()
     labels = connected_labels(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     n_products = edges.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("n_products"))
