@@ -32,3 +32,11 @@ def test_year_filter_and_pruning_reach_the_scan(spark, sf001):
     text = plan_text(jobs.critical_delayed_orders(spark, sf001))
     assert "ReadSchema: struct<order_id:string" in text
     assert "received_at" not in text.split("purchase_orders")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("name", sorted(jobs.EQUIVALENT_SQL))
+def test_no_cross_join(spark, sf001, name):
+    if name.startswith(("etl_", "export_", "publish_", "reload_", "streaming_", "incremental_", "orders_upsert")):
+        pytest.skip("runs jobs while building its result")
+    text = plan_text(getattr(jobs, name)(spark, sf001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
