@@ -1,0 +1,2 @@
+"""Feed schemas, feed readers and sinks (Parquet publication, catalog tables,
+CSV exports)."""
