@@ -555,6 +555,11 @@ def carrier_cost_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.carrier_cost_per_unit(_curated(spark, data_dir)["orders"])
 
 
+def supplier_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of unit prices per product and quarter across suppliers."""
+    return planning.supplier_price_variance(_curated(spark, data_dir)["orders"])
+
+
 def open_order_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open orders per supplier by days past their promised date."""
     return planning.open_order_ageing(_curated(spark, data_dir)["orders"])
@@ -671,6 +676,7 @@ SUPPLIER_SCORECARD_QUARTERLY_SQL = CURATED_WITH + planning.SUPPLIER_SCORECARD_QU
 WAREHOUSE_REBALANCING_CANDIDATES_SQL = CURATED_WITH + planning.WAREHOUSE_REBALANCING_CANDIDATES_SQL_TAIL
 CARRIER_COST_PER_UNIT_SQL = CURATED_WITH + planning.CARRIER_COST_PER_UNIT_SQL_TAIL
 OPEN_ORDER_AGEING_SQL = CURATED_WITH + planning.OPEN_ORDER_AGEING_SQL_TAIL
+SUPPLIER_PRICE_VARIANCE_SQL = CURATED_WITH + planning.SUPPLIER_PRICE_VARIANCE_SQL_TAIL
 EXTRACT_SOURCES_SQL = "\nUNION ALL ".join(
     f"SELECT '{name}' AS source, CAST(count(*) AS BIGINT) AS n_rows, "
     f"CAST((SELECT count(*) FROM (DESCRIBE {name})) AS INTEGER) AS n_columns FROM {name}"

@@ -1,5 +1,6 @@
 """Planning views for buyers and planners: quarterly supplier scorecards, stock
-transfer candidates, freight cost per unit and the ageing of open orders.
+transfer candidates, freight cost per unit, the ageing of open orders and the
+spread of purchase prices.
 
 Each view reduces the fact table to one row per output key before any join,
 and compares rows only through grouped aggregates (never by pairing rows of a
@@ -132,6 +133,36 @@ def open_order_ageing(orders: DataFrame) -> DataFrame:
     )
 
 
+def supplier_price_variance(orders: DataFrame) -> DataFrame:
+    """Per product and quarter: orders, distinct suppliers, lowest, highest and
+    mean unit price, and the spread (highest - lowest) / mean, to spot price
+    drift between suppliers and over time."""
+    rows = orders.where(
+        F.col("product_id").isNotNull() & F.col("order_year").isNotNull() & F.col("unit_price").isNotNull()
+    )
+    stats = rows.groupBy("product_id", "order_year", "order_quarter").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count_distinct("supplier_id").alias("n_suppliers"),
+        F.min("unit_price").alias("min_price"),
+        F.max("unit_price").alias("max_price"),
+        (F.sum("unit_price").cast("double") / F.count(F.lit(1))).alias("avg_price"),
+    )
+    spread = (F.col("max_price") - F.col("min_price")).cast("double")
+    return stats.withColumn(
+        "price_spread", F.try_divide(spread, F.when(F.col("avg_price") != 0, F.col("avg_price")))
+    )
+
+
+SUPPLIER_PRICE_VARIANCE_SQL_TAIL = """SELECT product_id, order_year, order_quarter, CAST(count(*) AS BIGINT) AS n_orders,
+       CAST(count(DISTINCT supplier_id) AS BIGINT) AS n_suppliers,
+       min(unit_price) AS min_price, max(unit_price) AS max_price,
+       CAST(sum(unit_price) AS DOUBLE) / count(*) AS avg_price,
+       CAST(max(unit_price) - min(unit_price) AS DOUBLE)
+         / nullif(CAST(sum(unit_price) AS DOUBLE) / count(*), 0) AS price_spread
+FROM enrich_orders
+WHERE product_id IS NOT NULL AND order_year IS NOT NULL AND unit_price IS NOT NULL
+GROUP BY product_id, order_year, order_quarter"""
+
 SUPPLIER_SCORECARD_QUARTERLY_SQL_TAIL = """SELECT supplier_id, order_year, order_quarter, region, tier, risk_flag,
        n_orders, on_time / n_orders AS on_time_rate, critical / n_orders AS critical_share,
        CAST(spend AS DECIMAL(31,2)) AS spend,
