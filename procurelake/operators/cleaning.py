@@ -44,14 +44,6 @@ from procurelake.functions.sql_text import (
 
 MONEY = "decimal(10,2)"
 
-SUPPLIER_COLUMNS = [
-    "supplier_id", "supplier_name", "region", "tier", "rating", "on_time_rate",
-    "defect_rate", "lead_time_days", "contract_start", "is_active",
-]
-PRODUCT_COLUMNS = [
-    "product_id", "product_name", "category", "unit_cost", "reorder_point",
-    "safety_stock", "shelf_life_days", "weight_kg",
-]
 INVENTORY_COLUMNS = [
     "record_id", "product_id", "warehouse_id", "quantity_on_hand", "quantity_reserved",
     "last_updated", "batch_number", "unit_cost_snapshot",

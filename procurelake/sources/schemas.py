@@ -93,5 +93,3 @@ CURATED_SCHEMAS: dict[str, str] = {
         "total_order_value decimal(31,2), delivery_rate double, cancellation_rate double"
     ),
 }
-
-CURATED_TABLES: tuple[str, ...] = tuple(CURATED_SCHEMAS)
