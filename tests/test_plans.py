@@ -28,10 +28,21 @@ def test_turnover_joins_only_aggregates(spark, sf001):
     assert optimized.count("Aggregate [product_id") >= 2
 
 
-def test_year_filter_and_pruning_reach_the_scan(spark, sf001):
+def scanned_columns(text: str, feed: str) -> set[str]:
+    """Column names a plan's Parquet scan of ``feed`` reads."""
+    for line in text.splitlines():
+        if "FileScan parquet" in line and f"/{feed}.parquet" in line:
+            listed = line.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+            return {c.split("#")[0] for c in listed.split(",")}
+    raise AssertionError(f"no scan of {feed}")
+
+
+def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(jobs.critical_delayed_orders(spark, sf001))
-    assert "ReadSchema: struct<order_id:string" in text
-    assert "received_at" not in text.split("purchase_orders")[1].split("\n")[0]
+    orders = scanned_columns(text, "purchase_orders")
+    assert {"order_id", "ingest_seq", "expected_date", "actual_date", "status"} <= orders
+    assert not orders & {"freight_cost", "carrier", "received_at"}
+    assert scanned_columns(text, "suppliers") == {"supplier_id", "supplier_name", "ingest_seq"}
 
 
 @pytest.mark.parametrize("name", sorted(jobs.EQUIVALENT_SQL))
