@@ -30,9 +30,12 @@ def test_turnover_joins_only_aggregates(spark, sf001):
 
 def scanned_columns(text: str, feed: str) -> set[str]:
     """Column names a plan's Parquet scan of ``feed`` reads."""
-    for line in text.splitlines():
-        if "FileScan parquet" in line and f"/{feed}.parquet" in line:
-            listed = line.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+    # Split by scan node, not by line: pushed filters may print characters
+    # (such as the white-space set of trim) that break lines.
+    for chunk in text.split("FileScan parquet [")[1:]:
+        location = chunk.split("Location:", 1)[1].split("]", 1)[0] if "Location:" in chunk else ""
+        if f"/{feed}.parquet" in location:
+            listed = chunk.split("]", 1)[0]
             return {c.split("#")[0] for c in listed.split(",")}
     raise AssertionError(f"no scan of {feed}")
 
