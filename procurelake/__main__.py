@@ -1,3 +1,5 @@
-from procurelake.cli import main
+import sys
 
-main()
+from procurelake.cli import console
+
+sys.exit(console())

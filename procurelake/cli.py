@@ -54,3 +54,9 @@ def main(argv: list[str] | None = None) -> dict:
                    "seconds": round(result.seconds, 1)}
     print(json.dumps(summary, sort_keys=True))
     return summary
+
+
+def console() -> int:
+    """Console-script entry: run the command, exit 0 when it completes."""
+    main()
+    return 0
