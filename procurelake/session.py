@@ -13,10 +13,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (runtime partition
-# coalescing and skew-join splitting) on, ANSI arithmetic on.
+# coalescing towards a target size, and skew-join splitting) on, ANSI
+# arithmetic on. The shuffle partition count itself is left to the cluster:
+# set it from the largest shuffle (about its bytes / 200 MB) and let adaptive
+# execution coalesce the small stages.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
 }
