@@ -199,4 +199,10 @@ def row_counts(tables: dict[str, DataFrame], names: tuple[str, ...] | list[str])
 
 
 def manifest_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
-    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+    """(table_name, row_count) rows from counts already known, built from
+    literals so nothing round-trips through Python workers."""
+    rows = [
+        F.struct(F.lit(name).alias("table_name"), F.lit(n).cast("bigint").alias("row_count"))
+        for name, n in counts.items()
+    ]
+    return spark.range(1).select(F.inline(F.array(*rows)))
