@@ -88,3 +88,28 @@ def test_turnover_weights_and_zero_average(spark):
     assert (hw.product_count, hw.total_units_ordered, hw.avg_qty_on_hand, hw.inventory_turnover) == (
         2, 80.0, 200.0, 0.4)
     assert got["Drives"].inventory_turnover is None
+
+
+def test_star_schema_defaults_fill_absent_columns_only(spark):
+    from procurelake.operators.star_schema import conform_star_schema
+    from procurelake.plans.curation import curate
+
+    raw = {
+        "suppliers": spark.createDataFrame(
+            [("SUP1", "kite co", "North", None, 4.0, 0.9, 0.01, 5, "2020-01-01", None, 1)], RAW_SCHEMAS["suppliers"]),
+        "products": spark.createDataFrame([("PRD1", "Bolt", None, "2.00", None, None, None, 1.0, 1)],
+                                          RAW_SCHEMAS["products"]),
+        "inventory": spark.createDataFrame([(1, "PRD1", "WH01", 5, 1, None, None, None)], RAW_SCHEMAS["inventory"]),
+        "purchase_orders": spark.createDataFrame([_order(1)], RAW_SCHEMAS["purchase_orders"]),
+        "warehouses": spark.createDataFrame([("WH01", "Harbour", 100, 0.5, None)], RAW_SCHEMAS["warehouses"]),
+    }
+    tables = curate(raw)
+    tables["suppliers"] = tables["suppliers"].drop("risk_flag")
+    loaded = dt.datetime(2024, 12, 31, 23, 0, 0)
+    star = conform_star_schema(tables, loaded)
+    s = star["dim_suppliers"].first()
+    assert s.risk_flag == "Low" and s.is_active is True and s.created_at == loaded
+    p = star["dim_products"].first()
+    # Present columns keep their nulls; only absent ones take the defaults.
+    assert p.reorder_point is None and p.safety_stock is None
+    assert dict(star["fact_orders"].dtypes)["order_date"] == "date"
