@@ -85,3 +85,31 @@ numbers = st.one_of(
 @given(st.lists(numbers, min_size=1, max_size=40))
 def test_decimal_text(spark, values):
     assert run(spark, values, parse_decimal_text) == [py_decimal(v) for v in values]
+
+
+spellings = st.sampled_from(["ord1", " ORD1", "Ord1 ", "ORD2", "\tord2", "ORD3", "ord3 "])
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(spellings, st.integers(1, 30), st.sampled_from(["Delivered", "Pending", None])),
+                min_size=1, max_size=30))
+def test_keep_first_matches_brute_force(spark, rows):
+    from procurelake.operators.cleaning import clean_orders
+    from procurelake.sources.schemas import RAW_SCHEMAS
+
+    # Rows sharing a sequence number are copies of one row, as in the feed.
+    first_by_seq = {}
+    for spelling, seq, status in rows:
+        first_by_seq.setdefault(seq, (spelling, status))
+    feed = [
+        (first_by_seq[seq][0], "SUP1", "PRD1", "2024-01-02", None, None, 1, 1.0, 1.0, first_by_seq[seq][1], None,
+         None, seq)
+        for _, seq, _ in rows
+    ]
+    expected = {}
+    for seq in sorted(first_by_seq):
+        spelling, status = first_by_seq[seq]
+        expected.setdefault(spelling.strip(WHITE_SPACE_CHARS).upper(), status)
+    df = spark.createDataFrame(feed, RAW_SCHEMAS["purchase_orders"]).repartition(3)
+    got = {r.order_id: r.status for r in clean_orders(df).collect()}
+    assert got == expected
