@@ -52,3 +52,12 @@ def test_csv_feed_binds_columns_by_header_name(spark, odd, tmp_dir, name):
     csv = read_feed(spark, tmp_dir, name, fmt="csv", nullValue="\u0001", multiLine="true")
     assert csv.columns == parquet.columns
     assert same_multiset(spark_rows(csv), spark_rows(parquet))
+
+
+def test_delivery_totals_count_every_dated_order(spark, odd):
+    orders = jobs.clean_orders(spark, odd)
+    dated = orders.where(F.col("order_date").isNotNull()).count()
+    total = jobs.delivery_kpis(spark, odd).agg(F.sum("total_orders")).first()[0]
+    assert total == dated
+    per_supplier = jobs.supplier_kpis(spark, odd).agg(F.sum("total_orders")).first()[0]
+    assert per_supplier == orders.where(F.col("order_date").isNotNull() & F.col("supplier_id").isNotNull()).count()
