@@ -381,7 +381,8 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six CSV exports and count the rows each holds when read back."""
     out = new_run_dir(spark, "csv")
-    sinks.export_csv(curate(_feeds(spark, data_dir)), out)
+    tables = pipeline.write_tables(spark, _feeds(spark, data_dir), f"{out}/_tables")
+    sinks.export_csv(tables, out)
     back = {n: sinks.read_csv_export(spark, out, n) for n in sinks.CSV_EXPORTS}
     return sinks.row_counts(back, list(sinks.CSV_EXPORTS))
 
@@ -390,9 +391,7 @@ def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all eight tables as Parquet (orders partitioned by year) and count
     the rows each folder holds when read back."""
     out = new_run_dir(spark, "parquet")
-    tables = curate(_feeds(spark, data_dir))
-    for name in CURATED_ORDER:
-        sinks.write_parquet(tables[name], f"{out}/{name}", sinks.PARTITION_COLUMNS.get(name))
+    pipeline.write_tables(spark, _feeds(spark, data_dir), out)
     back = {n: spark.read.parquet(f"{out}/{n}") for n in CURATED_ORDER}
     return sinks.row_counts(back, list(CURATED_ORDER))
 
@@ -400,7 +399,8 @@ def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export CSV, then read the five dashboard exports back."""
     out = new_run_dir(spark, "reload")
-    sinks.export_csv(curate(_feeds(spark, data_dir)), out)
+    tables = pipeline.write_tables(spark, _feeds(spark, data_dir), f"{out}/_tables")
+    sinks.export_csv(tables, out)
     back = sinks.reload_exports(spark, out)
     return sinks.row_counts(back, list(sinks.RELOADED_EXPORTS))
 

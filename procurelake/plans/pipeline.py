@@ -29,6 +29,7 @@ from procurelake.operators.enrichment import enrich_inventory, enrich_orders, fl
 from procurelake.plans.curation import CURATED_ORDER, curate
 from procurelake.sources import sinks
 from procurelake.sources.feeds import load_feeds
+from procurelake.sources.schemas import CURATED_SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +75,34 @@ def issues_of(tables: dict[str, DataFrame]) -> DataFrame:
     return quality.validation_issues(tables["orders"], tables["suppliers"], tables["products"], tables["inventory"])
 
 
+def write_tables(
+    spark: SparkSession,
+    feeds: dict[str, DataFrame],
+    folder: str,
+    on_table_written: Callable[[str], None] | None = None,
+) -> dict[str, DataFrame]:
+    """Write the eight curated tables under ``folder`` in two stages and return
+    them as read back: the base tables first, then the KPI tables built from
+    the written base tables, so the cleaning lineage runs once per table."""
+
+    def write(name: str, df: DataFrame) -> None:
+        sinks.write_parquet(df, f"{folder}/{name}", sinks.PARTITION_COLUMNS.get(name), sinks.SORT_COLUMNS.get(name))
+        log.info("wrote %s", name)
+        if on_table_written:
+            on_table_written(name)
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.schema(CURATED_SCHEMAS[name]).parquet(f"{folder}/{name}")
+
+    for name, df in base_tables(feeds).items():
+        write(name, df)
+    tables = {n: stored(n) for n in BASE_TABLES}
+    for name, df in kpi_tables(tables).items():
+        write(name, df)
+    tables.update({n: stored(n) for n in KPI_TABLES})
+    return {n: tables[n] for n in CURATED_ORDER}
+
+
 def run_pipeline(
     spark: SparkSession,
     data_dir: str,
@@ -93,22 +122,12 @@ def run_pipeline(
     run_dir = f"{root}/runs/{run_id}"
     written: list[str] = []
 
-    def write(name: str, df: DataFrame) -> None:
-        sinks.write_parquet(
-            df, f"{run_dir}/{name}", sinks.PARTITION_COLUMNS.get(name), sinks.SORT_COLUMNS.get(name)
-        )
+    def progress(name: str) -> None:
         written.append(name)
-        log.info("wrote %s", name)
         if on_table_written:
             on_table_written(name)
 
-    feeds = load_feeds(spark, data_dir)
-    for name, df in base_tables(feeds).items():
-        write(name, df)
-    stored = {n: sinks.read_published(spark, root, n, run_id) for n in BASE_TABLES}
-    for name, df in kpi_tables(stored).items():
-        write(name, df)
-    stored.update({n: sinks.read_published(spark, root, n, run_id) for n in KPI_TABLES})
+    stored = write_tables(spark, load_feeds(spark, data_dir), run_dir, progress)
 
     messages = quality.log_issues(issues_of(stored))
     counts = {n: stored[n].count() for n in CURATED_ORDER}
