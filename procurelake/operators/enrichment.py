@@ -25,8 +25,10 @@ DEFAULTS = Thresholds()
 
 
 def risk_flag(defect_rate, on_time_rate, t: Thresholds = DEFAULTS):
-    """Critical when both tests fail, High for defects only, Medium for late
-    delivery only, else Low. A null rate passes its test; bounds are strict."""
+    """Critical when the defect rate is above its bound and the on-time rate
+    below its bound, High for the defect condition alone, Medium for the
+    on-time condition alone, else Low. A null rate never meets its condition;
+    both bounds are strict (exactly 0.05 or 0.70 gives Low)."""
     defect = F.coalesce(F.col(defect_rate) > t.defect_rate_high, F.lit(False))
     late = F.coalesce(F.col(on_time_rate) < t.on_time_rate_low, F.lit(False))
     return (
