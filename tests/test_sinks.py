@@ -121,3 +121,14 @@ def test_command_line_dry_run_and_run(spark, sf001, tmp_dir):
     done = main(["run", "--feeds", sf001, "--root", tmp_dir, "--csv", f"{tmp_dir}/csv"])
     assert done["counts"] == dry["counts"]
     assert sinks.current_run(spark, tmp_dir) == done["run_id"]
+
+
+def test_published_tables_serve_the_current_run(spark, sf001, tmp_dir):
+    from pyspark.sql import functions as F
+
+    result = pipeline.run_pipeline(spark, sf001, tmp_dir)
+    tables = sinks.published_tables(spark, tmp_dir)
+    assert {n: t.count() for n, t in tables.items()} == result.counts
+    # A year filter on the published orders reads only that year's partition.
+    plan = tables["orders"].where(F.col("order_year") == 2023)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_year" in plan
