@@ -1,13 +1,12 @@
 """Session settings and the shared work folder.
 
 Jobs that cut lineage, keep streaming progress or stage a publication write into
-the folder the cluster names in ``spark.checkpoint.dir``. Only a local session
-without that setting gets a private folder of its own.
+the folder the cluster names in ``spark.checkpoint.dir``, or into the warehouse
+where that is unset.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,23 +35,18 @@ def build_session(app_name: str = "procurelake", master: str | None = None, **co
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared work folder of the session.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). A local
-    session without one gets a fresh private folder; a cluster session without
-    one is an error, because a machine-local folder is not shared by executors.
+    Read from ``spark.checkpoint.dir``, else the context's checkpoint folder,
+    else a ``_work`` folder in the warehouse, which executors share as well.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="procurelake-ckpt-")
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or sc.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+    )
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
