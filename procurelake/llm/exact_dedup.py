@@ -31,9 +31,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             F.pmod(F.xxhash64(id_col), F.lit(slices)).alias("slice"),
             ident.alias("doc"),
         )
-        .repartitionByRange("content", "slice")
-        .sortWithinPartitions("content", "slice")
-        .groupBy("content", "slice")
+        .withColumn("opening", F.substring("content", 1, 64))  # splitters stay small
+        .repartitionByRange("opening", "slice")
+        .sortWithinPartitions("opening", "content", "slice")
+        .groupBy("opening", "content", "slice")
         .agg(F.sort_array(F.collect_list("doc"), asc=False).alias("docs"))
         .select(F.sha2("content", 256).alias("text_sha256"), "slice", "docs")
     )
