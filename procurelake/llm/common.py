@@ -26,6 +26,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df``, to be broadcast in a join if it has at most ``most_rows`` (short)
+    rows. A longer one is left to be shuffled. ``df`` should be written already."""
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with only A-Z lower-cased; null counts as empty."""
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)

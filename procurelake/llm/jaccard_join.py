@@ -28,7 +28,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.llm.common import materialize, mix, small_batches, table, text_bytes, word_hashes, word_spans
+from procurelake.llm.common import (
+    materialize,
+    mix,
+    small_batches,
+    small_side,
+    table,
+    text_bytes,
+    word_hashes,
+    word_spans,
+)
 from procurelake.llm.components import connected
 
 _WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
@@ -37,7 +46,6 @@ _LAST = (1 << 63) - 1
 _FEATURES = pa.schema(
     [("id", pa.int64()), ("n", pa.int64()), ("d1", pa.int64()), ("d2", pa.int64()), ("sketch", pa.binary()), ("blocks", pa.list_(pa.int64()))]
 )
-_SETS = pa.schema([("d1", pa.int64()), ("d2", pa.int64()), ("set", pa.binary())])
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -54,10 +62,10 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         if b - a >= words:
             yield np.unique(runs[a : b - words + 1])
         elif b > a:
-            short = np.uint64(b - a)
-            for h in hashes[a:b]:
-                short = mix(np.array([short + h]))[0]
-            yield np.array([short])
+            run = np.array([b - a], np.uint64)
+            for i in range(a, b):
+                run = mix(run + hashes[i : i + 1])
+            yield run
         else:
             yield np.empty(0, np.uint64)
 
@@ -120,8 +128,9 @@ def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, "id long, n long, d1 long, d2 long, sketch binary, blocks array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes whose sets are similar."""
+def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of nodes whose sets are similar. Sets are built
+    anew from one text of each class that stands in a pair."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,12 +141,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 alike.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    return (
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", 2 << 20):
+            sets = list(shingle_sets(batch.column("text"), words))
+            # Another text with the same identifier belongs to another class.
+            digests = zip(batch.column("d1").to_pylist(), batch.column("d2").to_pylist(), strict=True)
+            right = pa.array([_digest(s) == d for s, d in zip(sets, digests, strict=True)], pa.bool_())
+            columns = [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "set"]).filter(right)
+
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = materialize(classes.select("id", "d1", "d2", "node").join(nodes, "node", "left_semi"), "wanted-sets")
+    texts = docs.join(small_side(wanted), "id").select("node", "d1", "d2", "text")
+    sets = materialize(texts.mapInArrow(build, "node long, set binary"), "shingle-sets")
+    found = (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
         .select("a", "b", "x", "y")
         .mapInArrow(compare, "a long, b long")
     )
+    return materialize(found, "similar-pairs")
 
 
 def _pairs_across(groups: DataFrame, percent: int, most: int = 4096) -> DataFrame:
@@ -211,34 +234,34 @@ def similar_documents(
         .withColumn("node", F.monotonically_increasing_id()),
         "shingle-classes",
     )
-    keyed = classes.select(F.explode("blocks").alias("key"), "node", "copies")
+    keyed = classes.select(F.explode("blocks").alias("key"), "node")
     shared = materialize(
         keyed.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("copies", "node")).alias("hub"), F.min("node").alias("low"), F.max("node").alias("high"))
-        .where("size > 1")
-        .select("key", "size", F.col("hub.node").alias("hub"), "low", "high"),
+        .agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("a"), F.max("node").alias("b"))
+        .where("size > 1"),
         "shared-blocks",
     )
-    members = materialize(keyed.join(shared.where("size > 2").select("key", "size", "hub"), "key"), "block-groups")
-    ordered = lambda df: df.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-    short = classes.select("node", "n", "sketch")
-    near = shared.where("size = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))
-    stars = ordered(near.union(members.select(F.col("hub").alias("a"), F.col("node").alias("b"))))
+    large = materialize(shared.where("size > 2").select("key", "size"), "large-groups")
+    short = classes.select("node", "n", "copies", "sketch")
+    members = materialize(keyed.join(small_side(large), "key"), "block-groups")
+    hubs = members.join(short, "node").groupBy("key").agg(F.max(F.struct("copies", "node")).alias("hub"))
+    stars = (
+        members.join(hubs, "key")
+        .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
+        .where("a < b")
+        .union(shared.where("size = 2").select("a", "b"))
+        .distinct()
+    )
     stars = materialize(_possible(stars, short, percent), "hub-pairs")
-
-    # Sets are only built for classes with a possible partner.
-    involved = members.select("node").union(stars.select("a")).union(stars.select("b")).distinct()
-    wanted = classes.join(involved, "node", "left_semi").select("id", "d1", "d2", "node")
-    sets = materialize(_sets(clean.join(wanted.select("id").distinct(), "id", "left_semi"), words).join(wanted, ["d1", "d2"]).dropDuplicates(["node"]).select("node", "set"), "shingle-sets")
-    links = materialize(_verified(stars, sets, percent), "similar-pairs")
+    links = _verified(stars, clean, classes, words, percent)
     labels = connected(links)
     label = F.coalesce("label", F.col("node"))
     labelled = members.join(labels, "node", "left").select("key", "size", "node", label.alias("label"))
     open_keys = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("key")
     more = _pairs_across(labelled.join(open_keys, "key", "left_semi").join(short, "node"), percent)
-    more = materialize(_verified(more.join(stars, ["a", "b"], "left_anti"), sets, percent), "similar-pairs")
+    more = materialize(more.join(stars, ["a", "b"], "left_anti"), "further-pairs")
     if not more.isEmpty():
-        labels = connected(links.union(more))
+        labels = connected(links.union(_verified(more, clean, classes, words, percent)))
 
     named = classes.join(labels, "node", "left").select("d1", "d2", "n", "id", label.alias("label"))
     first = named.groupBy("label").agg(F.min("id").alias("component"))
@@ -267,17 +290,6 @@ def _possible(pairs: DataFrame, short: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "n1", "n2", "s1", "s2").mapInArrow(keep, "a long, b long")
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 2 << 20):
-            rows = [(*_digest(s), s.tobytes()) for s in shingle_sets(batch.column("text"), words) if len(s)]
-            if rows:
-                columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _SETS, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, schema=_SETS)
-
-    return docs.mapInArrow(build, "d1 long, d2 long, set binary")
-
-
 def drop_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with the smallest ``doc_id`` of their component. Rows
     that share an identifier stay or go together, and rows without one stay."""
