@@ -1,7 +1,8 @@
 """Token ids of a corpus in flat binary files.
 
 Documents are range-partitioned and sorted by identifier; each task encodes its
-texts and writes one shard of three files: ``.ids`` (all ids, unsigned 32-bit),
+texts and writes one shard of three files: ``.ids`` (all ids, unsigned, of 16 bits
+if the vocabulary allows it, else of 32: the shard table's ``id_bytes``),
 ``.offsets`` (where each document starts in the shard and where the last ends,
 64-bit) and ``.docs`` (document identifiers, 64-bit), all little-endian. A table
 of shards holds each shard's base: the ids in all shards before it, a running
@@ -33,7 +34,7 @@ from procurelake.llm.tokens import encoder, read_tokenizer, tokenizer_path
 from procurelake.session import new_run_dir
 
 NO_ID = np.iinfo(np.int64).min
-_SHARDS = pa.schema([("shard", pa.int64()), ("file", pa.string()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())])
+_SHARDS = pa.schema([("shard", pa.int64()), ("file", pa.string()), ("id_bytes", pa.int64()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())])
 _PLACES = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())]
 )
@@ -43,13 +44,15 @@ def write_token_files(
     docs: DataFrame, folder: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Write ``docs`` to ``folder`` (a path or URI that all executors share) and
-    return the shard table: ``shard``, ``file``, ``n_docs``, ``n_tokens``, ``base``."""
+    return the shard table: ``shard``, ``file``, ``id_bytes``, ``n_docs``, ``n_tokens``, ``base``."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         file = f"shard-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:12]}"
         end, n_docs, n_tokens = np.array([end_id], "<u4").tobytes(), 0, 0
+        vocabulary = encoder(tokenizer_json).tokenizer.get_vocab_size()
+        id_bytes = 2 if max(vocabulary, end_id + 1) <= 1 << 16 else 4
         out = None
         for batch in small_batches(batches, "text", 4 << 20):
             if out is None:
@@ -57,14 +60,14 @@ def write_token_files(
                 out["offsets"].write(np.zeros(1, "<i8").tobytes())
             ids = [x + end for x in encoder(tokenizer_json).encode(batch.column("text").to_pylist())]
             ends = n_tokens + np.cumsum([len(x) // 4 for x in ids])
-            out["ids"].write(b"".join(ids))
+            out["ids"].write(np.frombuffer(b"".join(ids), "<u4").astype(f"<u{id_bytes}").tobytes())
             out["offsets"].write(ends.astype("<i8").tobytes())
             out["docs"].write(batch.column("id").fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
             n_docs, n_tokens = n_docs + len(ids), int(ends[-1])
         if out is not None:
             for stream in out.values():
                 stream.close()
-            row = [[TaskContext.get().partitionId()], [file], [n_docs], [n_tokens]]
+            row = [[TaskContext.get().partitionId()], [file], [id_bytes], [n_docs], [n_tokens]]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], schema=_SHARDS)
 
     ordered = (
@@ -73,7 +76,7 @@ def write_token_files(
         .sortWithinPartitions("id", "text")
     )
     shards = materialize(
-        ordered.mapInArrow(write, "shard long, file string, n_docs long, n_tokens long"), "token-shards"
+        ordered.mapInArrow(write, "shard long, file string, id_bytes long, n_docs long, n_tokens long"), "token-shards"
     )
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return shards.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
@@ -98,11 +101,11 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
         for shard in (row for batch in batches for row in batch.to_pylist()):
             file = f"{path}/{shard['file']}"
             ids, offsets, docs = (
-                _mapped(store, f"{file}.{kind}", t) for kind, t in (("ids", "<u4"), ("offsets", "<i8"), ("docs", "<i8"))
+                _mapped(store, f"{file}.{kind}", t) for kind, t in (("ids", f"<u{shard['id_bytes']}"), ("offsets", "<i8"), ("docs", "<i8"))
             )
             for i in range(0, len(docs), 10_000):
                 at = offsets[i : i + 10_001]
-                crc = [zlib.crc32(ids[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+                crc = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
                 doc = docs[i : i + 10_000]
                 columns = [pa.array(doc, mask=doc == NO_ID), at[:-1] + shard["base"], np.diff(at), crc]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=_PLACES)
