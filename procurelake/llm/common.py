@@ -22,7 +22,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back, so later
     steps and retries after a lost executor start from the written rows."""
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

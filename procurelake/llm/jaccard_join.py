@@ -243,7 +243,7 @@ def similar_documents(
     )
     large = materialize(shared.where("size > 2").select("key", "size"), "large-groups")
     short = classes.select("node", "n", "copies", "sketch")
-    members = materialize(keyed.join(small_side(large), "key"), "block-groups")
+    members = materialize(keyed.join(large, "key"), "block-groups")
     hubs = members.join(short, "node").groupBy("key").agg(F.max(F.struct("copies", "node")).alias("hub"))
     stars = (
         members.join(hubs, "key")
