@@ -136,9 +136,11 @@ def check_negative_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly checks, one row per check that found rows, with a message for the log."""
+    """The nightly checks, one row per check that found rows; each is logged as a warning."""
     c = _cleaned(spark, data_dir)
-    return quality.validation_issues(c["orders"], c["suppliers"], c["products"], c["inventory"])
+    issues = quality.validation_issues(c["orders"], c["suppliers"], c["products"], c["inventory"]).persist()
+    quality.log_issues(issues)
+    return issues
 
 
 def validation_issue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,10 +357,11 @@ GROUP BY s.region, s.tier
 
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the nightly job into a fresh folder of the shared work area and
-    return its manifest (one row per published table)."""
+    """Run the nightly job into a fresh folder of the shared work area, replace
+    the catalog tables and return the manifest (one row per published table)."""
     root = new_run_dir(spark, "etl")
-    result = pipeline.run_pipeline(spark, data_dir, root, csv_dir=f"{root}/csv")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE}")
+    result = pipeline.run_pipeline(spark, data_dir, root, csv_dir=f"{root}/csv", database=CATALOG_DATABASE)
     return pipeline.manifest(spark, result)
 
 
@@ -372,7 +375,7 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the eight tables as catalog tables (replacing earlier versions)
     and read each row count back from the catalog."""
     root = new_run_dir(spark, "publish")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE} LOCATION '{root}/catalog'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE}")
     pipeline.run_pipeline(spark, data_dir, root, database=CATALOG_DATABASE)
     catalog = {n: spark.table(f"{CATALOG_DATABASE}.{n}") for n in CURATED_ORDER}
     return sinks.row_counts(catalog, list(CURATED_ORDER))
@@ -406,9 +409,11 @@ def reload_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sql_report(spark: SparkSession, data_dir: str, sql: str = REGION_TIER_REPORT) -> DataFrame:
-    """Run ad hoc SQL over the curated tables; the SQL names them as
+    """Run ad hoc SQL over the published tables; the SQL names them as
     ``{orders}``, ``{suppliers}``, ``{delivery_kpis}`` and so on."""
-    return spark.sql(sql, **_curated(spark, data_dir))
+    root = new_run_dir(spark, "sql-report")
+    pipeline.run_pipeline(spark, data_dir, root)
+    return spark.sql(sql, **sinks.published_tables(spark, root))
 
 
 def etl_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,14 +488,12 @@ def streaming_stock_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily-style refresh drill: three runs cut at the thirds of the arrival
-    period, then a repeated run with nothing new; returns the KPI table."""
+    """Daily-style refresh drill: three runs cut at the thirds of the feed, then a repeated run with nothing new; returns the KPI table."""
     state = new_run_dir(spark, "incremental")
     feed = feed_io.read_feed(spark, data_dir, "purchase_orders")
-    bounds = feed.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-    span = bounds["hi"] - bounds["lo"]
-    for cut in (bounds["lo"] + span / 3, bounds["lo"] + 2 * span / 3, None):
-        incremental.refresh(spark, data_dir, state, received_before=None if cut is None else str(cut))
+    last = feed.agg(F.max("ingest_seq")).first()[0] or 0
+    for cut in (last // 3, 2 * last // 3, None):
+        incremental.refresh(spark, data_dir, state, upto_seq=cut)
     incremental.refresh(spark, data_dir, state)
     return incremental.read_kpis(spark, state)
 

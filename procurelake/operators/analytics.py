@@ -347,7 +347,7 @@ def kpi_scorecard(orders: DataFrame, inventory: DataFrame, suppliers: DataFrame)
     stock = product_stock(inventory)
 
     def share(cond: Column) -> Column:
-        return F.count_if(cond) / F.count(F.lit(1))
+        return F.try_divide(F.count_if(cond), F.count(F.lit(1)))
 
     o = orders.agg(
         F.struct(

@@ -63,7 +63,7 @@ def heavy_hitter_products(orders: DataFrame, min_share: float = HEAVY_HITTER_SHA
     )
     total = per_product.agg(F.sum("units_est")).scalar()
     return (
-        per_product.withColumn("share_est", F.col("units_est") / total)
+        per_product.withColumn("share_est", F.try_divide("units_est", total))
         .where(F.col("share_est") >= min_share)
         .select("product_id", F.col("units_est").cast("bigint"), "share_est")
     )

@@ -63,9 +63,10 @@ def supplier_scorecard_quarterly(orders: DataFrame, suppliers: DataFrame) -> Dat
 def warehouse_rebalancing_candidates(inventory: DataFrame) -> DataFrame:
     """Stocked-out (product, warehouse) pairs for which another warehouse holds
     the product above its safety stock, with the number of such donors and the
-    donor with the largest surplus (ties to the smaller warehouse id)."""
+    donor with the largest surplus (ties to the smaller warehouse id). Stock rows
+    delivered twice count once."""
     sites = (
-        inventory.where(F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull())
+        inventory.dropDuplicates(["record_id"]).where(F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull())
         .groupBy("product_id", "warehouse_id")
         .agg(
             F.coalesce(F.sum("available_qty"), F.lit(0)).cast("bigint").alias("available"),
@@ -180,7 +181,8 @@ FROM (
 WAREHOUSE_REBALANCING_CANDIDATES_SQL_TAIL = """, sites AS (
   SELECT product_id, warehouse_id, CAST(coalesce(sum(available_qty), 0) AS BIGINT) AS available,
          max(safety_stock) AS safety
-  FROM enrich_inventory WHERE product_id IS NOT NULL AND warehouse_id IS NOT NULL
+  FROM (SELECT DISTINCT record_id, product_id, warehouse_id, available_qty, safety_stock FROM enrich_inventory)
+  WHERE product_id IS NOT NULL AND warehouse_id IS NOT NULL
   GROUP BY product_id, warehouse_id
 ), donors AS (
   SELECT product_id, warehouse_id, CAST(available - coalesce(safety, 0) AS BIGINT) AS surplus

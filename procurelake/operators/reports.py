@@ -115,6 +115,10 @@ def supplier_risk_summary(suppliers: DataFrame) -> DataFrame:
     )
 
 
+#: Products of two counts outgrow 64 bits on large feeds.
+WIDE = "decimal(19,0)"
+
+
 def inventory_turnover(products: DataFrame, orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """Units ordered against mean stock on hand per category, weighted as the
     report's product-level join fans out, but computed from per-product
@@ -146,17 +150,17 @@ def inventory_turnover(products: DataFrame, orders: DataFrame, inventory: DataFr
         .select(
             "category",
             "product_id",
-            (F.col("q") * F.greatest(F.coalesce("n_i", F.lit(0)), F.lit(1))).alias("wq"),
-            (F.col("h") * F.greatest(F.coalesce("n_o", F.lit(0)), F.lit(1))).alias("wh"),
-            (F.coalesce("c", F.lit(0)) * F.greatest(F.coalesce("n_o", F.lit(0)), F.lit(1))).alias("wc"),
+            (F.col("q").cast(WIDE) * F.greatest(F.coalesce("n_i", F.lit(0)), F.lit(1))).alias("wq"),
+            (F.col("h").cast(WIDE) * F.greatest(F.coalesce("n_o", F.lit(0)), F.lit(1))).alias("wh"),
+            (F.coalesce("c", F.lit(0)).cast(WIDE) * F.greatest(F.coalesce("n_o", F.lit(0)), F.lit(1))).alias("wc"),
         )
     )
     null_id_categories = products.where(F.col("product_id").isNull()).select(
         "category",
         F.lit(None).cast("string").alias("product_id"),
-        F.lit(None).cast("bigint").alias("wq"),
-        F.lit(None).cast("bigint").alias("wh"),
-        F.lit(0).cast("bigint").alias("wc"),
+        F.lit(None).cast("decimal(38,0)").alias("wq"),
+        F.lit(None).cast("decimal(38,0)").alias("wh"),
+        F.lit(0).cast("decimal(38,0)").alias("wc"),
     )
     per_cat = (
         weighted.unionByName(null_id_categories)
@@ -171,7 +175,7 @@ def inventory_turnover(products: DataFrame, orders: DataFrame, inventory: DataFr
     return per_cat.select(
         "category",
         "product_count",
-        round_half_up("units", 0).alias("total_units_ordered"),
+        round_half_up(F.col("units").cast("double"), 0).alias("total_units_ordered"),
         round_half_up("mean", 0).alias("avg_qty_on_hand"),
         round_half_up(ratio, 2).alias("inventory_turnover"),
     ).orderBy(F.col("inventory_turnover").desc_nulls_last(), F.col("category").asc_nulls_first())

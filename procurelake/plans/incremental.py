@@ -61,10 +61,10 @@ def last_commit(spark: SparkSession, state: str) -> tuple[int, int | None]:
 
 
 def refresh(
-    spark: SparkSession, data_dir: str, state: str, received_before: str | None = None, commit: bool = True
+    spark: SparkSession, data_dir: str, state: str, upto_seq: int | None = None, commit: bool = True
 ) -> dict:
-    """Process the feed rows not seen before (optionally only those received
-    before a cut-off) and update the KPI table ``<state>/delivery_kpis``.
+    """Process the feed rows not seen before (optionally only up to a
+    feed position, the same measure that the high-water mark uses) and update the KPI table ``<state>/delivery_kpis``.
 
     With ``commit`` off the run does all its work but records no mark, as a
     run stopped just before its commit would; the next run redoes it."""
@@ -72,8 +72,8 @@ def refresh(
     run += 1
     feed = read_feed(spark, data_dir, "purchase_orders")
     rows = feed if mark is None else feed.where(F.col("ingest_seq") > mark)
-    if received_before is not None:
-        rows = rows.where(F.col("received_at") < F.lit(received_before).cast("timestamp_ntz"))
+    if upto_seq is not None:
+        rows = rows.where(F.col("ingest_seq") <= upto_seq)
     new_mark = rows.agg(F.max("ingest_seq")).first()[0]
     if new_mark is None:
         return {"run": run - 1, "high_water_mark": mark, "months": 0}

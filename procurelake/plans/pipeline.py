@@ -92,7 +92,8 @@ def write_tables(
             on_table_written(name)
 
     def stored(name: str) -> DataFrame:
-        return spark.read.schema(CURATED_SCHEMAS[name]).parquet(f"{folder}/{name}")
+        rows = spark.read.schema(CURATED_SCHEMAS[name]).parquet(f"{folder}/{name}")
+        return sinks.in_declared_order(rows, name)
 
     for name, df in base_tables(feeds).items():
         write(name, df)

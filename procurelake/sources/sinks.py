@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from procurelake.sources.schemas import CURATED_SCHEMAS
 
@@ -44,7 +45,17 @@ CSV_OPTIONS = {
 # is empty text. Spark maps a field equal to ``nullValue`` to null, and the
 # parser hands an unquoted empty field over as ``nullValue``; a control
 # character that never occurs in the data keeps "" apart from null.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001", "multiLine": "true", "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001", "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+
+
+#: Files with line breaks in their fields are read by one task each.
+CSV_ROWS_PER_FILE = 1_000_000
+
+
+def in_declared_order(df: DataFrame, name: str) -> DataFrame:
+    """A curated table with its columns as declared (partition columns are read
+    last); any other table as it is."""
+    return df.select(StructType.fromDDL(CURATED_SCHEMAS[name]).names) if name in CURATED_SCHEMAS else df
 
 
 def _fs(spark: SparkSession, path: str):
@@ -135,7 +146,8 @@ def read_published(spark: SparkSession, root: str, name: str, run_id: str | None
     run_id = run_id or current_run(spark, root)
     if run_id is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.schema(CURATED_SCHEMAS[name]).parquet(f"{root}/runs/{run_id}/{name}")
+    stored = spark.read.schema(CURATED_SCHEMAS[name]).parquet(f"{root}/runs/{run_id}/{name}")
+    return in_declared_order(stored, name)
 
 
 def published_tables(spark: SparkSession, root: str, names: tuple[str, ...] = tuple(CURATED_SCHEMAS)) -> dict[str, DataFrame]:
@@ -167,7 +179,10 @@ def export_csv(tables: dict[str, DataFrame], out_dir: str, names: tuple[str, ...
     paths = {}
     for name in names:
         path = f"{out_dir}/{name}"
-        tables[name].write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        # Columns in their declared order: a CSV file is read back by position.
+        in_declared_order(tables[name], name).write.mode("overwrite").options(
+            **CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE
+        ).csv(path)
         paths[name] = path
     return paths
 

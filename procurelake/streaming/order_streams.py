@@ -40,7 +40,6 @@ from procurelake.operators.reports import OPEN_EXCLUDED
 from procurelake.plans import upsert
 from procurelake.sources.feeds import feed_path, is_single_file
 from procurelake.sources.schemas import RAW_SCHEMAS
-from procurelake.sources.sinks import read_text, write_text
 
 LATE_AFTER_DAYS = 7
 
@@ -48,11 +47,7 @@ DELIVERY_PARTS = (
     "order_year int, order_month int, total_orders bigint, delivered bigint, delayed bigint, "
     "cancelled bigint, delay_sum bigint, delay_n bigint, value_sum decimal(31,2)"
 )
-SUPPLIER_PARTS = (
-    "supplier_id string, order_year int, order_month int, total_orders bigint, value_sum decimal(31,2), "
-    "delay_sum bigint, delay_n bigint, on_time_orders bigint, critical_delays bigint, "
-    "freight_sum decimal(20,2)"
-)
+ALERT_SCHEMA = "order_id string, alert_seq bigint, supplier_id string, delay_days int, status string, batch bigint"
 ALERT_COLUMNS = ["order_id", "alert_seq", "supplier_id", "delay_days", "status"]
 
 
@@ -137,47 +132,34 @@ def first_versions(stream: DataFrame, key: str, seq: str) -> DataFrame:
     )
 
 
-def _mark_path(work: str, batch_id: int) -> str:
-    return f"{work}/marks/batch-{batch_id}"
-
-
-def fresh_first_rows(spark: SparkSession, work: str, updated: DataFrame, batch_id: int, key: str, seq: str) -> DataFrame:
-    """Of the keys a micro-batch touched, the first rows that arrived in this
-    batch: those above the previous batch's high-water mark. Records this
-    batch's mark (overwritten identically if the batch is replayed)."""
-    previous = read_text(spark, _mark_path(work, batch_id - 1)) if batch_id > 0 else None
-    prev_mark = int(previous) if previous else None
-    mark = updated.agg(F.max("_max_seq")).first()[0]
-    mark = mark if mark is not None else prev_mark
-    write_text(spark, _mark_path(work, batch_id), "" if mark is None else str(mark))
-    rows = updated.select(key, "_first.*")
-    return rows if prev_mark is None else rows.where(F.col(seq) > prev_mark)
-
-
 def order_kpi_batch(spark: SparkSession, work: str):
-    """The micro-batch handler of the order KPI stream: counts the orders whose
-    first version arrived in this batch, dated and not too late."""
+    """The micro-batch handler of the order KPI stream: writes the first version
+    so far of every order the batch touched."""
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        updated = updated.persist()
-        firsts = fresh_first_rows(spark, work, updated, batch_id, "order_id", "ingest_seq")
-        typed = typed_order_rows(firsts, key_normalised=True)
-        counted = typed.where(
-            F.col("order_date").isNotNull() & ~_too_late(F.col("received_at"), F.col("order_date"))
+        updated.select("order_id", "_first.*").write.mode("overwrite").parquet(
+            _batch_path(work, "first_versions", batch_id)
         )
-        orders = enrich_orders(counted.drop("received_at", "ingest_seq")).persist()
-        delivery_parts(orders).write.mode("overwrite").parquet(_batch_path(work, "delivery_parts", batch_id))
-        supplier_parts(orders).write.mode("overwrite").parquet(_batch_path(work, "supplier_parts", batch_id))
-        orders.unpersist()
-        updated.unpersist()
 
     return handle
 
 
+def counted_orders(spark: SparkSession, work: str) -> DataFrame:
+    """Every order by its first version over all batches, dated and not too late.
+    Files may arrive in any order: a later batch can bring an earlier version,
+    which then replaces the one counted before."""
+    versions = spark.read.parquet(f"{work}/first_versions")
+    others = [c for c in versions.columns if c not in ("order_id", "batch")]
+    firsts = versions.groupBy("order_id").agg(F.min_by(F.struct(*others), "ingest_seq").alias("_first"))
+    typed = typed_order_rows(firsts.select("order_id", "_first.*"), key_normalised=True)
+    counted = typed.where(F.col("order_date").isNotNull() & ~_too_late(F.col("received_at"), F.col("order_date")))
+    return enrich_orders(counted.drop("received_at", "ingest_seq"))
+
+
 def run_order_kpi_stream(spark: SparkSession, data_dir: str, work: str, max_files_per_trigger: int | None = None) -> None:
     """Two queries over the order feed: a stateless one appends too-late rows
     to the late-rows table (an exactly-once file sink), and a stateful one
-    keeps the first version per order and writes each batch's KPI parts."""
+    keeps the first version per order and writes those each batch touched."""
     stream = feed_stream(spark, data_dir, "purchase_orders", max_files_per_trigger)
     late = stream.where(_too_late(F.col("received_at"), parse_timestamp("order_date")))
     (
@@ -199,9 +181,8 @@ def _ratio4(num: Column, den: Column) -> Column:
 
 
 def delivery_kpis_from_parts(spark: SparkSession, work: str) -> DataFrame:
-    """Monthly delivery KPIs: sums of every batch's components."""
-    parts = spark.read.schema(f"{DELIVERY_PARTS}, batch bigint").parquet(f"{work}/delivery_parts")
-    return delivery_kpis_from(parts)
+    """Monthly delivery KPIs of the orders streamed so far."""
+    return delivery_kpis_from(delivery_parts(counted_orders(spark, work)))
 
 
 def delivery_kpis_from(parts: DataFrame) -> DataFrame:
@@ -231,9 +212,9 @@ def delivery_kpis_from(parts: DataFrame) -> DataFrame:
 
 
 def supplier_kpis_from_parts(spark: SparkSession, work: str, suppliers: DataFrame) -> DataFrame:
-    """Monthly supplier KPIs: sums of every batch's components, with the
-    cleaned, flagged supplier's attributes."""
-    parts = spark.read.schema(f"{SUPPLIER_PARTS}, batch bigint").parquet(f"{work}/supplier_parts")
+    """Monthly supplier KPIs of the orders streamed so far, with the cleaned,
+    flagged supplier's attributes."""
+    parts = supplier_parts(counted_orders(spark, work))
     t = parts.groupBy("supplier_id", "order_year", "order_month").agg(
         F.sum("total_orders").cast("bigint").alias("total_orders"),
         F.coalesce(F.sum("value_sum"), F.lit(0)).cast("decimal(31,2)").alias("total_value"),
@@ -280,11 +261,14 @@ def alerting_rows(raw_batch: DataFrame) -> DataFrame:
 
 
 def alert_batch(spark: SparkSession, work: str):
+    """Writes the alerts of a batch that no earlier batch has raised already."""
+
     def handle(updated: DataFrame, batch_id: int) -> None:
-        updated = updated.persist()
-        fresh = fresh_first_rows(spark, work, updated, batch_id, "order_id", "alert_seq")
-        fresh.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(_batch_path(work, "alerts", batch_id))
-        updated.unpersist()
+        alerts = updated.select("order_id", "_first.*").select(*ALERT_COLUMNS)
+        if batch_id > 0:
+            raised = spark.read.schema(ALERT_SCHEMA).parquet(f"{work}/alerts").where(F.col("batch") < batch_id)
+            alerts = alerts.join(raised, ["order_id", "alert_seq"], "left_anti")
+        alerts.write.mode("overwrite").parquet(_batch_path(work, "alerts", batch_id))
 
     return handle
 
@@ -296,10 +280,10 @@ def run_alert_stream(spark: SparkSession, data_dir: str, work: str, max_files_pe
     stream = feed_stream(spark, data_dir, "purchase_orders", max_files_per_trigger)
     firsts = first_versions(alerting_rows(stream), "order_id", "alert_seq")
     run_until_caught_up(firsts, alert_batch(spark, work), f"{work}/_checkpoint", "update")
-    alerts = spark.read.schema(
-        "order_id string, alert_seq bigint, supplier_id string, delay_days int, status string, batch bigint"
-    ).parquet(f"{work}/alerts")
-    return alerts.select(*ALERT_COLUMNS)
+    alerts = spark.read.schema(ALERT_SCHEMA).parquet(f"{work}/alerts")
+    # An earlier version that arrived later has replaced the order's first alert.
+    first = alerts.groupBy("order_id").agg(F.min_by(F.struct(*ALERT_COLUMNS), "alert_seq").alias("first"))
+    return first.select("first.*")
 
 
 # Upserts ----------------------------------------------------------------------

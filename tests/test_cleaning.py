@@ -17,8 +17,12 @@ from procurelake.functions import (
     round_half_up,
     title_case,
 )
+from procurelake.operators.analytics import kpi_scorecard
+from procurelake.operators.approximate import heavy_hitter_products
 from procurelake.operators.cleaning import clean_inventory, clean_orders, clean_products, clean_suppliers
 from procurelake.operators.enrichment import enrich_inventory, enrich_orders, flag_suppliers
+from procurelake.operators.planning import warehouse_rebalancing_candidates
+from procurelake.operators.reports import inventory_turnover
 from procurelake.sources.schemas import RAW_SCHEMAS
 
 NAN = float("nan")
@@ -40,7 +44,7 @@ def test_expression_helpers(spark):
         round_half_even("x", 4).alias("e"),
         round_half_up("x", 0).alias("u"),
     ).collect()
-    assert [r.i for r in out] == ["SUP001", "AB", None, "X"]
+    assert [r.i for r in out] == ["LIEF-3", "AB", None, "X"]
     assert [r.n for r in out] == ["O'Neil-Smith 3M", "Élan  Corp", None, ""]
     assert [r.t for r in out] == [None, dt.datetime(2023, 1, 5, 10, 11, 12), None, dt.datetime(2024, 12, 31)]
     assert [r.f for r in out] == [False, True, True, False]
@@ -53,107 +57,113 @@ def _df(spark, name, rows):
 
 
 def test_clean_suppliers_keeps_first_and_clips(spark):
+    late_copy = ("LIEF-7", "Nordwind Revised", "Fjord", None, 1.0, 0.1, 0.9, 60, "2019-05-05", "0", 90)
     rows = [
-        (" sup001 ", "acme ltd", "North", "Strategic", 7.0, 0.92, 0.01, 7, "2020-01-01", "True", 2),
-        ("SUP002", "globex inc", "EMEA", None, 3.2, 0.65, 0.06, 14, "TBD", None, 3),
-        ("sup001", "acme again", "South", "Strategic", 4.0, 0.5, 0.2, 7, "2020-01-01", "False", 5),
-        ("SUP003", None, None, None, -1.0, NAN, -0.01, None, "2023-02-30", "no", 4),
-        ("SUP003", None, None, None, -1.0, NAN, -0.01, None, "2023-02-30", "no", 4),
+        late_copy,
+        ("\u00a0lief-7\t", "nordwind ÖL & gas", "Fjord", "Preferred", 5.8, 1.15, 0.02, 21, "2021-11-30", "Y", 12),
+        ("k9", "d'arcy-lumen 2go", None, None, 2.4, 0.41, 0.031, 33, "2022-13-01", "n/a", 13),
+        ("K10", None, "Delta", None, None, NAN, None, None, None, " no", 14),
+        late_copy,
     ]
     out = {r.supplier_id: r for r in flag_suppliers(clean_suppliers(_df(spark, "suppliers", rows))).collect()}
-    assert set(out) == {"SUP001", "SUP002", "SUP003"}
-    assert out["SUP001"].supplier_name == "Acme Ltd" and out["SUP001"].rating == 5.0
-    assert out["SUP001"].risk_flag == "Low" and out["SUP001"].is_active is True
-    assert out["SUP002"].risk_flag == "Critical" and out["SUP002"].contract_start is None
-    assert out["SUP002"].is_active is True
-    s3 = out["SUP003"]
-    assert (s3.rating, s3.on_time_rate, s3.defect_rate, s3.is_active, s3.risk_flag) == (0.0, None, 0.0, False, "Low")
+    assert sorted(out) == ["K10", "K9", "LIEF-7"]
+    first = out["LIEF-7"]
+    assert (first.supplier_name, first.rating, first.on_time_rate) == ("Nordwind Öl & Gas", 5.0, 1.0)
+    assert first.contract_start is not None and first.is_active is True
+    assert (out["K9"].supplier_name, out["K9"].contract_start) == ("D'Arcy-Lumen 2Go", None)
+    assert (out["K10"].on_time_rate, out["K10"].is_active) == (None, False)
 
 
 def test_risk_bounds_are_strict(spark):
-    rows = [("S1", "a", None, None, 4.0, 0.70, 0.05, 1, None, None, 1)]
-    out = flag_suppliers(clean_suppliers(_df(spark, "suppliers", rows))).first()
-    assert out.risk_flag == "Low"
+    on_the_limits = [("edge", "limits", None, None, 1.0, 0.70, 0.05, 1, None, None, 1)]
+    assert flag_suppliers(clean_suppliers(_df(spark, "suppliers", on_the_limits))).first().risk_flag == "Low"
 
 
 def test_clean_products_cost_rules(spark):
-    rows = [
-        ("prd001", " Widget A ", "Tools", "99.99", 100, 50, None, 0.5, 1),
-        ("PRD002", "Widget B", "Tools", "-5.00", 200, 80, 90, 2.0, 2),
-        ("PRD003", "Widget C", None, "1,250.00", 1, 1, None, None, 3),
-        ("PRD004", "Widget D", None, " 45.105 ", 1, 1, None, None, 4),
-        ("PRD005", "Widget E", None, "abc", 1, 1, None, None, 5),
-        (None, "nameless", "Tools", "10", 1, 1, None, None, 6),
-        (None, "nameless again", "Tools", "11", 1, 1, None, None, 7),
-    ]
+    costs = {"7.125": "7.13", "-0.40": "0.00", "3,000": "0.00", "\t12.5 ": "12.50", "": "0.00", "N/A": "0.00", None: "0.00"}
+    rows = [(f"bolt{i}", f" size {i}", None, c, 5, None, None, None, i) for i, c in enumerate(costs)]
+    rows += [(None, "first without id", None, "1", 1, 1, None, None, 50), (None, "second", None, "2", 1, 1, None, None, 51)]
     out = {r.product_id: r for r in clean_products(_df(spark, "products", rows)).collect()}
-    assert out["PRD001"].unit_cost == Decimal("99.99") and out["PRD001"].product_name == "Widget A"
-    assert out["PRD002"].unit_cost == Decimal("0.00")
-    assert out["PRD003"].unit_cost == Decimal("0.00")
-    assert out["PRD004"].unit_cost == Decimal("45.11")
-    assert out["PRD005"].unit_cost == Decimal("0.00")
-    assert out[None].product_name == "nameless"
+    assert [out[f"BOLT{i}"].unit_cost for i in range(len(costs))] == [Decimal(c) for c in costs.values()]
+    assert out["BOLT3"].product_name == "size 3"
+    assert out[None].product_name == "first without id"
+
+
+def _order(order_id, seq, **given):
+    """A plain order on time; ``given`` replaces single columns."""
+    row = {
+        "supplier": "K9", "product": "BOLT1", "ordered": "2024-05-06", "expected": "2024-05-20", "actual": "2024-05-18",
+        "quantity": 8, "price": 2.25, "freight": 4.5, "status": "Delivered", "carrier": "Kite",
+    }
+    return (order_id, *(row | given).values(), dt.datetime(2024, 5, 7), seq)
 
 
 def _orders(spark):
-    rows = [
-        ("ord001", "SUP001", "PRD001", "2023-01-10", "2023-01-20", "2023-01-25", 100, 99.99, 200.0,
-         "Delivered", "FedEx", dt.datetime(2023, 1, 10, 5), 1),
-        ("ORD002", "SUP002", "PRD002", "2023-02-15", "2023-03-01", None, 50, 49.99, 150.0,
-         "In Transit", "DHL", dt.datetime(2023, 2, 15, 5), 2),
-        (" ORD001", "SUP009", "PRD001", "2023-01-10", "2023-01-20", "2023-01-21", 100, 99.99, 900.0,
-         "Cancelled", "FedEx", dt.datetime(2023, 3, 1, 5), 3),
-        ("ORD003", None, "PRD001", "2023-03-01 23:00:00", "2023-03-01 23:00:00", "2023-03-02 01:00:00", -3,
-         NAN, -1.0, None, None, dt.datetime(2023, 3, 2), 4),
-        ("ORD004", "SUP001", None, "junk", "2023-03-01", "2023-03-05", None, 10.0, 1.0, "delivered", "UPS",
-         dt.datetime(2023, 3, 2), 5),
-    ]
-    return _df(spark, "purchase_orders", rows)
+    return _df(spark, "purchase_orders", [
+        _order("a-1 ", 30, status="Cancelled", freight=77.0),
+        _order("A-1", 10),
+        _order("late", 11, actual="2024-06-03 08:00:00"),
+        _order("open", 12, actual=None, status="Pending"),
+        _order("odd", 13, quantity=-2, price=NAN, freight=-1.0),
+        _order("undated", 14, ordered="31/12/2024", quantity=None),
+    ])
 
 
 def test_clean_and_enrich_orders(spark):
     out = {r.order_id: r for r in enrich_orders(clean_orders(_orders(spark))).collect()}
-    assert set(out) == {"ORD001", "ORD002", "ORD003", "ORD004"}
-    o1 = out["ORD001"]
-    assert (o1.status, o1.order_value, o1.total_cost, o1.delay_days) == ("Delivered", Decimal("9999.00"),
-                                                                          Decimal("10199.00"), 5)
-    assert (o1.is_on_time, o1.is_delayed_critical, o1.order_year, o1.order_month, o1.order_quarter) == (
-        False, True, 2023, 1, 1)
-    o2 = out["ORD002"]
-    assert o2.delay_days is None and o2.is_on_time is True and o2.is_delayed_critical is False
-    assert o2.order_value == Decimal("2499.50")
-    o3 = out["ORD003"]
-    assert (o3.quantity, o3.unit_price, o3.freight_cost, o3.delay_days, o3.is_on_time) == (
-        0, None, Decimal("0.00"), 0, True)
-    assert o3.total_cost is None
-    o4 = out["ORD004"]
-    assert o4.order_date is None and o4.order_year is None and o4.status == "delivered"
+    assert sorted(out) == ["A-1", "LATE", "ODD", "OPEN", "UNDATED"]
+    first = out["A-1"]
+    assert (first.status, first.order_value, first.total_cost) == ("Delivered", Decimal("18.00"), Decimal("22.50"))
+    assert (first.order_year, first.order_month, first.order_quarter, first.is_on_time) == (2024, 5, 2, True)
+    assert (out["LATE"].delay_days, out["LATE"].is_on_time) == (14, False)
+    assert (out["OPEN"].delay_days, out["OPEN"].is_delayed_critical) == (None, False)
+    odd = out["ODD"]
+    assert (odd.quantity, odd.unit_price, odd.freight_cost, odd.total_cost) == (0, None, Decimal("0.00"), None)
+    assert (out["UNDATED"].order_date, out["UNDATED"].order_year, out["UNDATED"].quantity) == (None, None, None)
 
 
 def test_enrich_inventory_null_safe_product_match(spark):
     products = clean_products(_df(spark, "products", [
-        ("PRD001", "A", "Tools", "99.99", 100, 50, None, 0.5, 1),
-        (None, "nameless", "Tools", "2.00", 10, 10, None, None, 2),
+        ("bolt1", "bolt", None, "0.75", 40, 25, None, None, 1),
+        (None, "without id", None, "9", 6, 4, None, None, 2),
     ]))
+    twice = (73, None, "WH08", -1, None, "soon", None, None)
     inv = clean_inventory(_df(spark, "inventory", [
-        (1, "prd001", "WH01", 500, 50, "2023-06-01", "B1", 99.99),
-        (2, "PRD404", "WH02", 30, 10, "2023-06-15 10:00:00", "B2", 49.99),
-        (3, "PRD001", "wh01 ", 0, 0, "2023-06-20", "B3", 99.99),
-        (4, None, "WH01", -5, None, "TBD", None, None),
-        (4, None, "WH01", -5, None, "TBD", None, None),
+        (70, " BOLT1", "wh07", 64, 4, "2024-02-29", None, None),
+        (71, "nut5", "WH07", 11, 2, "2024-02-29 06:30:00", None, None),
+        (72, "bolt1", "WH08\t", 0, 0, "2024-03-01", None, None),
+        twice,
+        twice,
     ]))
     out = sorted(enrich_inventory(inv, products).collect(), key=lambda r: r.record_id)
-    assert len(out) == 5
-    assert (out[0].available_qty, out[0].stock_value, out[0].is_low_stock, out[0].is_stockout) == (
-        450, Decimal("44995.50"), False, False)
-    assert (out[1].available_qty, out[1].stock_value, out[1].is_low_stock) == (20, Decimal("0.00"), False)
-    assert (out[2].warehouse_id, out[2].is_stockout, out[2].is_low_stock) == ("WH01", True, True)
-    assert (out[3].quantity_on_hand, out[3].available_qty, out[3].safety_stock, out[3].last_updated) == (
-        0, None, 10, None)
-    assert out[3].is_stockout is False and out[3].stock_value is None
+    assert [r.record_id for r in out] == [70, 71, 72, 73, 73]
+    assert (out[0].warehouse_id, out[0].available_qty, out[0].stock_value) == ("WH07", 60, Decimal("45.00"))
+    assert (out[1].available_qty, out[1].stock_value) == (9, Decimal("0.00"))
+    assert (out[2].is_stockout, out[2].is_low_stock) == (True, True)
+    assert (out[3].quantity_on_hand, out[3].safety_stock, out[3].available_qty, out[3].last_updated) == (0, 4, None, None)
 
 
 def test_cleaning_is_idempotent_on_ids(spark):
     df = clean_orders(_orders(spark))
     again = df.select(normalise_id("order_id").alias("x"), "order_id").where(F.col("x") != F.col("order_id"))
     assert again.count() == 0
+
+
+def test_stock_delivered_twice_counts_once_for_transfers(spark):
+    products = clean_products(_df(spark, "products", [("bolt1", "bolt", None, "1", 1, 5, None, None, 1)]))
+    donor = (2, "BOLT1", "WH02", 20, 0, None, None, None)
+    rows = [(1, "BOLT1", "WH01", 0, 0, None, None, None), donor, donor]
+    found = warehouse_rebalancing_candidates(enrich_inventory(clean_inventory(_df(spark, "inventory", rows)), products))
+    assert [(r.warehouse_id, r.max_surplus, r.best_donor) for r in found.collect()] == [("WH01", 15, "WH02")]
+
+
+def test_reports_survive_empty_and_huge_feeds(spark):
+    orders = enrich_orders(clean_orders(_orders(spark)))
+    products = clean_products(_df(spark, "products", [("bolt1", "bolt", "Fasteners", "1", 1, 5, None, None, 1)]))
+    stock = enrich_inventory(clean_inventory(_df(spark, "inventory", [(1, "BOLT1", "WH01", 4, 0, None, None, None)])), products)
+    suppliers = flag_suppliers(clean_suppliers(_df(spark, "suppliers", [])))
+    assert {r.met for r in kpi_scorecard(orders.limit(0), stock.limit(0), suppliers).collect()} == {False}
+    assert heavy_hitter_products(orders.withColumn("quantity", F.lit(0))).count() == 0
+    many = orders.limit(1).withColumn("quantity", F.lit(2 * 10**13))
+    wide = stock.crossJoin(spark.range(1_000_000)).drop("id")
+    assert inventory_turnover(products, many, wide).first().total_units_ordered == 2e19

@@ -99,6 +99,19 @@ def test_alert_stream_emits_each_order_once(spark, sf001, split_orders):
     assert same_multiset(spark_rows(got), duck_rows(duck(sf001), jobs.STREAMING_CRITICAL_ALERTS_SQL))
 
 
+@pytest.mark.parametrize("order", [[3, 2, 1, 0], [2, 0, 3, 1]])
+def test_streams_take_files_in_any_order(spark, sf001, split_orders, order):
+    root, files = split_orders
+    data = f"{root}/feeds"
+    arrive([files[i] for i in order], f"{data}/purchase_orders.parquet")
+    con = duck(sf001)
+    order_streams.run_order_kpi_stream(spark, data, f"{root}/kpis", max_files_per_trigger=1)
+    got = order_streams.delivery_kpis_from_parts(spark, f"{root}/kpis")
+    assert same_multiset(spark_rows(got), duck_rows(con, jobs.STREAMING_DELIVERY_KPIS_SQL))
+    alerts = order_streams.run_alert_stream(spark, data, f"{root}/alerts", max_files_per_trigger=1)
+    assert same_multiset(spark_rows(alerts), duck_rows(con, jobs.STREAMING_CRITICAL_ALERTS_SQL))
+
+
 def test_stock_position_stream_ignores_older_rows(spark, sf001, tmp_dir):
     # Arrive newest-first, so older rows come after newer ones.
     files = split_feed(spark, sf001, "inventory", tmp_dir, "last_updated")[::-1]
@@ -110,10 +123,9 @@ def test_stock_position_stream_ignores_older_rows(spark, sf001, tmp_dir):
 
 def test_incremental_refresh_matches_batch_and_tolerates_redo(spark, sf001, tmp_dir):
     feed = read_feed(spark, sf001, "purchase_orders")
-    bounds = feed.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-    mid = str(bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2)
-    stopped = incremental.refresh(spark, sf001, tmp_dir, received_before=mid, commit=False)
-    redone = incremental.refresh(spark, sf001, tmp_dir, received_before=mid)
+    mid = feed.agg(F.max("ingest_seq")).first()[0] // 2
+    stopped = incremental.refresh(spark, sf001, tmp_dir, upto_seq=mid, commit=False)
+    redone = incremental.refresh(spark, sf001, tmp_dir, upto_seq=mid)
     assert redone["run"] == stopped["run"] == 1
     incremental.refresh(spark, sf001, tmp_dir)
     nothing = incremental.refresh(spark, sf001, tmp_dir)
