@@ -30,7 +30,7 @@ NAN = float("nan")
 
 def test_expression_helpers(spark):
     rows = [
-        (" sup001 ", "o'neil-smith 3m", "2023-02-30", " no ", 0.03125),
+        (" lief-3 ", "o'neil-smith 3m", "2023-02-30", " no ", 0.03125),
         ("\tAb ", "  ÉLAN  corp ", "2023-01-05T10:11:12", None, 0.00015),
         (None, None, "2023-01-05 24:00:00", "n/a", 2.5),
         ("x", "", " 2024-12-31 ", "0", -2.5),
