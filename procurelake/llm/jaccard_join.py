@@ -105,12 +105,20 @@ def size_bands(n: int, percent: int) -> list[tuple[int, int]]:
 
 
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A key for every block of the set's parity sketch in each of its bands."""
+    """A key for every block of the set's parity sketch in each of its bands.
+
+    Within a block of 64 bits a shingle flips a random half, so that blocks of few
+    shingles rarely agree by chance. Blocks without a shingle agree all the time;
+    they are only kept where there are few blocks. With more, two similar sets
+    agree in nothing but empty blocks less than once in a million times."""
     keys = []
     for band, limit in size_bands(len(shingles), percent):
         blocks = most_different(2 * limit, percent) + 1
-        parity = _parity((shingles & np.uint64(0xFFFFFFFF)) % np.uint64(blocks), shingles, blocks)
-        keys.append(mix(parity + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 40))))
+        place = (shingles & np.uint64(0xFFFFFFFF)) % np.uint64(blocks)
+        parity = np.zeros(blocks, np.uint64)
+        np.bitwise_xor.at(parity, place, mix(shingles))
+        key = mix(parity + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 40)))
+        keys.append(key if blocks <= 16 else key[parity != 0])
     return np.concatenate(keys)
 
 
