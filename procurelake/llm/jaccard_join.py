@@ -2,10 +2,11 @@
 
 Two sets with a Jaccard similarity of at least ``percent`` differ in few elements,
 at most a fixed share of their sizes. A parity sketch turns this into equality:
-every n-gram flips one bit of a long bit string, so two strings differ in at most
-as many bits as the sets differ in elements. Cut into one more block than that
-number, the strings of two similar sets agree in at least one whole block. Blocks
-are compared within bands of set sizes, whose limits decide how many there are.
+every n-gram flips bits in one block of a long bit string, so the strings of two
+sets differ in at most as many blocks as the sets differ in elements. With one
+more block than that number, two similar sets agree in at least one whole block.
+Blocks are compared within bands of set sizes, whose limits decide how many there
+are.
 
 1. Documents with equal sets become one class.
 2. In each group of classes that share a block, every class is compared with one
