@@ -25,7 +25,8 @@ from procurelake.operators import (
     quality,
     reports,
 )
-from procurelake.operators.star_schema import conform_star_schema as conform, star_row_counts
+from procurelake.operators.enrichment import DEFAULTS, Thresholds
+from procurelake.operators.star_schema import write_star_schema
 from procurelake.plans import incremental, pipeline, upsert
 from procurelake.streaming import order_streams
 from procurelake.plans.curation import CURATED_ORDER, CURATED_WITH, curate
@@ -40,8 +41,8 @@ def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return feed_io.load_feeds(spark, data_dir)
 
 
-def _curated(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return curate(_feeds(spark, data_dir))
+def _curated(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS) -> dict[str, DataFrame]:
+    return curate(_feeds(spark, data_dir), thresholds)
 
 
 # Cleaning and enrichment ---------------------------------------------------
@@ -52,9 +53,9 @@ def clean_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_suppliers(feed_io.read_feed(spark, data_dir, "suppliers"))
 
 
-def flag_supplier_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_supplier_risk(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS) -> DataFrame:
     """Risk class of each cleaned supplier."""
-    return _curated(spark, data_dir)["suppliers"].select("supplier_id", "risk_flag")
+    return _curated(spark, data_dir, thresholds)["suppliers"].select("supplier_id", "risk_flag")
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,11 +159,11 @@ def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports ------------------------------------------------------------------
 
 
-def top_suppliers_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten suppliers with the highest order value in the report year, with counts, delay and
+def top_suppliers_by_value(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, k: int = 10) -> DataFrame:
+    """The ``k`` suppliers with the highest order value in ``year``, with counts, delay and
     on-time rate."""
     t = _curated(spark, data_dir)
-    return reports.top_suppliers_by_value(t["orders"], t["suppliers"], year=REPORT_YEAR, k=10)
+    return reports.top_suppliers_by_value(t["orders"], t["suppliers"], year=year, k=k)
 
 
 def delivery_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,10 +188,10 @@ def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.inventory_turnover(t["products"], t["orders"], t["inventory"])
 
 
-def critical_delayed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifty open orders with the longest critical delays, with supplier and product names."""
+def critical_delayed_orders(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` open orders with the longest critical delays, with supplier and product names."""
     t = _curated(spark, data_dir)
-    return reports.critical_delayed_orders(t["orders"], t["suppliers"], t["products"], k=50)
+    return reports.critical_delayed_orders(t["orders"], t["suppliers"], t["products"], k=k)
 
 
 def carrier_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,20 +212,20 @@ def available_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.available_regions(clean_suppliers(spark, data_dir))
 
 
-def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline cards for the latest year: orders, value, cancellations, mean monthly delivery rate
+def yearly_summary(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Headline cards for one year, by default the latest: orders, value, cancellations, mean monthly delivery rate
     and delay, gap to the 90% target."""
-    return dashboard.yearly_summary(_curated(spark, data_dir)["delivery_kpis"])
+    return dashboard.yearly_summary(_curated(spark, data_dir)["delivery_kpis"], year)
 
 
-def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and delivery rate per month of the latest year, with month labels."""
-    return dashboard.monthly_volume(_curated(spark, data_dir)["delivery_kpis"])
+def monthly_volume(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Orders and delivery rate per month of one year, by default the latest, with month labels."""
+    return dashboard.monthly_volume(_curated(spark, data_dir)["delivery_kpis"], year)
 
 
-def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and share of suppliers per risk level, inactive suppliers included."""
-    return dashboard.risk_distribution(_curated(spark, data_dir)["suppliers"], region=None)
+def risk_distribution(spark: SparkSession, data_dir: str, region: str | None = None) -> DataFrame:
+    """Count and share of suppliers per risk level, inactive suppliers included; of all regions or one."""
+    return dashboard.risk_distribution(_curated(spark, data_dir)["suppliers"], region=region)
 
 
 def warehouse_stockout_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,14 +233,14 @@ def warehouse_stockout_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.warehouse_stockout_ranking(_curated(spark, data_dir)["inventory_kpis"])
 
 
-def top_suppliers_by_otif(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten suppliers with the best mean monthly on-time rate, in chart order."""
-    return dashboard.top_suppliers_by_otif(_curated(spark, data_dir)["supplier_kpis"], k=10)
+def top_suppliers_by_otif(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` suppliers with the best mean monthly on-time rate, in chart order."""
+    return dashboard.top_suppliers_by_otif(_curated(spark, data_dir)["supplier_kpis"], k=k)
 
 
-def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 500 curated orders by id, each with the table's total row count."""
-    return dashboard.table_preview(_curated(spark, data_dir), "orders", n=500)
+def table_preview(spark: SparkSession, data_dir: str, name: str = "orders", n: int = 500) -> DataFrame:
+    """The first ``n`` rows of a curated table by its key, each with the table's total row count."""
+    return dashboard.table_preview(_curated(spark, data_dir), name, n=n)
 
 
 # Sources ------------------------------------------------------------------
@@ -356,12 +357,19 @@ GROUP BY s.region, s.tier
 """
 
 
-def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the nightly job into a fresh folder of the shared work area, replace
-    the catalog tables and return the manifest (one row per published table)."""
-    root = new_run_dir(spark, "etl")
+def _nightly_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the nightly job publishes its runs; the exports lie beside them."""
+    return feed_io.job_dir(spark, data_dir, "nightly")
+
+
+def etl_full_run(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULTS) -> DataFrame:
+    """Run the nightly job: publish the eight tables, replace the catalog tables and
+    the CSV exports, and return the manifest (one row per published table)."""
+    root = _nightly_root(spark, data_dir)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE}")
-    result = pipeline.run_pipeline(spark, data_dir, root, csv_dir=f"{root}/csv", database=CATALOG_DATABASE)
+    result = pipeline.run_pipeline(
+        spark, data_dir, root, csv_dir=f"{root}/csv", database=CATALOG_DATABASE, thresholds=thresholds
+    )
     return pipeline.manifest(spark, result)
 
 
@@ -374,26 +382,31 @@ def etl_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the eight tables as catalog tables (replacing earlier versions)
     and read each row count back from the catalog."""
-    root = new_run_dir(spark, "publish")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE}")
-    pipeline.run_pipeline(spark, data_dir, root, database=CATALOG_DATABASE)
+    pipeline.run_pipeline(spark, data_dir, _nightly_root(spark, data_dir), database=CATALOG_DATABASE)
     catalog = {n: spark.table(f"{CATALOG_DATABASE}.{n}") for n in CURATED_ORDER}
     return sinks.row_counts(catalog, list(CURATED_ORDER))
 
 
-def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the six CSV exports and count the rows each holds when read back."""
-    out = new_run_dir(spark, "csv")
+def _export_csv(spark: SparkSession, data_dir: str) -> str:
+    out = feed_io.job_dir(spark, data_dir, "csv-exports")
     tables = pipeline.write_tables(spark, _feeds(spark, data_dir), f"{out}/_tables")
     sinks.export_csv(tables, out)
+    return out
+
+
+def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six CSV exports over the earlier ones and count the rows each
+    holds when read back."""
+    out = _export_csv(spark, data_dir)
     back = {n: sinks.read_csv_export(spark, out, n) for n in sinks.CSV_EXPORTS}
     return sinks.row_counts(back, list(sinks.CSV_EXPORTS))
 
 
 def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all eight tables as Parquet (orders partitioned by year) and count
-    the rows each folder holds when read back."""
-    out = new_run_dir(spark, "parquet")
+    """Write all eight tables as Parquet (orders partitioned by year) over the
+    earlier ones and count the rows each folder holds when read back."""
+    out = feed_io.job_dir(spark, data_dir, "parquet-exports")
     pipeline.write_tables(spark, _feeds(spark, data_dir), out)
     back = {n: spark.read.parquet(f"{out}/{n}") for n in CURATED_ORDER}
     return sinks.row_counts(back, list(CURATED_ORDER))
@@ -401,99 +414,86 @@ def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export CSV, then read the five dashboard exports back."""
-    out = new_run_dir(spark, "reload")
-    tables = pipeline.write_tables(spark, _feeds(spark, data_dir), f"{out}/_tables")
-    sinks.export_csv(tables, out)
-    back = sinks.reload_exports(spark, out)
+    back = sinks.reload_exports(spark, _export_csv(spark, data_dir))
     return sinks.row_counts(back, list(sinks.RELOADED_EXPORTS))
 
 
 def run_sql_report(spark: SparkSession, data_dir: str, sql: str = REGION_TIER_REPORT) -> DataFrame:
-    """Run ad hoc SQL over the published tables; the SQL names them as
-    ``{orders}``, ``{suppliers}``, ``{delivery_kpis}`` and so on."""
-    root = new_run_dir(spark, "sql-report")
-    pipeline.run_pipeline(spark, data_dir, root)
+    """Run ad hoc SQL over the tables that the nightly job published last; it runs
+    first if there are none. The SQL names them as ``{orders}``, ``{suppliers}``,
+    ``{delivery_kpis}`` and so on."""
+    root = _nightly_root(spark, data_dir)
+    if sinks.current_run(spark, root) is None:
+        pipeline.run_pipeline(spark, data_dir, root)
     return spark.sql(sql, **sinks.published_tables(spark, root))
 
 
 def etl_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart drill: publish once, stop a second run after three tables (the
-    published set stays whole), then run again and return its manifest."""
-    root = new_run_dir(spark, "restart")
-    first = pipeline.run_pipeline(spark, data_dir, root)
-    try:
-        pipeline.run_pipeline(spark, data_dir, root, on_table_written=pipeline.stop_after(3))
-    except pipeline.RunStopped as stop:
-        pipeline.log.warning("run stopped: %s", stop)
-    if sinks.current_run(spark, root) != first.run_id:
-        raise RuntimeError("a stopped run changed the published tables")
-    result = pipeline.run_pipeline(spark, data_dir, root)
-    return pipeline.manifest(spark, result)
+    """Run the nightly job again after a run that stopped part-way, and return its
+    manifest. The stopped run was never published, so readers kept the tables of the
+    run before it until this one switches all of them."""
+    return pipeline.manifest(spark, pipeline.run_pipeline(spark, data_dir, _nightly_root(spark, data_dir)))
 
 
 def conform_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts of the seven star-schema tables."""
-    star = conform(_curated(spark, data_dir), STAR_LOAD_TIME)
-    return star_row_counts(star)
+    """Load the seven star-schema tables; returns their row and column counts and how
+    many rows hold a value that its declared type can't."""
+    return write_star_schema(_curated(spark, data_dir), STAR_LOAD_TIME, feed_io.job_dir(spark, data_dir, "star-schema"))
 
 
 # Upserts, streams and incremental refresh -----------------------------------
+# Each keeps its table and its progress in a lasting folder: a second call takes
+# up only what has arrived since.
 
 
 def orders_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's latest version, merged into a bucketed curated orders table
-    in two batches split by arrival time; replaying the first batch afterwards
-    changes nothing."""
-    work = new_run_dir(spark, "upsert")
-    feed = feed_io.read_feed(spark, data_dir, "purchase_orders")
-    middle = feed.agg(F.percentile_approx(F.col("ingest_seq"), 0.5)).scalar()
-    first, second = feed.where(F.col("ingest_seq") <= middle), feed.where(F.col("ingest_seq") > middle)
-    target = f"{work}/orders"
-    upsert.upsert_orders(spark, target, second, f"{work}/_staging/1")
-    upsert.upsert_orders(spark, target, first, f"{work}/_staging/2")
-    upsert.upsert_orders(spark, target, first, f"{work}/_staging/3")
-    return upsert.read_target(spark, target, upsert.UPSERT_COLUMNS)
+    """Merge the order feed into a curated orders table that holds each order's latest version."""
+    target = feed_io.job_dir(spark, data_dir, "orders-latest", "purchase_orders")
+    upsert.upsert_missing_orders(spark, target, feed_io.read_feed(spark, data_dir, "purchase_orders"))
+    return upsert.read_orders(spark, target)
 
 
 def streaming_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order feed into a curated orders table holding each order's latest version."""
-    return order_streams.run_orders_upsert_stream(spark, data_dir, new_run_dir(spark, "stream-upsert"))
+    work = feed_io.job_dir(spark, data_dir, "stream-orders", "purchase_orders")
+    return order_streams.run_orders_upsert_stream(spark, data_dir, work)
+
+
+def _streamed_order_kpis(spark: SparkSession, data_dir: str) -> str:
+    work = feed_io.job_dir(spark, data_dir, "stream-kpis", "purchase_orders")
+    order_streams.run_order_kpi_stream(spark, data_dir, work)
+    return work
 
 
 def streaming_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order feed into monthly delivery KPIs, counting each order by its first version
     unless it arrived too late."""
-    work = new_run_dir(spark, "stream-kpis")
-    order_streams.run_order_kpi_stream(spark, data_dir, work)
-    return order_streams.delivery_kpis_from_parts(spark, work)
+    return order_streams.delivery_kpis_from_parts(spark, _streamed_order_kpis(spark, data_dir))
 
 
 def streaming_supplier_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order feed into monthly supplier KPIs under the same counting rule as the delivery
-    stream."""
-    work = new_run_dir(spark, "stream-kpis")
-    order_streams.run_order_kpi_stream(spark, data_dir, work)
+    stream, from the same saved orders."""
+    work = _streamed_order_kpis(spark, data_dir)
     return order_streams.supplier_kpis_from_parts(spark, work, _curated(spark, data_dir)["suppliers"])
 
 
 def streaming_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order feed and raise one alert per order the first time a version is critically
     late and open."""
-    return order_streams.run_alert_stream(spark, data_dir, new_run_dir(spark, "stream-alerts"))
+    work = feed_io.job_dir(spark, data_dir, "stream-alerts", "purchase_orders")
+    return order_streams.run_alert_stream(spark, data_dir, work)
 
 
 def streaming_stock_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stock feed into the latest position per product and warehouse."""
-    return order_streams.run_stock_position_stream(spark, data_dir, new_run_dir(spark, "stream-stock"))
+    work = feed_io.job_dir(spark, data_dir, "stream-stock", "inventory")
+    return order_streams.run_stock_position_stream(spark, data_dir, work)
 
 
 def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily-style refresh drill: three runs cut at the thirds of the feed, then a repeated run with nothing new; returns the KPI table."""
-    state = new_run_dir(spark, "incremental")
-    feed = feed_io.read_feed(spark, data_dir, "purchase_orders")
-    last = feed.agg(F.max("ingest_seq")).first()[0] or 0
-    for cut in (last // 3, 2 * last // 3, None):
-        incremental.refresh(spark, data_dir, state, upto_seq=cut)
+    """Bring the monthly delivery KPIs up to date with the feed rows added since the last refresh."""
+    state = feed_io.job_dir(spark, data_dir, "kpi-refresh", "purchase_orders")
     incremental.refresh(spark, data_dir, state)
     return incremental.read_kpis(spark, state)
 

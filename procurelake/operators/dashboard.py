@@ -4,7 +4,7 @@ totals are scalar subqueries, never values collected to the driver."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_YEAR = 2023
@@ -45,30 +45,33 @@ def available_regions(suppliers: DataFrame) -> DataFrame:
     return suppliers.select("region").where(F.col("region").isNotNull()).distinct().orderBy("region")
 
 
-def _year_filter(delivery_kpis: DataFrame, year: int | None) -> tuple[DataFrame, Column]:
-    y = F.lit(year).cast("int") if year is not None else latest_year(delivery_kpis)
-    return delivery_kpis.where(F.col("order_year") == y), y
+def _of_year(delivery_kpis: DataFrame, year: int | None) -> DataFrame:
+    """The months of one year, by default the latest. The KPI table has one row per
+    month, so a window over all of it is small and the orders are read only once."""
+    if year is not None:
+        return delivery_kpis.where(F.col("order_year") == year)
+    latest = F.max("order_year").over(Window.partitionBy(F.lit(0)))
+    return delivery_kpis.withColumn("_latest", latest).where(F.col("order_year") == F.col("_latest")).drop("_latest")
 
 
 def yearly_summary(delivery_kpis: DataFrame, year: int | None = None) -> DataFrame:
     """Headline cards for one year (by default the latest)."""
-    rows, y = _year_filter(delivery_kpis, year)
     otif = F.avg("delivery_rate") * 100
-    return rows.agg(
+    return _of_year(delivery_kpis, year).agg(
+        (F.max("order_year") if year is None else F.lit(year).cast("int")).alias("order_year"),
         F.coalesce(F.sum("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
         F.coalesce(F.sum("total_order_value").cast("double"), F.lit(0.0)).alias("total_value"),
         F.coalesce(F.sum("cancelled"), F.lit(0)).cast("bigint").alias("cancelled"),
         otif.alias("avg_otif_pct"),
         F.avg("avg_delay_days").alias("avg_delay_days"),
         (otif - OTIF_TARGET_PCT).alias("gap_to_target"),
-    ).select(y.alias("order_year"), "*")
+    )
 
 
 def monthly_volume(delivery_kpis: DataFrame, year: int | None = None) -> DataFrame:
     """Order count and delivery rate per month of one year, with month labels."""
-    rows, _ = _year_filter(delivery_kpis, year)
     labels = F.array(*[F.lit(m) for m in MONTH_LABELS])
-    return rows.select(
+    return _of_year(delivery_kpis, year).select(
         "order_month",
         F.element_at(labels, F.col("order_month")).alias("month_label"),
         "total_orders",

@@ -4,16 +4,19 @@ Seven tables: three dimensions (suppliers, products, warehouses), two facts
 (orders, inventory) and two monthly KPI tables, with the declared column
 types, the declared defaults for absent columns and a load timestamp passed in
 by the caller (so a rerun can reproduce a load exactly). Values that do not fit
-a declared numeric type become null rather than failing the load.
+a declared type become null rather than failing the load, and are reported.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Declared columns of each star-schema table: (column, type); the source column
 # has the same name unless a default is given for a column the curated table
 # lacks.
@@ -76,35 +79,42 @@ DEFAULTS = {
 LOAD_TIME_COLUMNS = ("created_at", "updated_at", "etl_loaded_at")
 
 
+def _projection(df: DataFrame, columns: list[tuple[str, str]], stamp: Column) -> tuple[list[Column], Column]:
+    """The declared columns from ``df``, and whether a row holds a value that its
+    declared type can't."""
+    cast, unfit = [], F.lit(False)
+    for name, dtype in columns:
+        if name in df.columns:
+            value = F.col(name)
+            unfit = unfit | (value.isNotNull() & value.try_cast(dtype).isNull())
+        else:
+            value = stamp if name in LOAD_TIME_COLUMNS else F.lit(DEFAULTS.get(name))
+        cast.append(value.try_cast(dtype).alias(name))
+    return cast, unfit
+
+
 def conform_star_schema(tables: dict[str, DataFrame], loaded_at: dt.datetime) -> dict[str, DataFrame]:
     """The seven star-schema tables from the eight curated ones."""
     stamp = F.lit(loaded_at).cast("timestamp")
-    out = {}
-    for star, (source, columns) in STAR_TABLES.items():
-        df = tables[source]
-        have = set(df.columns)
-        cols = []
-        for name, dtype in columns:
-            if name in LOAD_TIME_COLUMNS and name not in have:
-                expr = stamp
-            elif name in have:
-                expr = F.col(name)
-            else:
-                expr = F.lit(DEFAULTS.get(name))
-            cols.append(expr.try_cast(dtype).alias(name))
-        out[star] = df.select(*cols)
-    return out
+    return {
+        star: tables[source].select(*_projection(tables[source], columns, stamp)[0])
+        for star, (source, columns) in STAR_TABLES.items()
+    }
 
 
-def star_row_counts(star: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, row_count, n_columns) per star-schema table."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).alias("n_columns")
-        )
-        for name, df in star.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def write_star_schema(tables: dict[str, DataFrame], loaded_at: dt.datetime, folder: str) -> DataFrame:
+    """Write the seven tables below ``folder``, replacing those of an earlier load.
+    Returns (table_name, row_count, n_columns, n_unfit_rows) per table; rows with
+    values that became null for want of room are logged as warnings too."""
+    stamp = F.lit(loaded_at).cast("timestamp")
+    loaded = []
+    for star, (source, columns) in STAR_TABLES.items():
+        cast, unfit = _projection(tables[source], columns, stamp)
+        seen = Observation(star)
+        counted = tables[source].observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(unfit).alias("unfit"))
+        counted.select(*cast).write.mode("overwrite").parquet(f"{folder}/{star}")
+        if seen.get["unfit"]:
+            log.warning("%s: %d rows hold values too large for their declared type", star, seen.get["unfit"])
+        loaded.append((star, seen.get["rows"], len(columns), seen.get["unfit"]))
+    spark = tables["orders"].sparkSession
+    return spark.createDataFrame(loaded, "table_name string, row_count long, n_columns int, n_unfit_rows long")

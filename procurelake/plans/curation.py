@@ -21,9 +21,11 @@ from procurelake.operators.cleaning import (
     clean_suppliers,
 )
 from procurelake.operators.enrichment import (
+    DEFAULTS,
     ENRICH_INVENTORY_CTE,
     ENRICH_ORDERS_CTE,
     FLAGGED_SUPPLIERS_CTE,
+    Thresholds,
     enrich_inventory,
     enrich_orders,
     flag_suppliers,
@@ -43,17 +45,17 @@ CURATED_ORDER = (
 )
 
 
-def curate(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def curate(feeds: dict[str, DataFrame], thresholds: Thresholds = DEFAULTS) -> dict[str, DataFrame]:
     """The eight curated tables from the five raw feeds.
 
     suppliers are cleaned and flagged, products cleaned, inventory and orders
     cleaned and enriched, warehouses passed through unchanged, and the three KPI
     tables built from them.
     """
-    suppliers = flag_suppliers(clean_suppliers(feeds["suppliers"]))
+    suppliers = flag_suppliers(clean_suppliers(feeds["suppliers"]), thresholds)
     products = clean_products(feeds["products"])
-    inventory = enrich_inventory(clean_inventory(feeds["inventory"]), products)
-    orders = enrich_orders(clean_orders(feeds["purchase_orders"]))
+    inventory = enrich_inventory(clean_inventory(feeds["inventory"]), products, thresholds)
+    orders = enrich_orders(clean_orders(feeds["purchase_orders"]), thresholds)
     return {
         "suppliers": suppliers,
         "products": products,

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procurelake.operators import kpis, quality
 from procurelake.operators.cleaning import clean_inventory, clean_orders, clean_products, clean_suppliers
-from procurelake.operators.enrichment import enrich_inventory, enrich_orders, flag_suppliers
+from procurelake.operators.enrichment import DEFAULTS, Thresholds, enrich_inventory, enrich_orders, flag_suppliers
 from procurelake.plans.curation import CURATED_ORDER, curate
 from procurelake.sources import sinks
 from procurelake.sources.feeds import load_feeds
@@ -50,14 +50,14 @@ class RunResult:
     written: list[str] = field(default_factory=list)
 
 
-def base_tables(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    suppliers = flag_suppliers(clean_suppliers(feeds["suppliers"]))
+def base_tables(feeds: dict[str, DataFrame], thresholds: Thresholds = DEFAULTS) -> dict[str, DataFrame]:
+    suppliers = flag_suppliers(clean_suppliers(feeds["suppliers"]), thresholds)
     products = clean_products(feeds["products"])
     return {
         "suppliers": suppliers,
         "products": products,
-        "inventory": enrich_inventory(clean_inventory(feeds["inventory"]), products),
-        "orders": enrich_orders(clean_orders(feeds["purchase_orders"])),
+        "inventory": enrich_inventory(clean_inventory(feeds["inventory"]), products, thresholds),
+        "orders": enrich_orders(clean_orders(feeds["purchase_orders"]), thresholds),
         "warehouses": feeds["warehouses"],
     }
 
@@ -80,6 +80,7 @@ def write_tables(
     feeds: dict[str, DataFrame],
     folder: str,
     on_table_written: Callable[[str], None] | None = None,
+    thresholds: Thresholds = DEFAULTS,
 ) -> dict[str, DataFrame]:
     """Write the eight curated tables under ``folder`` in two stages and return
     them as read back: the base tables first, then the KPI tables built from
@@ -95,7 +96,7 @@ def write_tables(
         rows = spark.read.schema(CURATED_SCHEMAS[name]).parquet(f"{folder}/{name}")
         return sinks.in_declared_order(rows, name)
 
-    for name, df in base_tables(feeds).items():
+    for name, df in base_tables(feeds, thresholds).items():
         write(name, df)
     tables = {n: stored(n) for n in BASE_TABLES}
     for name, df in kpi_tables(tables).items():
@@ -111,6 +112,7 @@ def run_pipeline(
     csv_dir: str | None = None,
     database: str | None = None,
     on_table_written: Callable[[str], None] | None = None,
+    thresholds: Thresholds = DEFAULTS,
 ) -> RunResult:
     """Run the whole job and publish its eight tables under ``root``.
 
@@ -128,7 +130,7 @@ def run_pipeline(
         if on_table_written:
             on_table_written(name)
 
-    stored = write_tables(spark, load_feeds(spark, data_dir), run_dir, progress)
+    stored = write_tables(spark, load_feeds(spark, data_dir), run_dir, progress, thresholds)
 
     messages = quality.log_issues(issues_of(stored))
     counts = {n: stored[n].count() for n in CURATED_ORDER}

@@ -1,11 +1,15 @@
 """Keyed upserts into a Parquet table: the version with the highest rank wins.
 
-The target is partitioned into hash buckets of the key. A merge reads only the
-buckets its updates touch, keeps the best row per key, stages the result in a
-folder of its own and then overwrites just those buckets (dynamic partition
-overwrite). Because "best row wins" is idempotent and order-free, replaying a
-batch, applying batches out of order, or redoing a merge that stopped after
-some buckets were rewritten all leave the same table.
+A table is a set of parts that never change, named in its file ``CURRENT``. A
+merge writes its batch as a new part and then replaces that file with a single
+rename, so a merge that stops anywhere leaves the table as it was. Readers keep
+the best row per key over all parts. As the best row wins in any order, batches
+may be replayed or come out of order.
+
+Every ``FAN_IN`` parts of a level are combined into one part of the next level. A
+row is rewritten once per level, never with each batch. Replaced parts stay on disk
+for readers that started before; parts that ``CURRENT`` does not name can be removed
+when no such reader is left.
 """
 
 from __future__ import annotations
@@ -17,55 +21,48 @@ from pyspark.sql import functions as F
 
 from procurelake.operators.analytics import latest_per_key
 from procurelake.operators.cleaning import ORDER_COLUMNS, typed_order_rows
-from procurelake.sources.sinks import delete_tree, path_exists
+from procurelake.sources import sinks
 
-# Hash buckets of the target; size it so one bucket fits a task comfortably.
-BUCKETS = 16
+FAN_IN = 8
 UPSERT_COLUMNS = ORDER_COLUMNS + ["received_at", "last_seq"]
 
 
-def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def merge_into(
-    spark: SparkSession,
-    target: str,
-    updates: DataFrame,
-    keys: list[str],
-    order: list[Column],
-    staging: str,
-    buckets: int = BUCKETS,
-) -> None:
-    """Upsert ``updates`` into the bucketed Parquet table at ``target``: per key
-    the first row under ``order`` among the old and new rows is kept. The merged
-    buckets are staged in a new folder below ``staging``."""
-    upd = updates.withColumn("bucket", bucket_of(keys[0], buckets))
-    if path_exists(spark, target):
-        old = spark.read.schema(upd.schema).parquet(target)
-        touched = upd.select("bucket").distinct()
-        candidates = old.join(touched, "bucket", "left_semi").unionByName(upd)
-    else:
-        candidates = upd
-    staging = f"{staging}/{uuid.uuid4().hex}"
-    merged = latest_per_key(candidates, keys, order)
-    merged.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.schema(upd.schema)
-        .parquet(staging)
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
-    # This merge created its own staging folder; drop it once the target holds
-    # the result (a merge that stopped earlier leaves only its own folder).
-    delete_tree(spark, staging)
+def table_parts(spark: SparkSession, target: str) -> list[str]:
+    """The parts that make up the table at ``target``; none before its first merge."""
+    return (sinks.current_run(spark, target) or "").split()
+
+
+def _read_parts(spark: SparkSession, target: str, parts: list[str]) -> DataFrame:
+    schema = spark.read.parquet(f"{target}/{parts[0]}").schema
+    return spark.read.schema(schema).parquet(*[f"{target}/{p}" for p in parts])
+
+
+def _write_part(rows: DataFrame, target: str, level: int) -> str:
+    part = f"level-{level}-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{target}/{part}")
+    return part
+
 
+def merge_into(spark: SparkSession, target: str, updates: DataFrame, keys: list[str], order: list[Column]) -> None:
+    """Upsert ``updates`` into the table at ``target``: per key the first row under
+    ``order`` among the old and new rows is kept. Without updates the table stays
+    as it is."""
+    parts = table_parts(spark, target)
+    new = _write_part(latest_per_key(updates, keys, order), target, 0)
+    if parts and _read_parts(spark, target, [new]).isEmpty():
+        return
+    parts.append(new)
+    level = 0
+    while len(full := [p for p in parts if p.startswith(f"level-{level}-")]) >= FAN_IN:
+        level += 1
+        combined = _write_part(latest_per_key(_read_parts(spark, target, full), keys, order), target, level)
+        parts = [p for p in parts if p not in full] + [combined]
+    sinks.switch_pointer(spark, target, "\n".join(parts))
 
-def read_target(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(target).select(*columns)
+
+def read_target(spark: SparkSession, target: str, keys: list[str], order: list[Column]) -> DataFrame:
+    """The table at ``target``, one row per key."""
+    return latest_per_key(_read_parts(spark, target, table_parts(spark, target)), keys, order)
 
 
 def order_versions(raw_orders: DataFrame) -> DataFrame:
@@ -83,12 +80,20 @@ def latest_first() -> list[Column]:
     return [F.col("last_seq").desc()]
 
 
-def orders_upsert_latest(raw_orders: DataFrame) -> DataFrame:
-    """Each order's latest version (largest ingest_seq), cleaned."""
-    return latest_per_key(order_versions(raw_orders), ["order_id"], latest_first()).select(*UPSERT_COLUMNS)
+def upsert_orders(spark: SparkSession, target: str, raw_batch: DataFrame) -> None:
+    """Merge one batch of feed rows into the curated orders table at ``target``."""
+    merge_into(spark, target, order_versions(raw_batch), ["order_id"], latest_first())
 
 
-def upsert_orders(spark: SparkSession, target: str, raw_batch: DataFrame, staging: str) -> None:
-    """Merge one batch of feed rows into the curated orders table at ``target``."""
-    batch = latest_per_key(order_versions(raw_batch), ["order_id"], latest_first())
-    merge_into(spark, target, batch, ["order_id"], latest_first(), staging)
+def upsert_missing_orders(spark: SparkSession, target: str, raw_orders: DataFrame) -> None:
+    """Merge the latest versions in a whole feed that the table does not hold yet."""
+    latest = latest_per_key(order_versions(raw_orders), ["order_id"], latest_first())
+    if table_parts(spark, target):
+        held = read_orders(spark, target).select("order_id", F.col("last_seq").alias("held_seq"))
+        known = (latest["order_id"].eqNullSafe(held["order_id"])) & (latest["last_seq"] <= held["held_seq"])
+        latest = latest.join(held, known, "left_anti")
+    merge_into(spark, target, latest, ["order_id"], latest_first())
+
+
+def read_orders(spark: SparkSession, target: str) -> DataFrame:
+    return read_target(spark, target, ["order_id"], latest_first()).select(*UPSERT_COLUMNS)

@@ -8,11 +8,14 @@ scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from procurelake.functions import parse_date, parse_decimal_text, parse_timestamp, to_money
+from procurelake.session import checkpoint_root
 from procurelake.sources.schemas import RAW_SCHEMAS, SOURCE_NAMES
 
 
@@ -52,6 +55,20 @@ def is_single_file(spark: SparkSession, path: str) -> bool:
     return _status(spark, path)[1]
 
 
+def job_dir(spark: SparkSession, root: str, purpose: str, feed: str | None = None) -> str:
+    """The lasting work folder of a job for the feeds in ``root``: every call gets the
+    same one, so that it resumes or overwrites what the last one left.
+
+    A job that remembers what it has read names its ``feed``. A feed in a single file
+    is a whole snapshot; when another file takes its place, the job starts anew."""
+    source = root.rstrip("/")
+    if feed and is_single_file(spark, path := feed_path(root, feed)):
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+        source += f" {status.getModificationTime()} {status.getLen()}"
+    return f"{checkpoint_root(spark)}/{purpose}/feeds-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Read one raw feed with its declared schema (columns bound by name).
 

@@ -98,12 +98,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def delete_tree(spark: SparkSession, path: str) -> None:
-    """Remove a folder the caller created earlier in the same run."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
 def switch_pointer(spark: SparkSession, root: str, run_id: str) -> None:
     """Point ``<root>/CURRENT`` at ``run_id``: write a new file, then rename it
     over the old one (a single atomic rename on HDFS-like file systems)."""

@@ -9,17 +9,14 @@ anything.
 
 Keep-first (each order counts by its first version) is a keyed streaming
 aggregation: Spark's state store holds, per order, the version with the
-smallest ``ingest_seq`` and the largest ``ingest_seq`` seen, so each
-micro-batch looks up only the orders it touches. The feed arrives in
-``ingest_seq`` order, so an order is new in a micro-batch exactly when its
-first version's sequence number lies above the high-water mark of the batches
-before; that mark is stored per batch under ``marks/``.
+smallest ``ingest_seq`` seen, so each micro-batch looks up only the orders it
+touches. Files may arrive in any order.
 
 Outputs under the job's work folder:
 
 - ``late_rows``: feed rows that arrived too late, raw columns (a file sink);
-- ``delivery_parts`` / ``supplier_parts``: additive KPI components (counts and
-  sums) of the orders each batch counted; the KPI tables are their sums;
+- ``first_versions/batch=<id>``: the first version so far of every order a batch
+  touched; the KPI tables count the earliest of them per order;
 - ``alerts/batch=<id>``: first critical alert per order.
 
 The lateness allowance is a per-row rule (received more than seven days after
@@ -33,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.functions import normalise_id, parse_timestamp, round_half_even
-from procurelake.operators.analytics import STOCK_POSITION_COLUMNS, latest_per_key
+from procurelake.operators.analytics import STOCK_POSITION_COLUMNS
 from procurelake.operators.cleaning import clean_inventory, typed_order_rows
 from procurelake.operators.enrichment import enrich_orders
 from procurelake.operators.reports import OPEN_EXCLUDED
@@ -123,13 +120,9 @@ def supplier_parts(orders: DataFrame) -> DataFrame:
 
 def first_versions(stream: DataFrame, key: str, seq: str) -> DataFrame:
     """Stateful aggregation over a stream: per ``key`` the row with the
-    smallest ``seq`` so far (as struct ``_first``) and the largest ``seq`` so
-    far. Run in update mode, each micro-batch emits the keys it touched."""
+    smallest ``seq`` so far (as struct ``_first``). Run in update mode, each micro-batch emits the keys it touched."""
     others = [c for c in stream.columns if c != key]
-    return stream.groupBy(key).agg(
-        F.min_by(F.struct(*others), seq).alias("_first"),
-        F.max(seq).alias("_max_seq"),
-    )
+    return stream.groupBy(key).agg(F.min_by(F.struct(*others), seq).alias("_first"))
 
 
 def order_kpi_batch(spark: SparkSession, work: str):
@@ -296,11 +289,11 @@ def run_orders_upsert_stream(
     target = f"{work}/orders"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert.upsert_orders(spark, target, batch, f"{work}/_staging/batch={batch_id}")
+        upsert.upsert_orders(spark, target, batch)
 
     stream = feed_stream(spark, data_dir, "purchase_orders", max_files_per_trigger)
     run_until_caught_up(stream, handle, f"{work}/_checkpoint")
-    return upsert.read_target(spark, target, upsert.UPSERT_COLUMNS)
+    return upsert.read_orders(spark, target)
 
 
 def position_order() -> list[Column]:
@@ -319,9 +312,8 @@ def run_stock_position_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = clean_inventory(batch).where(F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull())
-        latest = latest_per_key(rows.select(*STOCK_POSITION_COLUMNS), keys, position_order())
-        upsert.merge_into(spark, target, latest, keys, position_order(), f"{work}/_staging/batch={batch_id}")
+        upsert.merge_into(spark, target, rows.select(*STOCK_POSITION_COLUMNS), keys, position_order())
 
     stream = feed_stream(spark, data_dir, "inventory", max_files_per_trigger)
     run_until_caught_up(stream, handle, f"{work}/_checkpoint")
-    return upsert.read_target(spark, target, STOCK_POSITION_COLUMNS)
+    return upsert.read_target(spark, target, keys, position_order()).select(*STOCK_POSITION_COLUMNS)

@@ -8,8 +8,10 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from procurelake import jobs
+from procurelake.operators.star_schema import STAR_TABLES, write_star_schema
 from procurelake.plans import pipeline
 from procurelake.plans.curation import CURATED_ORDER
 from procurelake.sources import sinks
@@ -105,6 +107,29 @@ def test_star_schema_has_declared_tables(spark, sf001):
     assert rows["fact_orders"][1] == 20
 
 
+def test_star_schema_holds_the_declared_values(spark, tmp_dir):
+    # Made-up rows; the second month's value has no room in decimal(14,2).
+    months = "order_year int, order_month int, total_orders long, delivered long, delayed long, cancelled long, " \
+        "avg_delay_days double, total_order_value decimal(31,2), delivery_rate double, cancellation_rate double"
+    rows = [(2024, 1, 4, 2, 1, 1, 1.255, Decimal("10.50"), 0.5, 0.25), (2024, 2, 1, 1, 0, 0, None, Decimal("1e13"), 1.0, 0.0)]
+    loaded_at = dt.datetime(2025, 1, 2, 3, 4, 5)
+    tables = {source: spark.range(2).select(F.lit("K1").alias(key)) for source, key in (
+        ("suppliers", "supplier_id"), ("products", "product_id"), ("warehouses", "warehouse_id"),
+        ("orders", "order_id"), ("inventory", "batch_number"), ("supplier_kpis", "supplier_id"),
+    )} | {"delivery_kpis": spark.createDataFrame(rows, months)}
+    counts = {r.table_name: r for r in write_star_schema(tables, loaded_at, tmp_dir).collect()}
+    assert {n: (r.row_count, r.n_unfit_rows) for n, r in counts.items()} == {
+        n: (2, int(n == "kpi_delivery_monthly")) for n in STAR_TABLES
+    }
+    for name, (_, columns) in STAR_TABLES.items():
+        assert spark.read.parquet(f"{tmp_dir}/{name}").dtypes == columns
+    month = spark.read.parquet(f"{tmp_dir}/kpi_delivery_monthly").orderBy("order_month").collect()
+    assert month[0].total_order_value == Decimal("10.50") and month[0].delivery_rate == Decimal("0.5000")
+    assert month[1].total_order_value is None and month[1].total_orders == 1
+    product = spark.read.parquet(f"{tmp_dir}/dim_products").first()
+    assert (product.reorder_point, product.safety_stock, product.unit_cost, product.created_at) == (100, 50, None, loaded_at)
+
+
 def test_sql_report_over_curated_tables(spark, sf001):
     df = jobs.run_sql_report(spark, sf001, "SELECT count(*) AS n FROM {orders} WHERE order_year = 2023")
     con = duck(sf001)
@@ -124,8 +149,6 @@ def test_command_line_dry_run_and_run(spark, sf001, tmp_dir):
 
 
 def test_published_tables_serve_the_current_run(spark, sf001, tmp_dir):
-    from pyspark.sql import functions as F
-
     result = pipeline.run_pipeline(spark, sf001, tmp_dir)
     tables = sinks.published_tables(spark, tmp_dir)
     assert {n: t.count() for n, t in tables.items()} == result.counts

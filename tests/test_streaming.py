@@ -62,13 +62,59 @@ def test_upsert_is_order_free_and_replay_safe(spark, sf001, tmp_dir):
     feed = read_feed(spark, sf001, "purchase_orders")
     target = f"{tmp_dir}/orders"
     halves = [feed.where(F.col("ingest_seq") % 2 == k) for k in (1, 0)]
-    for i, part in enumerate(halves + halves[:1]):
-        upsert.upsert_orders(spark, target, part, f"{tmp_dir}/stage{i}")
-    got = upsert.read_target(spark, target, upsert.UPSERT_COLUMNS)
+    for part in halves + halves[:1]:
+        upsert.upsert_orders(spark, target, part)
+    got = upsert.read_orders(spark, target)
     con = duck(sf001)
     assert same_multiset(spark_rows(got), duck_rows(con, jobs.ORDERS_UPSERT_LATEST_SQL))
 
 
+def test_a_stopped_merge_leaves_the_table_and_a_small_batch_rewrites_little(spark, sf001, tmp_dir, monkeypatch):
+    feed = read_feed(spark, sf001, "purchase_orders")
+    target = f"{tmp_dir}/orders"
+    monkeypatch.setattr(upsert, "FAN_IN", 3)
+    batches = [feed.where(F.col("ingest_seq") % 5 == k) for k in range(5)]
+    upsert.upsert_orders(spark, target, batches[0])
+    for batch in batches[1:]:
+        before, rows = upsert.table_parts(spark, target), upsert.read_orders(spark, target).count()
+        for step in ("_write_part", "_read_parts"):
+            with monkeypatch.context() as stop:
+                stop.setattr(upsert, step, lambda *a: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    upsert.upsert_orders(spark, target, batch)
+        with monkeypatch.context() as stop:
+            stop.setattr(upsert.sinks, "switch_pointer", lambda *a: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                upsert.upsert_orders(spark, target, batch)
+        assert upsert.table_parts(spark, target) == before
+        assert upsert.read_orders(spark, target).count() == rows
+        upsert.upsert_orders(spark, target, batch)
+    # Three parts were combined into one of the next level; later batches left it alone.
+    assert [p.split("-")[1] for p in upsert.table_parts(spark, target)] == ["1", "0", "0"]
+    got = upsert.read_orders(spark, target)
+    assert same_multiset(spark_rows(got), duck_rows(duck(sf001), jobs.ORDERS_UPSERT_LATEST_SQL))
+
+
+@pytest.mark.parametrize("name", [
+    "orders_upsert_latest", "streaming_orders_upsert", "streaming_delivery_kpis", "streaming_critical_alerts",
+    "streaming_stock_positions", "incremental_kpi_refresh",
+])
+def test_a_second_call_takes_up_nothing_twice(spark, sf001, name):
+    work = f"{spark.conf.get('spark.checkpoint.dir')}"
+    job = getattr(jobs, name)
+    first = spark_rows(job(spark, sf001))
+
+    def saved() -> set[str]:
+        files = {os.path.join(d, f) for d, _, found in os.walk(work) for f in found}
+        return {f for f in files if "level-" not in f and "/_checkpoint" not in f}
+
+    before = saved()
+    again = spark_rows(job(spark, sf001))
+    assert saved() == before
+    assert same_multiset(again, first)
+    assert same_multiset(again, duck_rows(duck(sf001), jobs.EQUIVALENT_SQL[name]))
+
+
 def test_order_kpi_stream_in_batches_with_restart(spark, sf001, split_orders):
     root, files = split_orders
     data, work = f"{root}/feeds", f"{root}/work"
