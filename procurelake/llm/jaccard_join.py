@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.llm.common import (
+    map_texts,
     materialize,
     mix,
     small_batches,
@@ -125,7 +126,7 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 2 << 20):
+        for batch in small_batches(batches, "text", 1 << 19):
             rows = []
             for doc, s in zip(batch.column("id").to_pylist(), shingle_sets(batch.column("text"), words), strict=True):
                 sketch = _parity(mix(s) % np.uint64(_SKETCH), s, _SKETCH)
@@ -134,7 +135,7 @@ def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
             columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _FEATURES, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, schema=_FEATURES)
 
-    return docs.mapInArrow(describe, "id long, n long, d1 long, d2 long, sketch binary, blocks array<long>")
+    return map_texts(docs, describe, "id long, n long, d1 long, d2 long, sketch binary, blocks array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -151,7 +152,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int,
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 2 << 20):
+        for batch in small_batches(batches, "text", 1 << 19):
             sets = list(shingle_sets(batch.column("text"), words))
             # Another text with the same identifier belongs to another class.
             digests = zip(batch.column("d1").to_pylist(), batch.column("d2").to_pylist(), strict=True)
@@ -162,14 +163,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int,
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = materialize(classes.select("id", "d1", "d2", "node").join(nodes, "node", "left_semi"), "wanted-sets")
     texts = docs.join(small_side(wanted), "id").select("node", "d1", "d2", "text")
-    sets = materialize(texts.mapInArrow(build, "node long, set binary"), "shingle-sets")
-    found = (
+    sets = materialize(map_texts(texts, build, "node long, set binary"), "shingle-sets")
+    both = (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
         .select("a", "b", "x", "y")
-        .mapInArrow(compare, "a long, b long")
     )
-    return materialize(found, "similar-pairs")
+    return materialize(map_texts(both, compare, "a long, b long"), "similar-pairs")
 
 
 def _pairs_across(groups: DataFrame, percent: int, most: int = 4096) -> DataFrame:

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procurelake.llm.common import small_batches, table, text_bytes
+from procurelake.llm.common import map_texts, small_batches, table, text_bytes
 
 UNDETERMINED = "und"
 _RESULT = pa.schema([("id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64()), ("bits_per_byte", pa.float64())])
@@ -162,7 +162,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], object)
-        for batch in small_batches(batches, "text", 1 << 20):
+        for batch in small_batches(batches, "text", 1 << 18):
             text = batch.column("text")
             data, offsets = text_bytes(text)
             known = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
@@ -176,7 +176,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _RESULT, strict=True)], schema=_RESULT)
 
     clean = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return clean.mapInArrow(predict, "id long, lang_pred string, score double, bits_per_byte double")
+    return map_texts(clean, predict, "id long, lang_pred string, score double, bits_per_byte double")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procurelake.llm.common import materialize, small_batches, table
+from procurelake.llm.common import map_texts, materialize, small_batches, table
 from procurelake.llm.tokens import encoder, read_tokenizer, tokenizer_path
 
 _PIECES = pa.schema(
@@ -55,7 +55,7 @@ def cut_into_pieces(docs: DataFrame, capacity: int, tokenizer_json: str, end_id:
             columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _PIECES, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, schema=_PIECES)
 
-    return docs.mapInArrow(cut, "id long, piece int, start long, length long, ids binary, task int, place long")
+    return map_texts(docs, cut, "id long, piece int, start long, length long, ids binary, task int, place long")
 
 
 def fullest(lengths: list[int], counts: dict[int, int], room: int) -> list[int]:

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procurelake.llm.common import small_batches, table, text_bytes, word_hashes, word_spans
+from procurelake.llm.common import map_texts, small_batches, table, text_bytes, word_hashes, word_spans
 
 GAP, FLOOR = 0.6, 0.55
 #: Where the second and third letter stand after the first, and the weight.
@@ -237,7 +237,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(value)], schema=_SCORES)
 
     clean = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return clean.mapInArrow(score, "id long, score double")
+    return map_texts(clean, score, "id long, score double")
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[list[str], list[str]]:
