@@ -12,8 +12,10 @@ are.
 2. In each group of classes that share a block, every class is compared with one
    hub, the class with the most copies, and links are verified on the sets.
 3. Groups whose classes are not yet all connected are searched for further pairs
-   across components. A short sketch of the whole set rules out nearly all of them
-   before the sets are read; large groups are split over several tasks.
+   across components; large groups are split over several tasks.
+
+Sketches of the whole sets rule out nearly all pairs that are not similar, so few
+sets are read and moved to verify the others.
 
 So no link between different texts is lost, though copies are never paired with
 each other. Null and empty texts have empty sets and stand alone. Repeated rows
@@ -46,7 +48,7 @@ _WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 _SKETCH = 8  # 64-bit numbers
 _LAST = (1 << 63) - 1
 _FEATURES = pa.schema(
-    [("id", pa.int64()), ("n", pa.int64()), ("d1", pa.int64()), ("d2", pa.int64()), ("sketch", pa.binary()), ("blocks", pa.list_(pa.int64()))]
+    [("id", pa.int64()), ("n", pa.int64()), ("d1", pa.int64()), ("d2", pa.int64()), ("sketch", pa.binary()), ("outline", pa.binary()), ("blocks", pa.list_(pa.int64()))]
 )
 
 
@@ -89,6 +91,18 @@ def _parity(place: np.ndarray, shingles: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _outline(shingles: np.ndarray) -> np.ndarray:
+    """A parity sketch of one to two bits per shingle, and at least ``_SKETCH``
+    numbers. Two sets differ in no fewer shingles than their outlines in bits."""
+    size = max(_SKETCH, 1 << (len(shingles) // 32).bit_length() >> 1)
+    return _parity(mix(shingles) % np.uint64(size), shingles, size)
+
+
+def _fold(outline: np.ndarray, size: int) -> np.ndarray:
+    """The outline that the same set has in ``size`` numbers, a power of two."""
+    return np.bitwise_xor.reduce(outline.reshape(-1, size), axis=0)
+
+
 def size_bands(n: int, percent: int) -> list[tuple[int, int]]:
     """Bands a set of ``n`` elements is compared in, each with its largest size. A
     band's limit is a few size ratios above the last; a set also joins the next
@@ -129,13 +143,14 @@ def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in small_batches(batches, "text", 1 << 19):
             rows = []
             for doc, s in zip(batch.column("id").to_pylist(), shingle_sets(batch.column("text"), words), strict=True):
-                sketch = _parity(mix(s) % np.uint64(_SKETCH), s, _SKETCH)
+                outline = _outline(s)
+                sketch = _fold(outline, _SKETCH)
                 blocks = block_keys(s, percent).view(np.int64) if len(s) else []
-                rows.append((doc, len(s), *_digest(s), sketch.tobytes(), blocks))
+                rows.append((doc, len(s), *_digest(s), sketch.tobytes(), outline.tobytes(), blocks))
             columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _FEATURES, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, schema=_FEATURES)
 
-    return map_texts(docs, describe, "id long, n long, d1 long, d2 long, sketch binary, blocks array<long>")
+    return map_texts(docs, describe, "id long, n long, d1 long, d2 long, sketch binary, outline binary, blocks array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -239,7 +254,7 @@ def similar_documents(
     classes = materialize(
         rows.where("n > 0")
         .groupBy("d1", "d2", "n")
-        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch"), F.first("blocks").alias("blocks"))
+        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("sketch", "outline", "blocks")))
         .withColumn("node", F.monotonically_increasing_id()),
         "shingle-classes",
     )
@@ -261,14 +276,14 @@ def similar_documents(
         .union(shared.where("size = 2").select("a", "b"))
         .distinct()
     )
-    stars = materialize(_possible(stars, short, percent), "hub-pairs")
+    stars = materialize(_possible(stars, classes, percent), "hub-pairs")
     links = _verified(stars, clean, classes, words, percent)
     labels = connected(links)
     label = F.coalesce("label", F.col("node"))
     labelled = members.join(labels, "node", "left").select("key", "size", "node", label.alias("label"))
     open_keys = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("key")
     more = _pairs_across(labelled.join(open_keys, "key", "left_semi").join(short, "node"), percent)
-    more = materialize(more.join(stars, ["a", "b"], "left_anti"), "further-pairs")
+    more = materialize(_possible(more.join(stars, ["a", "b"], "left_anti"), classes, percent), "further-pairs")
     if not more.isEmpty():
         labels = connected(links.union(_verified(more, clean, classes, words, percent)))
 
@@ -284,19 +299,23 @@ def similar_documents(
     )
 
 
-def _possible(pairs: DataFrame, short: DataFrame, percent: int) -> DataFrame:
-    """The pairs that the short sketches of the sets don't rule out."""
-    x = short.select(F.col("node").alias("a"), F.col("n").alias("n1"), F.col("sketch").alias("s1"))
-    y = short.select(F.col("node").alias("b"), F.col("n").alias("n2"), F.col("sketch").alias("s2"))
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that the outlines of the sets don't rule out."""
+    x = classes.select(F.col("node").alias("a"), F.col("n").alias("n1"), F.col("outline").alias("x"))
+    y = classes.select(F.col("node").alias("b"), F.col("n").alias("n2"), F.col("outline").alias("y"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            s1, s2 = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, _SKETCH) for c in ("s1", "s2"))
+            apart = []
+            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                size = min(len(x), len(y))
+                apart.append(int(np.bitwise_count(_fold(x, size) ^ _fold(y, size)).sum()))
             total = batch.column("n1").to_numpy() + batch.column("n2").to_numpy()
-            alike = np.bitwise_count(s1 ^ s2).sum(1) <= most_different(total, percent)
-            yield batch.select(["a", "b"]).filter(pa.array(alike))
+            yield batch.select(["a", "b"]).filter(pa.array(np.array(apart, np.int64) <= most_different(total, percent)))
 
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "n1", "n2", "s1", "s2").mapInArrow(keep, "a long, b long")
+    both = pairs.join(x, "a").join(y, "b").select("a", "b", "n1", "n2", "x", "y")
+    return map_texts(both, keep, "a long, b long")
 
 
 def drop_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
