@@ -61,7 +61,8 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     upto = np.searchsorted(text, np.arange(len(texts) + 1))
     runs = np.zeros(len(hashes), np.uint64)
     for i in range(words):
-        runs[: len(hashes) - i] = mix(runs[: len(hashes) - i] + hashes[i:])
+        n = max(0, len(hashes) - i)
+        runs[:n] = mix(runs[:n] + hashes[i:])
     for a, b in zip(upto[:-1].tolist(), upto[1:].tolist(), strict=True):
         if b - a >= words:
             yield np.unique(runs[a : b - words + 1])

@@ -58,3 +58,9 @@ def test_one_of_each_component_stays(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} >= {2, 9}
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text", ["one", "one two", "one two three", "one two three four"])
+def test_fewer_words_than_a_shingle_in_a_whole_batch(spark, text):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string").coalesce(1)
+    assert [tuple(r) for r in similar_documents(docs).collect()] == [(1, 1, 1)]
