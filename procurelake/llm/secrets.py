@@ -1,6 +1,8 @@
 """Secrets in texts, with false findings removed by a random forest.
 
-Candidates are long runs of letters, digits and ``+ / _ -`` with a digit in them.
+Candidates are values assigned to names such as password, secret, token or key,
+of any length and with any signs; runs that begin like a known kind of access key;
+and other long runs of letters, digits and ``+ / _ -`` with a digit in them.
 Most are not secrets (order numbers, hashes, card numbers), so a forest trained on
 labelled findings judges each one by its length, its changes between kinds of
 characters, how much of it is dictionary words, the path it was found under, and
@@ -25,7 +27,18 @@ from pyspark.sql import functions as F
 
 from procurelake.llm.common import materialize
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
+_NAME = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|credential|key)[A-Za-z0-9_.-]{0,32}[\"'\])]{0,2}\s{0,8}(?::=|=>|={1,3}|:)\s{0,8}"
+_AFTER_SIGN = r"(?<=[=:>]\s{0,8}[\"']?)"  # quickly rules out most places
+_ASSIGNED = "|".join(
+    [
+        rf"(?<={_NAME}\")[^\"\r\n]+(?=\")",
+        rf"(?<={_NAME}')[^'\r\n]+(?=')",
+        rf"(?<={_NAME}[\"']?)[^\s\"'=:>][^\s\"']*(?<![.,;)\]}}])",
+    ]
+)
+_KNOWN = r"(?:AKIA|ASIA)[A-Z0-9]{16}|(?:gh[oprsu]_|github_pat_|glpat-|xox[a-z]-|[rs]k_live_|[rs]k_test_|sk-|npm_|hf_|AIza)[A-Za-z0-9_-]{16,}"
+_LONG = r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
+CANDIDATE = rf"{_AFTER_SIGN}(?:{_ASSIGNED})|(?<![A-Za-z0-9+/_-])(?:{_KNOWN}|{_LONG})"
 CHANGES = r"(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"
 FEATURES = ["length", "changes", "digits", "kinds", "coverage", "path_rate", "most_telling", "least_telling"]
 
@@ -33,27 +46,31 @@ FEATURES = ["length", "changes", "digits", "kinds", "coverage", "path_rate", "mo
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """Every candidate: ``doc_id``, ``path``, ``place`` (word number), ``finding``
     and ``near``, up to four words next to it in lower case."""
-    words = F.split(F.col("text"), r"\s+")
     word = lambda i: F.get(F.col("words"), i)
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: word(i).rlike(CANDIDATE))
-    around = lambda i: F.array(
-        word(i - 2), word(i - 1), F.regexp_extract(word(i), r"^(.*?)[=:]", 1), F.get(F.col("words"), i + 1)
+    # The same text with a mark before each finding tells in which words they begin.
+    marked = F.regexp_replace(F.translate("text", "\1", "\2"), CANDIDATE, "\1$0")
+    marks = F.transform(F.split(marked, r"\s+"), lambda w, i: F.array_repeat(i, F.regexp_count(w, F.lit("\1"))))
+    around = lambda i, finding: F.array(
+        word(i - 2), word(i - 1), F.regexp_extract(word(i), r"^(.*?)[=:]", 1), word(i + F.regexp_count(finding, F.lit(r"\s+")) + 1)
     )
     letters = lambda w: F.lower(F.regexp_replace(w, r"[^\p{L}]", ""))
     return (
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(F.col(path_col), F.lit("")).alias("path"))
         .where(F.col("text").rlike(CANDIDATE))
-        .select("doc_id", "path", words.alias("words"))
         .select(
             "doc_id",
             "path",
-            F.explode(F.transform(places, lambda i: F.struct(i.alias("place"), word(i).alias("word"), around(i).alias("near")))).alias("c"),
+            F.split("text", r"\s+").alias("words"),
+            F.flatten(marks).alias("place"),
+            F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("finding"),
         )
+        .withColumn("c", F.arrays_zip("place", "finding"))
+        .select("doc_id", "path", F.explode(F.transform("c", lambda c: c.withField("near", around(c["place"], c["finding"])))).alias("c"))
         .select(
             "doc_id",
             "path",
             F.col("c.place").alias("place"),
-            F.explode(F.regexp_extract_all("c.word", F.lit(CANDIDATE), F.lit(0))).alias("finding"),
+            F.col("c.finding").alias("finding"),
             F.array_distinct(F.filter(F.transform("c.near", letters), lambda w: F.length(w) > 1)).alias("near"),
         )
     )
