@@ -22,12 +22,24 @@ from procurelake.llm.tokens import read_tokenizer, tokenizer_path
 RAW_BITS = 8.0
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` from identifier and text, since identifiers may be
+    null or repeated."""
+    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is no ``id`` of ``rejected``."""
+    keys = rejected.select(F.col("id").alias("row_key")).distinct()
+    return _with_row_key(docs).join(keys, "row_key", "left_anti").select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or in none of the languages known from
     ``lang``."""
-    found = identify_languages(docs, fit_on_documents(docs))
+    found = identify_languages(_with_row_key(docs), fit_on_documents(docs), id_col="row_key")
     unknown = (F.col("lang_pred") == UNDETERMINED) | (F.col("bits_per_byte") >= RAW_BITS)
-    return docs.join(found.where(unknown).select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found.where(unknown))
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,8 +51,8 @@ def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def keep_texts_without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    found = find_passages(docs, table(spark, data_dir, "benchmark")).where(F.size("spans") > 0)
-    return docs.join(found.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = find_passages(_with_row_key(docs), table(spark, data_dir, "benchmark"), id_col="row_key").where(F.size("spans") > 0)
+    return _without(docs, found)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
