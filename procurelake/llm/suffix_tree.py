@@ -136,7 +136,7 @@ class BlockModel:
 def _split(block: int, keys: np.ndarray, amounts: np.ndarray, part_bits: int) -> pa.Table:
     """A row for each part of the sorted ``keys``, told by their highest bits."""
     part, starts = np.unique(keys >> np.uint64(64 - part_bits), return_index=True)
-    ends = np.append(starts[1:], len(keys))
+    ends = np.append(starts, len(keys))[1:]
     exact = amounts.astype(np.float64)
     columns = [
         pa.array(part.astype(np.int32)), pa.array(np.full(len(part), block)),
