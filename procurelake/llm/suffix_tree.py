@@ -25,6 +25,7 @@ training texts every word is equally likely. An empty table gives no rows.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.llm.common import map_texts, materialize, mix, small_batches, table, text_bytes, word_hashes, word_spans
+from procurelake.llm.common import map_texts, materialize, mix, partitions, small_batches, table, text_bytes, word_hashes, word_spans
+from procurelake.session import new_run_dir
 
 #: A context seen n times gives the shorter one the weight of n ** SMOOTHING places,
 #: about as many as a frequent context has different words after it.
@@ -47,8 +49,8 @@ _BLOCKS = pa.schema(
         ("terms", pa.binary()), ("hashes", pa.binary()),
     ]
 )
-_ASK = "part int, block long, keys binary, amounts binary"
-_TOTALS = "block long, part int, totals binary, kinds long, amount double"
+_ASK = "part int, block long, n int, keys binary, amounts binary"
+_TOTALS = "block long, part int, n int, totals binary, kinds long, amount double"
 _RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -86,11 +88,12 @@ def text_blocks(docs: DataFrame, most_bytes: int = 1 << 23) -> DataFrame:
 
 
 class BlockModel:
-    """What one block knows of the tree. ``totals`` are the sums received so far;
-    ``ask`` is then what it needs summed next, or None if it can score its texts."""
+    """What one block knows of the tree. ``totals`` are the answers received so far:
+    counts, and which contexts gain enough. ``ask`` is then what it needs summed next, or
+    None if it can score its texts."""
 
     def __init__(
-        self, words: np.ndarray, sizes: np.ndarray, held_out: np.ndarray, totals: list[np.ndarray], unit: float, depth: int, least_gain: float
+        self, words: np.ndarray, sizes: np.ndarray, held_out: np.ndarray, totals: list[np.ndarray], unit: float, depth: int
     ) -> None:
         self.ask: tuple[np.ndarray, np.ndarray] | None = None
         text = np.repeat(np.arange(len(sizes)), sizes)
@@ -124,42 +127,48 @@ class BlockModel:
             weight = times**SMOOTHING
             left_out = (found - 1 + weight * shorter) / (times - 1 + weight)
             gain = np.log(np.where(learn, left_out, shorter) / shorter).astype(np.float32)
-            if (gains := total(before, gain)) is None:
+            if (enough := total(before, gain)) is None:
                 return
-            kept = gains >= least_gain
+            kept = enough > 0
             chance[use[kept]] = ((found + weight * shorter) / (times + weight))[kept]
             seen = np.zeros(len(words))
             seen[use] = found
         self.score = np.log(chance)
 
 
-def _split(block: int, keys: np.ndarray, amounts: np.ndarray, part_bits: int) -> pa.Table:
-    """A row for each part of the sorted ``keys``, told by their highest bits."""
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed bytes, those of equal weight next to each other."""
+    return pa.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, n * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
+
+
+def _split(block: int, keys: np.ndarray, amounts: np.ndarray, part_bits: int, key_bits: int) -> pa.Table:
+    """A row for each part of the sorted ``keys``, told by their highest bits. Of the
+    bits after these, ``key_bits`` are sent."""
     part, starts = np.unique(keys >> np.uint64(64 - part_bits), return_index=True)
     ends = np.append(starts, len(keys))[1:]
-    exact = amounts.astype(np.float64)
+    keys = (keys << np.uint64(part_bits)) >> np.uint64(64 - key_bits)
     columns = [
-        pa.array(part.astype(np.int32)), pa.array(np.full(len(part), block)),
-        *(pa.array([a[s:e].tobytes() for s, e in zip(starts, ends, strict=True)], pa.binary()) for a in (keys, exact)),
+        pa.array(part.astype(np.int32)), pa.array(np.full(len(part), block)), pa.array((ends - starts).astype(np.int32)),
+        *(pa.array([_pack(a[s:e]) for s, e in zip(starts, ends, strict=True)], pa.binary()) for a in (keys, amounts.astype(float))),
     ]
-    return pa.table(columns, ["part", "block", "keys", "amounts"])
-
-
-def _add_up(rows: pa.Table) -> pa.Table:
-    """All blocks' entries of one part: to each block the totals of its own keys."""
-    keys = [np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]
-    amounts = np.concatenate([np.frombuffer(a, np.float64) for a in rows["amounts"].to_pylist()])
-    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(at, amounts, len(distinct))
-    totals = np.split(sums[at], np.cumsum([len(k) for k in keys])[:-1])
-    first = np.arange(len(keys)) == 0
-    return pa.table(
-        [
-            rows["block"], rows["part"], pa.array([t.tobytes() for t in totals], pa.binary()),
-            pa.array(np.where(first, (sums > 0).sum(), 0)), pa.array(np.where(first, sums.sum(), 0.0)),
-        ],
-        ["block", "part", "totals", "kinds", "amount"],
-    )
+    return pa.table(columns, ["part", "block", "n", "keys", "amounts"])
+
+
+def _bucketed(blocks: DataFrame) -> DataFrame:
+    """``blocks`` written in buckets, so that later joins by block don't move them. Only
+    tables can have buckets; this one's entry leaves the catalog at once."""
+    spark, name = blocks.sparkSession, f"text_blocks_{uuid.uuid4().hex}"
+    writer = blocks.write.bucketBy(partitions(spark), "block").option("path", new_run_dir(spark, "text-blocks"))
+    writer.option("compression", "zstd").saveAsTable(name)
+    written = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return written
 
 
 def score_texts(
@@ -174,7 +183,7 @@ def score_texts(
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out")
     )
-    blocks = materialize(text_blocks(rows), "text-blocks")
+    blocks = _bucketed(text_blocks(rows))
     words = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
     part_bits = (words >> 21).bit_length()  # at most about two million keys a part
     totals, train_tokens, unit = None, 0, 0.0
@@ -182,14 +191,36 @@ def score_texts(
     def model(block: pa.Table, received: pa.Table) -> BlockModel:
         received = received.sort_by([("step", "ascending"), ("part", "ascending")])
         steps = received["step"].to_numpy()
-        sums = [np.frombuffer(t, float) for t in received["totals"].to_pylist()]
+        sums = [_unpack(t, n, float) for t, n in zip(received["totals"].to_pylist(), received["n"].to_pylist(), strict=True)]
         known = [np.concatenate([s for s, k in zip(sums, steps, strict=True) if k == step] or [np.empty(0)]) for step in range(step_now)]
         hashes, terms = np.frombuffer(block["hashes"][0].as_py(), np.uint64), np.frombuffer(block["terms"][0].as_py(), np.uint32)
         sizes, held = (pc.list_flatten(block[c]).to_numpy() for c in ("sizes", "held_out"))
-        return BlockModel(hashes[terms], sizes, held, known, unit, depth, least_gain)
+        return BlockModel(hashes[terms], sizes, held, known, unit, depth)
 
     def ask(block: pa.Table, received: pa.Table) -> pa.Table:
-        return _split(block["block"][0].as_py(), *model(block, received).ask, part_bits)
+        # Words are told apart exactly. With 40 bits, about two in a million contexts are mistaken.
+        return _split(block["block"][0].as_py(), *model(block, received).ask, part_bits, 40 if step_now else 64)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        """All blocks' entries of one part: to each block the totals of its own keys, or
+        for gains whether they suffice."""
+        sizes = rows["n"].to_pylist()
+        keys, amounts = (
+            np.concatenate([_unpack(x, n, kind) for x, n in zip(rows[c].to_pylist(), sizes, strict=True)])
+            for c, kind in (("keys", np.uint64), ("amounts", float))
+        )
+        distinct, at = np.unique(keys, return_inverse=True)
+        sums = np.bincount(at, amounts, len(distinct))
+        answer = (sums >= least_gain).astype(float) if step_now and step_now % 2 == 0 else sums
+        totals = [_pack(t) for t in np.split(answer[at], np.cumsum(sizes)[:-1])]
+        first = np.arange(len(sizes)) == 0
+        return pa.table(
+            [
+                rows["block"], rows["part"], rows["n"], pa.array(totals, pa.binary()),
+                pa.array(np.where(first, (sums > 0).sum(), 0)), pa.array(np.where(first, sums.sum(), 0.0)),
+            ],
+            ["block", "part", "n", "totals", "kinds", "amount"],
+        )
 
     def score(block: pa.Table, received: pa.Table) -> pa.Table:
         found = model(block, received)
@@ -203,7 +234,7 @@ def score_texts(
     nothing = docs.sparkSession.createDataFrame([], "step int, " + _TOTALS)
     for step_now in range(1 + 2 * depth):
         sent = blocks.groupBy("block").cogroup((totals or nothing).groupBy("block")).applyInArrow(ask, _ASK)
-        new = materialize(sent.groupBy("part").applyInArrow(_add_up, _TOTALS), "totals").withColumn("step", F.lit(step_now))
+        new = materialize(sent.groupBy("part").applyInArrow(add_up, _TOTALS), "totals").withColumn("step", F.lit(step_now))
         if step_now == 0:
             kinds, train_tokens = new.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("amount"), F.lit(0)).cast("long")).first()
             unit = math.log(train_tokens + kinds + 1)
