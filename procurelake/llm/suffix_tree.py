@@ -93,7 +93,7 @@ class BlockModel:
     None if it can score its texts."""
 
     def __init__(
-        self, words: np.ndarray, sizes: np.ndarray, held_out: np.ndarray, totals: list[np.ndarray], unit: float, depth: int
+        self, hashes: np.ndarray, terms: np.ndarray, sizes: np.ndarray, held_out: np.ndarray, totals: list[np.ndarray], unit: float, depth: int
     ) -> None:
         self.ask: tuple[np.ndarray, np.ndarray] | None = None
         text = np.repeat(np.arange(len(sizes)), sizes)
@@ -101,38 +101,41 @@ class BlockModel:
         place_in_text = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         received = iter(totals)
 
-        def total(keys: np.ndarray, amounts: np.ndarray) -> np.ndarray | None:
-            """For each place the total of its key over all blocks, if known."""
-            distinct, at = np.unique(keys, return_inverse=True)
+        def total(keys: np.ndarray, at: np.ndarray, amounts: np.ndarray) -> np.ndarray | None:
+            """For each amount the answer to its key, the one at ``at``, if known."""
+            used = np.zeros(len(keys), bool)
+            used[at] = True
             answer = next(received, None)
             if answer is None:
-                self.ask = distinct, np.bincount(at, amounts, len(distinct))
+                self.ask = keys[used], np.bincount(at, amounts, len(keys))[used]
                 return None
-            return answer[at]
+            every = np.zeros(len(keys))
+            every[used] = answer
+            return every[at]
 
-        if (counts := total(words, learned)) is None:
+        if (seen := total(hashes, terms, learned)) is None:
             return
-        self.known = counts > 0
-        self.base = np.log(counts + 1) - unit
+        self.known = seen > 0
+        self.base = np.log(seen + 1) - unit
         chance = np.exp(self.base)
-        context, seen = words, counts
+        # Runs of words that end at each word: their keys, which one it is, how often seen.
+        runs, run = hashes, terms.astype(np.int64)
         for length in range(1, depth + 1):
             # The context before a word is the run that ends at the word before.
-            context, seen = np.roll(context, 1), np.roll(seen, 1)
-            use = np.flatnonzero((place_in_text >= length) & (seen > 1))
-            before, times, shorter, learn = context[use], seen[use], chance[use], learned[use]
-            context = mix(context * np.uint64(3) + words)
-            if (found := total(context[use], learn)) is None:
+            use = np.flatnonzero((place_in_text[1:] >= length) & (seen[:-1] > 1)) + 1
+            before, times, shorter, learn = run[use - 1], seen[use - 1], chance[use], learned[use]
+            longer, at = np.unique(mix(runs[before] * np.uint64(3) + hashes[terms[use]]), return_inverse=True)
+            if (found := total(longer, at, learn)) is None:
                 return
             weight = times**SMOOTHING
             left_out = (found - 1 + weight * shorter) / (times - 1 + weight)
             gain = np.log(np.where(learn, left_out, shorter) / shorter).astype(np.float32)
-            if (enough := total(before, gain)) is None:
+            if (enough := total(runs, before, gain)) is None:
                 return
             kept = enough > 0
             chance[use[kept]] = ((found + weight * shorter) / (times + weight))[kept]
-            seen = np.zeros(len(words))
-            seen[use] = found
+            runs, run, seen = longer, np.zeros(len(terms), np.int64), np.zeros(len(terms))
+            run[use], seen[use] = at, found
         self.score = np.log(chance)
 
 
@@ -195,7 +198,7 @@ def score_texts(
         known = [np.concatenate([s for s, k in zip(sums, steps, strict=True) if k == step] or [np.empty(0)]) for step in range(step_now)]
         hashes, terms = np.frombuffer(block["hashes"][0].as_py(), np.uint64), np.frombuffer(block["terms"][0].as_py(), np.uint32)
         sizes, held = (pc.list_flatten(block[c]).to_numpy() for c in ("sizes", "held_out"))
-        return BlockModel(hashes[terms], sizes, held, known, unit, depth)
+        return BlockModel(hashes, terms, sizes, held, known, unit, depth)
 
     def ask(block: pa.Table, received: pa.Table) -> pa.Table:
         # Words are told apart exactly. With 40 bits, about two in a million contexts are mistaken.
