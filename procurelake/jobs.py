@@ -22,8 +22,12 @@ from procurelake.operators import (
     forecasting,
     kpis,
     planning,
+    profile,
+    purchasing,
     quality,
+    receipts,
     reports,
+    versions,
 )
 from procurelake.operators.enrichment import DEFAULTS, Thresholds
 from procurelake.operators.star_schema import write_star_schema
@@ -407,9 +411,7 @@ def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all eight tables as Parquet (orders partitioned by year) over the
     earlier ones and count the rows each folder holds when read back."""
     out = feed_io.job_dir(spark, data_dir, "parquet-exports")
-    pipeline.write_tables(spark, _feeds(spark, data_dir), out)
-    back = {n: spark.read.parquet(f"{out}/{n}") for n in CURATED_ORDER}
-    return sinks.row_counts(back, list(CURATED_ORDER))
+    return sinks.row_counts(pipeline.write_tables(spark, _feeds(spark, data_dir), out), list(CURATED_ORDER))
 
 
 def reload_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,6 +443,86 @@ def conform_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_star_schema(_curated(spark, data_dir), STAR_LOAD_TIME, feed_io.job_dir(spark, data_dir, "star-schema"))
 
 
+# Deliveries, purchasing and master data ---------------------------------------
+
+
+def _receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return receipts.clean_receipts(feed_io.read_feed(spark, data_dir, "goods_receipts"))
+
+
+def order_receipt_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What arrived of every order, and whether it is what was ordered. Receipts without an
+    order or a quantity also go to a quarantine table beside the job's other files."""
+    received = _receipts(spark, data_dir)
+    quarantine = f"{feed_io.job_dir(spark, data_dir, 'receipt-matching')}/quarantine"
+    sinks.write_parquet(receipts.incomplete_receipts(received), quarantine)
+    return receipts.match_receipts(cleaning.clean_orders(feed_io.read_feed(spark, data_dir, "purchase_orders")), received)
+
+
+def supplier_otif_in_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders delivered on time and in full, per supplier and month, against the 90% target."""
+    c = _curated(spark, data_dir)
+    return receipts.otif_in_full(c["orders"], _receipts(spark, data_dir), c["suppliers"])
+
+
+def supplier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each supplier's master record, with its range in the feed."""
+    return versions.supplier_history(feed_io.read_feed(spark, data_dir, "suppliers"))
+
+
+def delivery_kpis_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly delivery KPIs as first reported and after all order revisions."""
+    return versions.restated_delivery_kpis(feed_io.read_feed(spark, data_dir, "purchase_orders"))
+
+
+def dashboard_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline figures for every choice of year and region."""
+    c = _curated(spark, data_dir)
+    return dashboard.filter_cube(c["orders"], c["suppliers"])
+
+
+def product_abc_xyz(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products classed by share of spend and steadiness of demand."""
+    c = _curated(spark, data_dir)
+    return purchasing.product_abc_xyz(c["orders"], c["products"])
+
+
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to reorder: demand over the delivery time against stock and open orders."""
+    c = _curated(spark, data_dir)
+    return purchasing.replenishment_plan(c["products"], c["inventory"], c["orders"])
+
+
+def sourcing_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying each product from its cheapest sound supplier would have saved."""
+    c = _curated(spark, data_dir)
+    return purchasing.sourcing_savings(c["orders"], c["suppliers"], c["products"])
+
+
+def demand_forecast_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly forecast of ordered units for every product, October 2024 to March 2025."""
+    c = _curated(spark, data_dir)
+    return forecasting.demand_forecast_by_product(c["orders"], c["products"])
+
+
+def double_order_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders probably placed twice under different numbers."""
+    return purchasing.double_order_suspects(_curated(spark, data_dir)["orders"])
+
+
+def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, nulls, blanks, distinct and unreadable values of every raw column."""
+    return profile.profile_feeds(_feeds(spark, data_dir))
+
+
+def threshold_change_impact(
+    spark: SparkSession, data_dir: str, current: Thresholds = DEFAULTS, proposed: Thresholds = profile.PROPOSED
+) -> DataFrame:
+    """How many flags would change under proposed thresholds."""
+    c = _curated(spark, data_dir)
+    return profile.threshold_change_impact(c["suppliers"], c["inventory"], c["orders"], current, proposed)
+
+
 # Upserts, streams and incremental refresh -----------------------------------
 # Each keeps its table and its progress in a lasting folder: a second call takes
 # up only what has arrived since.
@@ -680,6 +762,16 @@ WAREHOUSE_REBALANCING_CANDIDATES_SQL = CURATED_WITH + planning.WAREHOUSE_REBALAN
 CARRIER_COST_PER_UNIT_SQL = CURATED_WITH + planning.CARRIER_COST_PER_UNIT_SQL_TAIL
 OPEN_ORDER_AGEING_SQL = CURATED_WITH + planning.OPEN_ORDER_AGEING_SQL_TAIL
 SUPPLIER_PRICE_VARIANCE_SQL = CURATED_WITH + planning.SUPPLIER_PRICE_VARIANCE_SQL_TAIL
+ORDER_RECEIPT_MATCHING_SQL = CURATED_WITH + receipts.MATCH_RECEIPTS_SQL_TAIL
+SUPPLIER_OTIF_IN_FULL_SQL = CURATED_WITH + receipts.OTIF_IN_FULL_SQL_TAIL
+SUPPLIER_HISTORY_SQL = CURATED_WITH + versions.SUPPLIER_HISTORY_SQL_TAIL
+DELIVERY_KPIS_RESTATED_SQL = CURATED_WITH + versions.RESTATED_DELIVERY_KPIS_SQL_TAIL
+DASHBOARD_FILTER_CUBE_SQL = CURATED_WITH + dashboard.FILTER_CUBE_SQL_TAIL
+PRODUCT_ABC_XYZ_SQL = CURATED_WITH + purchasing.PRODUCT_ABC_XYZ_SQL_TAIL
+REPLENISHMENT_PLAN_SQL = CURATED_WITH + purchasing.REPLENISHMENT_PLAN_SQL_TAIL
+SOURCING_SAVINGS_SQL = CURATED_WITH + purchasing.SOURCING_SAVINGS_SQL_TAIL
+DOUBLE_ORDER_SUSPECTS_SQL = CURATED_WITH + purchasing.DOUBLE_ORDER_SUSPECTS_SQL_TAIL
+THRESHOLD_CHANGE_IMPACT_SQL = CURATED_WITH + profile.THRESHOLD_CHANGE_IMPACT_SQL_TAIL
 EXTRACT_SOURCES_SQL = "\nUNION ALL ".join(
     f"SELECT '{name}' AS source, CAST(count(*) AS BIGINT) AS n_rows, "
     f"CAST((SELECT count(*) FROM (DESCRIBE {name})) AS INTEGER) AS n_columns FROM {name}"

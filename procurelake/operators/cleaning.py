@@ -70,7 +70,13 @@ def _first_per_normalised_id(raw: DataFrame, key: str) -> DataFrame:
 def clean_suppliers(raw: DataFrame) -> DataFrame:
     """Normalised ids, title-cased names, parsed dates and flags, clipped rates,
     one row per supplier."""
-    return _first_per_normalised_id(raw, "supplier_id").select(
+    return supplier_rows(_first_per_normalised_id(raw, "supplier_id"))
+
+
+def supplier_rows(rows: DataFrame, *keep: str) -> DataFrame:
+    """Row-level cleaning of supplier rows whose id is normalised already."""
+    return rows.select(
+        *keep,
         "supplier_id",
         title_case("supplier_name").alias("supplier_name"),
         "region",
@@ -115,9 +121,9 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_order_rows(raw: DataFrame, key_normalised: bool = False) -> DataFrame:
+def typed_order_rows(raw: DataFrame, key_normalised: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Row-level cleaning of order feed rows (no deduplication); keeps the feed
-    bookkeeping columns ``received_at`` and ``ingest_seq``."""
+    bookkeeping columns ``received_at`` and ``ingest_seq``, and those in ``keep``."""
     return raw.select(
         (F.col("order_id") if key_normalised else normalise_id("order_id")).alias("order_id"),
         normalise_id("supplier_id").alias("supplier_id"),
@@ -132,6 +138,7 @@ def typed_order_rows(raw: DataFrame, key_normalised: bool = False) -> DataFrame:
         "carrier",
         "received_at",
         "ingest_seq",
+        *keep,
     )
 
 

@@ -160,3 +160,40 @@ TOP_SUPPLIERS_BY_OTIF_SQL_TAIL = """SELECT * FROM (
 
 TABLE_PREVIEW_SQL_TAIL = """SELECT *, (SELECT count(*) FROM enrich_orders) AS total_rows
 FROM enrich_orders ORDER BY order_id LIMIT 500"""
+
+
+def filter_cube(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Headline figures for every choice of year and region. ``all_years`` and
+    ``all_regions`` mark totals, which keeps them apart from orders without a region.
+
+    Orders are added up per supplier and year first; only these sums are expanded."""
+    late = F.when(F.col("delay_days") > 0, F.col("delay_days"))
+    per_supplier = (
+        orders.where("order_year is not null")
+        .groupBy("supplier_id", "order_year")
+        .agg(
+            F.count(F.lit(1)).alias("n"), F.sum("order_value").alias("value"), F.count_if("is_on_time").alias("on_time"),
+            F.count_if(F.col("status") == "Delivered").alias("delivered"), F.count_if(F.col("status") == "Cancelled").alias("cancelled"),
+            F.sum(late).alias("late_days"), F.count(late).alias("late"),
+        )
+        .join(suppliers.select("supplier_id", "region"), "supplier_id", "left")
+    )
+    share = lambda c: F.sum(c) / F.sum("n")
+    return per_supplier.cube("order_year", "region").agg(
+        (F.grouping("order_year") == 1).alias("all_years"), (F.grouping("region") == 1).alias("all_regions"),
+        F.sum("n").alias("total_orders"), F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(31,2)").alias("total_order_value"),
+        F.count_distinct("supplier_id").alias("n_suppliers"), share("on_time").alias("on_time_rate"),
+        share("delivered").alias("delivery_rate"), share("cancelled").alias("cancellation_rate"),
+        F.try_divide(F.sum("late_days"), F.sum("late")).alias("avg_late_delay"),
+    ).select(
+        "all_years", "order_year", "all_regions", "region", "total_orders", "total_order_value", "n_suppliers",
+        "on_time_rate", "delivery_rate", "cancellation_rate", "avg_late_delay",
+    )
+
+
+FILTER_CUBE_SQL_TAIL = """SELECT grouping(order_year) = 1 AS all_years, order_year, grouping(region) = 1 AS all_regions, region, count(*) AS total_orders,
+       CAST(coalesce(sum(order_value), 0) AS DECIMAL(31,2)) AS total_order_value, count(DISTINCT o.supplier_id) AS n_suppliers,
+       count_if(is_on_time) / count(*) AS on_time_rate, count_if(coalesce(status = 'Delivered', false)) / count(*) AS delivery_rate,
+       count_if(coalesce(status = 'Cancelled', false)) / count(*) AS cancellation_rate, avg(delay_days) FILTER (delay_days > 0) AS avg_late_delay
+FROM enrich_orders o LEFT JOIN clean_suppliers s ON o.supplier_id = s.supplier_id
+WHERE order_year IS NOT NULL GROUP BY CUBE (order_year, region) HAVING count(*) > 0"""

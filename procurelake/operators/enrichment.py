@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelake.operators.cleaning import INVENTORY_COLUMNS
@@ -39,6 +39,17 @@ def risk_flag(defect_rate, on_time_rate, t: Thresholds = DEFAULTS):
     )
 
 
+def critical_delay(t: Thresholds = DEFAULTS) -> Column:
+    """Whether an order is late by more days than its threshold."""
+    return F.coalesce(F.col("delay_days") > t.critical_delay_days, F.lit(False))
+
+
+def low_stock(t: Thresholds = DEFAULTS) -> Column:
+    """Whether a stock row holds less than its share of the safety stock."""
+    least = F.lit(t.low_stock_factor).cast("decimal(2,1)") * F.col("safety_stock")
+    return F.coalesce(F.col("available_qty") < least, F.lit(False))
+
+
 def flag_suppliers(suppliers: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     """Cleaned suppliers with ``risk_flag`` appended."""
     return suppliers.withColumn("risk_flag", risk_flag("defect_rate", "on_time_rate", t))
@@ -59,7 +70,7 @@ def enrich_orders(orders: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     ).withColumns(
         {
             "is_on_time": F.coalesce(F.col("delay_days") == 0, F.lit(True)),
-            "is_delayed_critical": F.coalesce(F.col("delay_days") > t.critical_delay_days, F.lit(False)),
+            "is_delayed_critical": critical_delay(t),
             "order_year": F.year("order_date"),
             "order_month": F.month("order_date"),
             "order_quarter": F.quarter("order_date"),
@@ -88,10 +99,7 @@ def enrich_inventory(inventory: DataFrame, products: DataFrame, t: Thresholds =
     ).withColumns(
         {
             "stock_value": F.col("available_qty") * F.coalesce(F.col("unit_cost"), F.lit(0).cast("decimal(10,2)")),
-            "is_low_stock": F.coalesce(
-                F.col("available_qty") < F.lit(t.low_stock_factor).cast("decimal(2,1)") * F.col("safety_stock"),
-                F.lit(False),
-            ),
+            "is_low_stock": low_stock(t),
             "is_stockout": F.coalesce(F.col("available_qty") == 0, F.lit(False)),
         }
     )

@@ -14,8 +14,7 @@ import hashlib
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelake.session import checkpoint_root
@@ -84,8 +83,8 @@ def model_frame(orders: DataFrame, suppliers: DataFrame, products: DataFrame) ->
 
 def target_encodings(train: DataFrame) -> tuple[dict[str, DataFrame], Column]:
     """Smoothed late rate of each group seen in training, and the overall rate
-    (a scalar subquery) that unseen groups fall back to."""
-    prior = train.agg(F.avg("label")).scalar()
+    that unseen groups fall back to (null without training rows)."""
+    prior = F.lit(train.agg(F.avg("label")).first()[0]).cast("double")
     tables = {}
     for name, keys in ENCODED_GROUPS.items():
         tables[name] = (
@@ -122,7 +121,8 @@ def model_version(train_rows: int) -> str:
 def late_delivery_model(orders: DataFrame, suppliers: DataFrame, products: DataFrame) -> tuple[DataFrame, str]:
     """Fit on orders placed before the scoring start, score the rest.
 
-    Returns (order_id, p_late) for every scored order and the model version.
+    Returns (order_id, p_late) for every scored order and the model version. Without
+    both late and punctual orders to learn from, every order gets the overall rate.
     """
     # Training rows, scored rows and the five encodings all read this frame;
     # checkpointing it in the shared folder derives the cleaned orders once.
@@ -143,11 +143,16 @@ def late_delivery_model(orders: DataFrame, suppliers: DataFrame, products: DataF
     # The encoded training rows feed the scaler and every optimiser iteration;
     # a reliable checkpoint computes them once and keeps retries short.
     encoded_train = apply_encodings(train, tables, prior).checkpoint()
-    model = pipeline.fit(encoded_train)
     version = model_version(encoded_train.count())
-    scored = model.transform(apply_encodings(score, tables, prior))
-    p_late = vector_to_array("probability")[1]
-    return scored.select("order_id", p_late.alias("p_late")), version
+    if encoded_train.select("label").distinct().count() < 2:
+        return score.select("order_id", F.coalesce(prior, F.lit(0.0)).alias("p_late")), version
+    model = pipeline.fit(encoded_train)
+    scaler, regression = model.stages[1:]
+    # The fitted line as a plain expression: scoring needs no model objects in its plan.
+    weights = zip(features, regression.coefficients, scaler.std, strict=True)
+    line = sum((F.col(f) * float(w / s) for f, w, s in weights if s > 0), F.lit(float(regression.intercept)))
+    p_late = 1 / (1 + F.exp(-line))
+    return apply_encodings(score, tables, prior).select("order_id", p_late.alias("p_late")), version
 
 
 FORECAST_START = dt.datetime(2024, 10, 1)
@@ -247,3 +252,48 @@ def demand_forecast_monthly(orders: DataFrame, products: DataFrame) -> DataFrame
         F.col("order_month").cast("int"),
         F.greatest(units, F.lit(0.0)).cast("double").alias("forecast_units"),
     )
+
+
+PRODUCT_MONTHS = ((2024, 10), (2024, 11), (2024, 12), (2025, 1), (2025, 2), (2025, 3))
+#: Months of its category's demand that a product's own record is weighed with.
+CATEGORY_MONTHS = 1.0
+
+
+def demand_forecast_by_product(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Forecast units for every product ordered before October 2024: the rest of 2024 from
+    what was known by then, and the first quarter of 2025 from all orders.
+
+    Most products sell in few months, so one month says little about another. A product's
+    level is its mean over the last twelve months, with months without orders as zero and
+    drawn slightly towards the products of its category. All products together give the
+    calendar months their seasonal weights."""
+    known = products.where("product_id is not null").select("product_id", "category")
+    month = F.col("order_year") * 12 + F.col("order_month") - 1
+    checkpoint_root(orders.sparkSession)
+    monthly = (
+        orders.where("order_year is not null").groupBy("product_id", month.alias("month"))
+        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("units"))
+        .join(known, "product_id").checkpoint()
+    )
+    cutoff = FORECAST_START.year * 12 + FORECAST_START.month - 1
+    listed = monthly.where(F.col("month") < cutoff).select("product_id", "category").distinct()
+    forecasts = []
+    for end, months in ((cutoff, PRODUCT_MONTHS[:3]), (cutoff + 3, PRODUCT_MONTHS[3:])):
+        before = monthly.where(F.col("month") < end)
+        years = F.floor((F.lit(end - 1) - F.col("month")) / 12)
+        season = (  # each month's share of its own twelve months, over all full years
+            before.groupBy("month").agg(F.sum("units").alias("units"))
+            .withColumn("share", F.try_divide("units", F.avg("units").over(Window.partitionBy(years))))
+            .groupBy((F.col("month") % 12 + 1).alias("order_month")).agg(F.avg("share").alias("weight"))
+        )
+        recent = before.where(F.col("month") >= end - 12).groupBy("product_id").agg((F.sum("units") / 12).alias("own"))
+        levels = listed.join(recent, "product_id", "left").fillna({"own": 0.0})
+        usual = levels.groupBy("category").agg(F.avg("own").alias("usual")).withColumnRenamed("category", "_category")
+        level = (F.col("own") * 12 + F.col("usual") * CATEGORY_MONTHS) / (12 + CATEGORY_MONTHS)
+        ahead = F.inline(F.array(*(F.struct(F.lit(y).alias("order_year"), F.lit(m).alias("order_month")) for y, m in months)))
+        forecasts.append(
+            levels.join(usual, F.col("category").eqNullSafe(F.col("_category"))).select("product_id", level.alias("level"), ahead)
+            .join(F.broadcast(season), "order_month", "left")
+            .select("product_id", "order_year", "order_month", (F.col("level") * F.coalesce("weight", F.lit(1.0))).alias("forecast_units"))
+        )
+    return forecasts[0].union(forecasts[1])

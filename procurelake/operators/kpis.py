@@ -19,7 +19,7 @@ def _sum0(c: str, dtype: str):
     return F.coalesce(F.sum(c), F.lit(0).cast(dtype))
 
 
-def _ratio4(num: str, den: str):
+def ratio4(num: str, den: str):
     return round_half_even(F.try_divide(F.col(num).cast("double"), F.col(den).cast("double")), 4)
 
 
@@ -43,7 +43,7 @@ def supplier_kpis(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
             F.count_if("is_delayed_critical").alias("critical_delays"),
             _sum0("freight_cost", "decimal(20,2)").alias("total_freight"),
         )
-        .withColumn("otif_rate", _ratio4("on_time_orders", "total_orders"))
+        .withColumn("otif_rate", ratio4("on_time_orders", "total_orders"))
     )
     attrs = suppliers.select("supplier_id", "supplier_name", "region", "tier", "risk_flag")
     return monthly.join(attrs, "supplier_id", "left")
@@ -62,7 +62,7 @@ def inventory_kpis(inventory: DataFrame) -> DataFrame:
             F.count_if("is_stockout").alias("stockout_items"),
             F.avg("quantity_on_hand").alias("avg_qty_on_hand"),
         )
-        .withColumn("stockout_pct", _ratio4("stockout_items", "total_skus"))
+        .withColumn("stockout_pct", ratio4("stockout_items", "total_skus"))
     )
 
 
@@ -82,8 +82,8 @@ def delivery_kpis(orders: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "delivery_rate": _ratio4("delivered", "total_orders"),
-                "cancellation_rate": _ratio4("cancelled", "total_orders"),
+                "delivery_rate": ratio4("delivered", "total_orders"),
+                "cancellation_rate": ratio4("cancelled", "total_orders"),
             }
         )
     )

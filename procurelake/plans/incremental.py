@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from procurelake.operators.cleaning import keep_first, typed_order_rows
 from procurelake.operators.enrichment import enrich_orders
 from procurelake.sources.feeds import read_feed
+from procurelake.sources.schemas import CURATED_SCHEMAS
 from procurelake.sources.sinks import path_exists, read_text, write_text
 from procurelake.streaming.order_streams import DELIVERY_PARTS, delivery_kpis_from, delivery_parts
 
@@ -106,6 +107,9 @@ KPI_COLUMNS = [
 
 
 def read_kpis(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(f"{state}/delivery_kpis").select(
+    """The table as of the last refresh; without rows if no refresh has found any."""
+    if not path_exists(spark, f"{state}/delivery_kpis"):
+        return spark.createDataFrame([], CURATED_SCHEMAS["delivery_kpis"])
+    return spark.read.schema(CURATED_SCHEMAS["delivery_kpis"]).parquet(f"{state}/delivery_kpis").select(
         F.col("order_year").cast("int"), F.col("order_month").cast("int"), *KPI_COLUMNS[2:]
     )

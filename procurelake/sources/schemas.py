@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw feeds and of the curated tables.
+"""Declared schemas of the raw feeds and of the curated tables.
 
 Raw feeds are read with these schemas so columns bind by name, never by
 position; values that need lenient parsing (dates, money text, flags) arrive as
@@ -43,9 +43,14 @@ RAW_SCHEMAS: dict[str, str] = {
         "warehouse_id string, city string, capacity_units int, utilization_pct double, "
         "manager string"
     ),
+    "goods_receipts": _schema(
+        "receipt_id bigint, order_id string, warehouse_id string, delivered_on date, "
+        "delivered_quantity int"
+    ),
 }
 
-SOURCE_NAMES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+#: The feeds of the nightly job. Goods receipts are read by the reports on deliveries.
+SOURCE_NAMES: tuple[str, ...] = ("suppliers", "products", "inventory", "purchase_orders", "warehouses")
 
 CLEAN_ORDER_COLUMNS = (
     "order_id string, supplier_id string, product_id string, order_date timestamp_ntz, "

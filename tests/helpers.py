@@ -16,7 +16,7 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-FEEDS = ("suppliers", "products", "inventory", "purchase_orders", "warehouses")
+FEEDS = ("suppliers", "products", "inventory", "purchase_orders", "warehouses", "goods_receipts")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
