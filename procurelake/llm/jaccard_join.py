@@ -11,10 +11,12 @@ are.
 1. Documents with equal sets become one class.
 2. In each group of classes that share a block, every class is compared with one
    hub, the class with the most copies, and links are verified on the sets.
-3. Groups whose classes are not yet all connected are searched for further pairs
-   across components; large groups are split over several tasks.
+3. In groups whose classes are not yet all connected, each class proposes its nearest
+   partner in another component. This is repeated while it connects any.
+4. What may still be similar across components is compared in full. Large groups are
+   split over several tasks.
 
-Sketches of the whole sets rule out nearly all pairs that are not similar, so few
+Outlines of the whole sets rule out nearly all pairs that are not similar, so few
 sets are read and moved to verify the others.
 
 So no link between different texts is lost, though copies are never paired with
@@ -45,10 +47,10 @@ from procurelake.llm.common import (
 from procurelake.llm.components import connected
 
 _WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
-_SKETCH = 8  # 64-bit numbers
+_SHORTEST = 8  # 64-bit numbers in an outline
 _LAST = (1 << 63) - 1
 _FEATURES = pa.schema(
-    [("id", pa.int64()), ("n", pa.int64()), ("d1", pa.int64()), ("d2", pa.int64()), ("sketch", pa.binary()), ("outline", pa.binary()), ("blocks", pa.list_(pa.int64()))]
+    [("id", pa.int64()), ("row", pa.int64()), ("n", pa.int64()), ("d1", pa.int64()), ("d2", pa.int64()), ("outline", pa.binary()), ("blocks", pa.list_(pa.int64()))]
 )
 
 
@@ -93,9 +95,9 @@ def _parity(place: np.ndarray, shingles: np.ndarray, size: int) -> np.ndarray:
 
 
 def _outline(shingles: np.ndarray) -> np.ndarray:
-    """A parity sketch of one to two bits per shingle, and at least ``_SKETCH``
+    """A parity sketch of one to two bits per shingle, and at least ``_SHORTEST``
     numbers. Two sets differ in no fewer shingles than their outlines in bits."""
-    size = max(_SKETCH, 1 << (len(shingles) // 32).bit_length() >> 1)
+    size = max(_SHORTEST, 1 << (len(shingles) // 32).bit_length() >> 1)
     return _parity(mix(shingles) % np.uint64(size), shingles, size)
 
 
@@ -143,15 +145,13 @@ def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 1 << 19):
             rows = []
-            for doc, s in zip(batch.column("id").to_pylist(), shingle_sets(batch.column("text"), words), strict=True):
-                outline = _outline(s)
-                sketch = _fold(outline, _SKETCH)
+            for doc, row, s in zip(*(batch.column(c).to_pylist() for c in ("id", "row")), shingle_sets(batch.column("text"), words), strict=True):
                 blocks = block_keys(s, percent).view(np.int64) if len(s) else []
-                rows.append((doc, len(s), *_digest(s), sketch.tobytes(), outline.tobytes(), blocks))
+                rows.append((doc, row, len(s), *_digest(s), _outline(s).tobytes(), blocks))
             columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _FEATURES, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, schema=_FEATURES)
 
-    return map_texts(docs, describe, "id long, n long, d1 long, d2 long, sketch binary, outline binary, blocks array<long>")
+    return map_texts(docs, describe, "id long, row long, n long, d1 long, d2 long, outline binary, blocks array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -188,11 +188,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int,
     return materialize(map_texts(both, compare, "a long, b long"), "similar-pairs")
 
 
-def _pairs_across(groups: DataFrame, percent: int, most: int = 4096) -> DataFrame:
-    """Pairs in a group (``key``) that lie in different components and whose short
-    sketches allow a link. ``groups`` has ``key``, ``size``, ``node``, ``label``,
-    ``n`` and ``sketch``. A group of more than ``most`` rows is cut into parts, and
-    every two parts meet in a task of their own."""
+def _pairs_across(groups: DataFrame, percent: int, nearest: bool, most: int = 4096) -> DataFrame:
+    """Pairs in a group (``key``) that lie in different components and whose outlines
+    allow a link: all of them, or for each node the ``nearest``. ``groups`` has ``key``,
+    ``size``, ``node``, ``label``, ``n`` and ``outline``. A group of more than ``most``
+    rows is cut into parts, and every two parts meet in a task of their own."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -207,17 +207,20 @@ def _pairs_across(groups: DataFrame, percent: int, most: int = 4096) -> DataFram
             if batch is not None:
                 starts, ends = starts[:-1], ends[:-1]  # the last group may go on
             node, label, n, part = (rest.column(c).to_numpy() for c in ("node", "label", "n", "part"))
-            sketch = np.frombuffer(b"".join(rest.column("sketch").to_pylist()), np.uint64).reshape(-1, _SKETCH)
+            outlines = [np.frombuffer(o, np.uint64) for o in rest.column("outline").to_pylist()]
             found = []
             for s, e in zip(starts.tolist(), ends.tolist(), strict=True):
                 low, high = group[1:, s]
+                shortest = min(map(len, outlines[s:e]))
+                sketch = np.stack([_fold(o, shortest) for o in outlines[s:e]])
                 for i in range(s, e):
                     if part[i] != low:
                         continue
                     j = np.arange(i + 1 if low == high else s, e)
                     j = j[(label[j] != label[i]) & (part[j] == high)]
-                    apart = np.bitwise_count(sketch[j] ^ sketch[i]).sum(1)
-                    j = j[apart <= most_different(n[j] + n[i], percent)]
+                    apart = np.bitwise_count(sketch[j - s] ^ sketch[i - s]).sum(1)
+                    able = apart <= most_different(n[j] + n[i], percent)
+                    j = j[able][[apart[able].argmin()]] if nearest and able.any() else j[able]
                     found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
             done = ends[-1] if len(ends) else 0
             rest = rest.slice(done)
@@ -232,7 +235,7 @@ def _pairs_across(groups: DataFrame, percent: int, most: int = 4096) -> DataFram
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
         .withColumn("other", other)
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .select("key", "low", "high", "part", "node", "label", "n", "sketch")
+        .select("key", "low", "high", "part", "node", "label", "n", "outline")
         .repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high")
         .mapInArrow(search, "a long, b long")
@@ -245,21 +248,22 @@ def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
     yield None
 
 
-def similar_documents(
-    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the
-    smallest identifier reachable over links of at least ``percent`` similarity."""
-    clean = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("id"), F.col(text_col).alias("text"))
-    rows = materialize(_features(clean, words, percent), "shingle-features")
+def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per row of ``docs`` (``id``, ``row``, ``text``): ``id``, ``row``, ``n`` and the
+    ``first`` id and row of its component."""
+    features = _features(docs, words, percent).withColumn("node", F.monotonically_increasing_id())
+    rows = materialize(features, "shingle-features")
+    # A class is known by one of its rows, which has its outline and blocks.
     classes = materialize(
         rows.where("n > 0")
         .groupBy("d1", "d2", "n")
-        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("sketch", "outline", "blocks")))
-        .withColumn("node", F.monotonically_increasing_id()),
+        .agg(F.min(F.struct("id", "row", "node")).alias("own"), F.count(F.lit(1)).alias("copies"))
+        .select("d1", "d2", "n", "own.*", "copies"),
         "shingle-classes",
     )
-    keyed = classes.select(F.explode("blocks").alias("key"), "node")
+    nodes = small_side(classes.select("node"))
+    outlined = rows.join(nodes, "node", "left_semi").select("node", "n", "outline")
+    keyed = rows.select("node", "blocks").join(nodes, "node", "left_semi").select(F.explode("blocks").alias("key"), "node")
     shared = materialize(
         keyed.groupBy("key")
         .agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("a"), F.max("node").alias("b"))
@@ -267,9 +271,8 @@ def similar_documents(
         "shared-blocks",
     )
     large = materialize(shared.where("size > 2").select("key", "size"), "large-groups")
-    short = classes.select("node", "n", "copies", "sketch")
     members = materialize(keyed.join(small_side(large), "key"), "block-groups")
-    hubs = members.join(short, "node").groupBy("key").agg(F.max(F.struct("copies", "node")).alias("hub"))
+    hubs = members.join(classes.select("node", "copies"), "node").groupBy("key").agg(F.max(F.struct("copies", "node")).alias("hub"))
     stars = (
         members.join(hubs, "key")
         .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
@@ -277,33 +280,56 @@ def similar_documents(
         .union(shared.where("size = 2").select("a", "b"))
         .distinct()
     )
-    stars = materialize(_possible(stars, classes, percent), "hub-pairs")
-    links = _verified(stars, clean, classes, words, percent)
+    tried = materialize(_possible(stars, outlined, percent), "hub-pairs")
+    links = _verified(tried, docs, classes, words, percent)
     labels = connected(links)
     label = F.coalesce("label", F.col("node"))
-    labelled = members.join(labels, "node", "left").select("key", "size", "node", label.alias("label"))
-    open_keys = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("key")
-    more = _pairs_across(labelled.join(open_keys, "key", "left_semi").join(short, "node"), percent)
-    more = materialize(_possible(more.join(stars, ["a", "b"], "left_anti"), classes, percent), "further-pairs")
-    if not more.isEmpty():
-        labels = connected(links.union(_verified(more, clean, classes, words, percent)))
-
-    named = classes.join(labels, "node", "left").select("d1", "d2", "n", "id", label.alias("label"))
-    first = named.groupBy("label").agg(F.min("id").alias("component"))
-    component = named.join(first, "label").select("d1", "d2", "n", "component")
-    back = lambda c: F.when(F.col(c) != _LAST, F.col(c))
+    nearest = True
+    while True:
+        labelled = members.join(labels, "node", "left").select("key", "size", "node", label.alias("label"))
+        open_keys = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("key")
+        across = _pairs_across(labelled.join(open_keys, "key", "left_semi").join(outlined, "node"), percent, nearest)
+        more = materialize(_possible(across.join(tried, ["a", "b"], "left_anti"), outlined, percent), "further-pairs")
+        new = links.limit(0) if more.isEmpty() else _verified(more, docs, classes, words, percent)
+        connects = not new.isEmpty()
+        if connects:
+            links, tried = links.union(new), tried.union(more)
+            labels = connected(links)
+        if not nearest:
+            break
+        nearest = connects
+
+    named = classes.join(labels, "node", "left").select("d1", "d2", "n", F.struct("id", "row").alias("own"), label.alias("label"))
+    first = named.groupBy("label").agg(F.min("own").alias("first"))
+    component = named.join(first, "label").select("d1", "d2", "n", "first")
     return (
-        rows.select("id", "d1", "d2", "n")
+        rows.select("id", "row", "d1", "d2", "n")
         .join(component, ["d1", "d2", "n"], "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .select(back("id").alias("doc_id"), F.col("n").alias("n_shingles"), back("component").alias("component_id"))
+        .select("id", "row", "n", F.coalesce("first", F.struct("id", "row")).alias("first"))
     )
 
 
-def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``text``, and a ``row`` key of both, since identifiers may be null or
+    stand for several texts."""
+    key = F.xxhash64(F.col(id_col).isNull(), F.col(id_col), F.col(text_col))
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("id"), key.alias("row"), F.col(text_col).alias("text"))
+
+
+def similar_documents(
+    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the
+    smallest identifier reachable over links of at least ``percent`` similarity."""
+    back = lambda c: F.when(F.col(c) != _LAST, F.col(c))
+    found = _components(_identified(docs, id_col, text_col), words, percent)
+    return found.select(back("id").alias("doc_id"), F.col("n").alias("n_shingles"), back("first.id").alias("component_id"))
+
+
+def _possible(pairs: DataFrame, outlined: DataFrame, percent: int) -> DataFrame:
     """The pairs that the outlines of the sets don't rule out."""
-    x = classes.select(F.col("node").alias("a"), F.col("n").alias("n1"), F.col("outline").alias("x"))
-    y = classes.select(F.col("node").alias("b"), F.col("n").alias("n2"), F.col("outline").alias("y"))
+    x = outlined.select(F.col("node").alias("a"), F.col("n").alias("n1"), F.col("outline").alias("x"))
+    y = outlined.select(F.col("node").alias("b"), F.col("n").alias("n2"), F.col("outline").alias("y"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -320,10 +346,13 @@ def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 
 def drop_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of their component. Rows
-    that share an identifier stay or go together, and rows without one stay."""
-    found = similar_documents(docs, words, percent).where("not doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    """The rows of ``docs`` without those that are not the first of their component, by
+    ``doc_id`` (null is last). Rows are told apart by identifier and text, so a row stays
+    if only another text under its identifier goes. Repeated rows stay together."""
+    found = _components(_identified(docs, "doc_id", "text"), words, percent)
+    gone = found.where("row != first.row").select("row").distinct()
+    key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+    return docs.join(gone, key == gone["row"], "left_anti")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

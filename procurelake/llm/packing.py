@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procurelake.llm.common import map_texts, materialize, small_batches, table
+from procurelake.llm.common import map_texts, materialize, small_batches, small_side, table
 from procurelake.llm.tokens import encoder, read_tokenizer, tokenizer_path
 
 _PIECES = pa.schema(
@@ -121,7 +121,7 @@ def pack_documents(
     pieces = materialize(cut_into_pieces(clean, capacity, tokenizer_json, end_id), "packing-pieces")
     made = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    bases = made.withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
+    bases = materialize(made.withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"), "packing-bases")
     histogram = {r.length: r.n for r in made.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = plan_packing(histogram, capacity)
     keys = plan[:, 0] * _MOST + plan[:, 1]
@@ -133,7 +133,7 @@ def pack_documents(
         return pd.DataFrame({"sequence_id": plan[row, 2] + key - keys[row], "offset": plan[row, 3]})
 
     return (
-        pieces.join(bases, ["length", "task"])
+        pieces.join(small_side(bases), ["length", "task"])
         .withColumn("at", place("length", F.col("base") + F.col("place")))
         .select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids", "at.sequence_id", "at.offset")
     )

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from procurelake.llm import jaccard_join
 from procurelake.llm.jaccard_join import drop_similar_documents, similar_documents
 
 
@@ -52,14 +53,31 @@ def test_components_match_brute_force(spark, words, percent):
 
 
 def test_one_of_each_component_stays(spark):
-    rows = [(5, "a b c d e f"), (2, "A b c d e f"), (9, None), (None, "a b c d e f"), (None, "alone")]
+    rows = [(5, "a b c d e f"), (2, "A b c d e f"), (9, None), (None, "a b c d e f"), (None, "alone"), (5, "another text under a known number")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = drop_similar_documents(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} >= {2, 9}
+    assert {tuple(r) for r in kept.collect()} == {rows[1], rows[2], rows[4], rows[5]}
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_candidates_of_a_large_group_stay_few(spark, monkeypatch):
+    """Long variants of one text, all near the limit of similarity, share many blocks."""
+    rng = random.Random(3)
+    base, texts = [f"w{i}" for i in range(3000)], []
+    for _ in range(120):
+        changed = list(base)
+        for place in rng.sample(range(3000), 60):
+            changed[place] = f"v{rng.random()}"
+        texts.append(" ".join(changed))
+    compared = []
+    verify = jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: (compared.append(pairs.count()), verify(pairs, *rest))[1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert {r.component_id for r in similar_documents(docs).collect()} == {0}
+    assert sum(compared) < 10 * len(texts)
+
+
 @pytest.mark.parametrize("text", ["one", "one two", "one two three", "one two three four"])
 def test_fewer_words_than_a_shingle_in_a_whole_batch(spark, text):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string").coalesce(1)
