@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType
 
 from procurelake.functions import parse_date, parse_timestamp, strip_ws
 from procurelake.functions.expressions import DECIMAL_TEXT
@@ -25,13 +25,20 @@ def _unreadable(name: str) -> Column | None:
     return ~strip_ws(name).rlike(DECIMAL_TEXT) if name in _NUMBERS else None
 
 
+def _distinct(c: Column, is_float: bool) -> Column:
+    """Estimated distinct values, within about 1%. Sketches take texts and skip empty
+    ones, so each value gets a mark; adding zero makes both zeros one value."""
+    text = F.concat(F.lit("="), (c + F.lit(0.0) if is_float else c).cast("string"))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(text, 14)), F.lit(0))
+
+
 def profile_columns(feed: DataFrame, source: str) -> DataFrame:
     """One row per column of ``feed``, from one pass over it: rows, nulls, blank texts,
     distinct values (estimated to about 1%) and texts that cleaning can't read."""
     totals, rows = [F.count(F.lit(1)).alias("n_rows")], []
     for i, field in enumerate(feed.schema.fields):
         c, unreadable = F.col(field.name), _unreadable(field.name) if isinstance(field.dataType, StringType) else None
-        totals += [F.count_if(c.isNull()).alias(f"nulls{i}"), F.approx_count_distinct(c, 0.01).alias(f"distinct{i}")]
+        totals += [F.count_if(c.isNull()).alias(f"nulls{i}"), _distinct(c, isinstance(field.dataType, DoubleType)).alias(f"distinct{i}")]
         blank, bad = F.lit(0).cast("bigint"), F.lit(None).cast("bigint")
         if isinstance(field.dataType, StringType):
             totals.append(F.count_if(strip_ws(c) == "").alias(f"blank{i}"))
