@@ -273,14 +273,11 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     large = materialize(shared.where("size > 2").select("key", "size"), "large-groups")
     members = materialize(keyed.join(small_side(large), "key"), "block-groups")
     hubs = members.join(classes.select("node", "copies"), "node").groupBy("key").agg(F.max(F.struct("copies", "node")).alias("hub"))
-    stars = (
-        members.join(hubs, "key")
-        .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
-        .where("a < b")
-        .union(shared.where("size = 2").select("a", "b"))
-        .distinct()
-    )
-    tried = materialize(_possible(stars, outlined, percent), "hub-pairs")
+    # Groups have different hubs: one that may be similar is enough for each class.
+    stars = members.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub.node").alias("b")).where("a != b").distinct()
+    stars = _possible(stars, outlined, percent).groupBy("a").agg(F.max("b").alias("b"))
+    twos = _possible(shared.where("size = 2").select("a", "b").distinct(), outlined, percent)
+    tried = materialize(stars.union(twos).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "hub-pairs")
     links = _verified(tried, docs, classes, words, percent)
     labels = connected(links)
     label = F.coalesce("label", F.col("node"))

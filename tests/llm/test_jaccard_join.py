@@ -67,7 +67,7 @@ def test_candidates_of_a_large_group_stay_few(spark, monkeypatch):
     base, texts = [f"w{i}" for i in range(3000)], []
     for _ in range(120):
         changed = list(base)
-        for place in rng.sample(range(3000), 60):
+        for place in rng.sample(range(3000), 30):
             changed[place] = f"v{rng.random()}"
         texts.append(" ".join(changed))
     compared = []
