@@ -5,11 +5,13 @@ necessarily adjacent; each letter in between costs a factor ``GAP``. So ``idiot`
 stays close to ``idliot`` and ``idi.ot``. Signs between letters don't count at all,
 and single letters in a row are read as one word (``i d i o t``).
 
-Landmarks are the words that tell toxic training texts from clean ones. A word's
-similarities to them, whitened by the landmarks' own kernel matrix (the Nyström
-method), are the features of a linear support vector machine. It is trained on
-words of toxic texts against words of clean ones. A text scores as its worst word,
-and a logistic curve fitted on the training texts turns that into a probability.
+Landmarks are taken from the labelled texts: one after the other, the word or the
+common beginning of several words that tells most of the toxic texts not yet covered
+from clean ones, so an insult that few texts hold is found once the frequent ones are
+covered. A text's features are its two highest similarities to each landmark, whitened
+by the landmarks' own kernel matrix (the Nyström method). A linear support vector
+machine is trained on the features of whole labelled texts, and a logistic curve
+turns its decision value into a probability.
 
 Similarities below ``FLOOR`` count as zero. That lets a cheap upper bound rule
 out nearly all words before exact kernel values are worked out.
@@ -27,12 +29,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.llm.common import map_texts, small_batches, table, text_bytes, word_hashes, word_spans
 
 GAP, FLOOR = 0.6, 0.55
+#: Raises close matches over the many loose ones that long texts have.
+POWER = 3
+#: Words are also compared by their first letters, so many bytes of them.
+BEGINNING = 6
 #: Where the second and third letter stand after the first, and the weight.
 _SHAPES = [(a, b, GAP ** (b - 2)) for b in (2, 3, 4) for a in range(1, b)]
 _CODES = 32**3
@@ -46,8 +52,9 @@ _SCORES = pa.schema([("id", pa.int64()), ("score", pa.float64())])
 
 @dataclass
 class ToxicityModel:
-    kernel: np.ndarray  # letter sequence, landmark -> its share of the landmark's norm
-    weights: np.ndarray  # per landmark
+    words: np.ndarray  # letter sequence, landmark word -> its share of the landmark's norm
+    beginnings: np.ndarray  # the same for landmarks that are beginnings of words
+    weights: np.ndarray  # per feature of a text
     bias: float
     slope: float
     shift: float
@@ -61,10 +68,14 @@ class Words:
     ends: np.ndarray
     text: np.ndarray
 
-    def pick(self, chosen: np.ndarray) -> Words:
-        starts = self.ends[chosen] - self.sizes[chosen]
-        ends = np.cumsum(self.sizes[chosen])
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + self.sizes[chosen], self.sizes[chosen])
+    def pick(self, chosen: np.ndarray, most: int | None = None) -> Words:
+        """The chosen words, or only the first ``most`` letters of each."""
+        sizes = self.sizes[chosen]
+        starts = self.ends[chosen] - sizes
+        if most is not None:
+            sizes = np.minimum(sizes, most)
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
         return Words(self.letters[at], ends, self.text[chosen])
 
     @property
@@ -132,18 +143,6 @@ def landmark_kernel(landmarks: list[str]) -> np.ndarray:
     return kernel
 
 
-def spread_out(words: list[str], most: int, alike: float = 0.7) -> list[str]:
-    """The first ``most`` words that are not ``alike`` to an earlier one."""
-    if not words:
-        return []
-    near = similarities(split_words(pa.array(words, pa.string())), landmark_kernel(words)) >= alike
-    chosen: list[int] = []
-    for i in range(len(words)):
-        if len(chosen) < most and not near[i, chosen].any():
-            chosen.append(i)
-    return [words[i] for i in chosen]
-
-
 def close_words(words: Words, kernel: np.ndarray) -> Words:
     """The words that can reach ``FLOOR`` with some landmark, by an upper bound."""
     codes, weights = _sequences(words)
@@ -156,16 +155,35 @@ def close_words(words: Words, kernel: np.ndarray) -> Words:
     return words.pick(np.flatnonzero(_by_word(words, bound) >= FLOOR * np.sqrt(norm) * (norm > 0) + (norm == 0)))
 
 
-def worst_words(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """The machine's decision value for each text's worst word."""
-    close = close_words(split_words(texts), model.kernel)
-    worst = np.full(len(texts), model.bias)
+def closest(words: Words, kernel: np.ndarray, texts: int) -> np.ndarray:
+    """Per text, its highest kernel value with each landmark, then the value of the
+    next word with each."""
+    out = np.zeros((2, texts, kernel.shape[1]), np.float32)
+    close = close_words(words, kernel)
     if len(close.ends):
         spelled = word_hashes(close.letters.astype(np.uint8), close.ends - close.sizes, close.ends)
         _, one, same = np.unique(spelled, return_index=True, return_inverse=True)
-        value = similarities(close.pick(one), model.kernel) @ model.weights + model.bias
-        np.maximum.at(worst, close.text, value[same])
-    return worst
+        value = similarities(close.pick(one), kernel)[same]
+        text, first, row = np.unique(close.text, return_index=True, return_inverse=True)
+        out[0, text] = np.maximum.reduceat(value, first)
+        top = value == out[0, close.text]
+        count = np.cumsum(top, axis=0)
+        value[top & (count - (count[first] - top[first])[row] == 1)] = 0
+        out[1, text] = np.maximum.reduceat(value, first)
+    return np.concatenate(out, axis=1)
+
+
+def text_features(texts: pa.Array, words: np.ndarray, beginnings: np.ndarray) -> np.ndarray:
+    """Per text, its closest values with landmark words, then with beginnings; last,
+    its best value with any word, and with any beginning that two words share."""
+    split = split_words(texts)
+    short = split.pick(np.arange(len(split.ends)), BEGINNING + 1)
+    whole, begun = (closest(x, kernel, len(texts)) ** POWER for x, kernel in ((split, words), (short, beginnings)))
+    return np.column_stack([whole, begun, whole.max(axis=1), begun[:, begun.shape[1] // 2 :].max(axis=1)])
+
+
+def decision_values(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
+    return text_features(texts, model.words, model.beginnings) @ model.weights + model.bias
 
 
 def _support_vector_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -182,47 +200,86 @@ def _support_vector_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> n
     return w
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of P(y = 1) over x, with a weak pull towards 0."""
+def _logistic(x: np.ndarray, y: np.ndarray, share: np.ndarray) -> tuple[float, float]:
+    """Slope and shift of P(y = 1) over x, rows counting by ``share``, with a weak pull towards 0."""
     a = np.column_stack([x, np.ones(len(x))])
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        w += np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + 0.05 * np.eye(2), a.T @ (y - p) - 0.05 * w)
+        w += np.linalg.solve((a * (share * p * (1 - p))[:, None]).T @ a + 0.05 * np.eye(2), a.T @ (share * (y - p)) - 0.05 * w)
     return float(w[0]), float(w[1])
 
 
-def fit_toxicity(toxic: list[str], clean: list[str], most_landmarks: int = 64) -> ToxicityModel:
+def _marks(text: str) -> set[tuple[str, bool]]:
+    """The words of a text (``False``), and beginnings that several of its words share (``True``)."""
+    words = Counter("".join(filter(str.isalpha, w)) for w in text.lower().split())
+    shared = Counter()
+    for word, n in words.items():
+        for size in range(3, BEGINNING + 1):
+            if len(word) > size and len(word[:size].encode()) <= BEGINNING:
+                shared[word[:size]] += n
+    return {(w, False) for w in words if len(w) > 2} | {(w, True) for w, n in shared.items() if n > 1}
+
+
+def choose_landmarks(
+    toxic: list[str], clean: list[str], most: int, least_texts: int = 3, odds: float = 15, covers: int = 5
+) -> list[tuple[str, bool]]:
+    """Words and beginnings that are at least ``odds`` times as frequent in toxic
+    texts, and more often there than chance makes any of them (Chernoff's bound), each for ``least_texts`` or more toxic texts that hold fewer than
+    ``covers`` earlier ones."""
+    left = [_marks(t) for t in toxic]
+    uncovered = Counter(m for marks in left for m in marks)
+    chance = np.log(len(uncovered) + 1)
+    uncovered = Counter({m: n for m, n in uncovered.items() if n >= least_texts})
+    ordinary = Counter(m for t in clean for m in _marks(t) if m in uncovered)
+    ratio = {m: n / len(toxic) * len(clean) / (ordinary[m] + 0.5) for m, n in uncovered.items()}
+    uncovered = Counter({m: n for m, n in uncovered.items() if ratio[m] >= odds and n * (np.log(ratio[m]) - 1) >= chance})
+    chosen: list[tuple[str, bool]] = []
+    times = [0] * len(left)
+    while uncovered and len(chosen) < most:
+        best = max(uncovered, key=lambda m: (uncovered[m] * np.log(ratio[m]), len(m[0]), m))
+        if uncovered[best] < least_texts:
+            break
+        chosen.append(best)
+        for m in [m for m in uncovered if m[0].startswith(best[0]) or best[0].startswith(m[0])]:
+            del uncovered[m]  # it would tell the same texts
+        for i in np.flatnonzero([best in marks for marks in left]):
+            times[i] += 1
+            if times[i] == covers:
+                uncovered.subtract(m for m in left[i] if m in uncovered)
+                left[i] = set()
+    return chosen
+
+
+def _whitening(landmarks: list[str], kernel: np.ndarray) -> np.ndarray:
+    """The inverse root of the landmarks' kernel matrix, for both values of each."""
+    own = similarities(split_words(pa.array(landmarks, pa.string())), kernel) ** POWER
+    values, vectors = np.linalg.eigh(own.astype(float) + 1e-3 * np.eye(len(own)))
+    return np.kron(np.eye(2), vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T)
+
+
+def fit_toxicity(toxic: list[str], clean: list[str], most_landmarks: int = 256, cost: float = 1.0) -> ToxicityModel:
     """Fit landmarks, machine and curve on whole texts."""
-    split = lambda texts: [set(t.lower().split()) for t in texts]
-    strip = lambda w: "".join(c for c in w if c.isalpha())
-    seen = [Counter(s for words in split(texts) for s in {strip(w) for w in words}) for texts in (toxic, clean)]
-    need = max(3, 0.01 * len(toxic))
-    telling = {
-        w: n
-        for w, n in seen[0].items()
-        if n >= need and len(w) > 3 and n / len(toxic) >= 20 * (seen[1][w] + 0.5) / max(1, len(clean))
-    }
-    landmarks = spread_out(sorted(telling, key=lambda w: (-telling[w], w)), most_landmarks)
-    if not landmarks or not clean:
-        return ToxicityModel(np.zeros((_CODES, 1), np.float32), np.zeros(1), 0.0, 0.0, -np.inf)
-    kernel = landmark_kernel(landmarks)
-    own = similarities(split_words(pa.array(landmarks)), kernel)
-    bad = similarities(split_words(pa.array(sorted(telling))), kernel)
-    ordinary = sorted(w for w in seen[1] if len(w) > 2 and w not in telling)
-    close = close_words(split_words(pa.array(ordinary, pa.string())), kernel)
-    good = np.concatenate([similarities(close, kernel), np.zeros((1, len(landmarks)), np.float32)])
-    values, vectors = np.linalg.eigh(own.astype(float) + 1e-3 * np.eye(len(landmarks)))
-    whiten = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-    y = np.concatenate([np.ones(len(bad)), -np.ones(len(good))])
-    # A word counts as often as texts have it.
-    cost = np.array([*(telling[x] for x in sorted(telling)), *(seen[1][ordinary[i]] for i in close.text), len(clean)], float)
-    w = _support_vector_machine(np.concatenate([bad, good]) @ whiten, y, cost)
-    model = ToxicityModel(kernel, whiten @ w[:-1], float(w[-1]), 1.0, 0.0)
+    landmarks = choose_landmarks(toxic, clean, most_landmarks) if clean else []
+    if not landmarks:
+        none = np.zeros((_CODES, 1), np.float32)
+        return ToxicityModel(none, none, np.zeros(6), 0.0, 0.0, -np.inf)
+    # A mark that no word has stands in where one kind is missing.
+    kinds = [[w for w, beginning in landmarks if beginning == kind] or ["zzz"] for kind in (False, True)]
+    kernels = [landmark_kernel(kind) for kind in kinds]
     texts = pa.array([*toxic, *clean], pa.string())
-    worst = np.concatenate([worst_words(texts[i : i + 200], model) for i in range(0, len(texts), 200)])
-    model.slope, model.shift = _logistic(worst, np.repeat([1.0, 0.0], [len(toxic), len(clean)]))
-    return model
+    x = np.concatenate([text_features(texts[i : i + 200], *kernels) for i in range(0, len(texts), 200)])
+    blocks = [_whitening(kind, kernel) for kind, kernel in zip(kinds, kernels, strict=True)]
+    at = len(blocks[0])
+    whiten = np.eye(x.shape[1])
+    whiten[:at, :at], whiten[at:-2, at:-2] = blocks
+    y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+    # Both kinds of texts count alike, however many there are.
+    share = np.repeat([len(y) / 2 / len(toxic), len(y) / 2 / len(clean)], [len(toxic), len(clean)])
+    w = _support_vector_machine(x @ whiten, y, cost * share)
+    weights = whiten @ w[:-1]
+    slope, shift = _logistic(x @ weights + w[-1], (y + 1) / 2, share)
+    return ToxicityModel(*kernels, weights, float(w[-1]), slope, shift)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -233,7 +290,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         for batch in small_batches(batches, "text", 1 << 20):
             m = shared.value
             with np.errstate(over="ignore"):
-                value = 1 / (1 + np.exp(-(m.slope * worst_words(batch.column("text"), m) + m.shift)))
+                value = 1 / (1 + np.exp(-(m.slope * decision_values(batch.column("text"), m) + m.shift)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(value)], schema=_SCORES)
 
     clean = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -242,19 +299,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[list[str], list[str]]:
     """Whole texts of up to ``per_label`` toxic and clean documents, chosen by a
-    hash of the identifier."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labels.where("toxic in (0, 1)")
-        .select("doc_id", "toxic")
-        .distinct()
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= per_label)
-    )
-    texts: tuple[list[str], list[str]] = ([], [])
-    for row in docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text").toLocalIterator():
-        texts[0 if row.toxic else 1].append(row.text or "")
-    return texts
+    hash of the identifier. Only the chosen identifiers are sent to the texts."""
+    texts = []
+    for label in (1, 0):
+        ids = labels.where(F.col("toxic") == label).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+        found = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
+        rows = found.orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)  # identifiers may repeat
+        texts.append([row.text or "" for row in rows.toLocalIterator()])
+    return texts[0], texts[1]
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -1,10 +1,11 @@
+import os
 import random
 
 import numpy as np
 import pyarrow as pa
 
 from procurelake.llm.toxicity import (
-    GAP, document_toxicity, fit_toxicity, landmark_kernel, score_toxicity, similarities, split_words,
+    GAP, choose_landmarks, closest, document_toxicity, fit_toxicity, landmark_kernel, score_toxicity, similarities, split_words,
 )
 
 
@@ -49,9 +50,30 @@ def test_hidden_insults_and_odd_rows(spark):
     assert {r.score for r in score_toxicity(docs, fit_toxicity([], ["clean"])).collect()} == {0.0}
 
 
+def test_rare_insults_and_shared_beginnings_become_landmarks():
+    toxic = [f"{t} scum clown" for t in made_up_texts(60, False)]
+    toxic += [f"{t} wretch" for t in made_up_texts(6, False)]  # in 1 of 12 toxic texts
+    toxic += [f"zarqu{'aeiouxyz'[i]} {t} zarqu{'bcdfghjk'[i]}on" for i, t in enumerate(made_up_texts(8, False))]
+    found = choose_landmarks(toxic, made_up_texts(900, False), most=20)
+    assert {("scum", False), ("clown", False), ("wretch", False)} <= set(found)
+    assert ("zarqu", True) in found
+    assert not {word for word, _ in found} & {"stone", "river", "of"}
+
+
+def test_two_closest_words_match_plain_maxima():
+    texts = ["idiot banana idiots", "word", "", "banana banan", "idiot"]
+    kernel = landmark_kernel(["idiot", "banana"])
+    found = closest(split_words(pa.array(texts)), kernel, len(texts))
+    for row, text in zip(found, texts, strict=True):
+        for i, mark in enumerate(["idiot", "banana"]):
+            values = [v if v >= 0.55 else 0 for v in (slow_kernel(w, mark) for w in text.split())]
+            assert np.allclose([row[i], row[2 + i]], sorted([*values, 0, 0])[:-3:-1], atol=1e-5)
+
+
 def test_held_out_precision_and_recall(spark, sf001):
-    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "toxic")
-    rows = document_toxicity(spark, sf001).join(labels, "doc_id").where("held_out").collect()
-    caught = sum(r.predicted and r.toxic for r in rows)
-    assert caught >= 0.9 * sum(r.predicted for r in rows)
-    assert caught >= 0.7 * sum(r.toxic for r in rows)
+    for size, least in (("sf0.01", 0.8), ("sf0.1", 0.9)):
+        labels = spark.read.parquet(f"{os.path.dirname(sf001)}/{size}/labels.parquet").select("doc_id", "toxic")
+        rows = document_toxicity(spark, f"{os.path.dirname(sf001)}/{size}").join(labels, "doc_id").where("held_out").collect()
+        caught = sum(r.predicted and r.toxic for r in rows)
+        assert caught >= 0.9 * sum(r.predicted for r in rows)
+        assert caught >= least * sum(r.toxic for r in rows)
