@@ -143,8 +143,8 @@ def landmark_kernel(landmarks: list[str]) -> np.ndarray:
     return kernel
 
 
-def close_words(words: Words, kernel: np.ndarray) -> Words:
-    """The words that can reach ``FLOOR`` with some landmark, by an upper bound."""
+def close_words(words: Words, kernel: np.ndarray) -> np.ndarray:
+    """Numbers of the words that can reach ``FLOOR`` with some landmark, by an upper bound."""
     codes, weights = _sequences(words)
     most = kernel.max(1)
     bound = np.zeros(len(words.letters), np.float32)
@@ -152,24 +152,27 @@ def close_words(words: Words, kernel: np.ndarray) -> Words:
         bound += most[c] * w
     n = words.sizes
     norm = sum(weight**2 * np.maximum(n - b, 0) for _, b, weight in _SHAPES)
-    return words.pick(np.flatnonzero(_by_word(words, bound) >= FLOOR * np.sqrt(norm) * (norm > 0) + (norm == 0)))
+    return np.flatnonzero(_by_word(words, bound) >= FLOOR * np.sqrt(norm) * (norm > 0) + (norm == 0))
 
 
-def closest(words: Words, kernel: np.ndarray, texts: int) -> np.ndarray:
+def closest(distinct: Words, word: np.ndarray, text: np.ndarray, kernel: np.ndarray, texts: int) -> np.ndarray:
     """Per text, its highest kernel value with each landmark, then the value of the
-    next word with each."""
+    next word with each. ``word`` and ``text`` tell which of the distinct words
+    stands in which text, in the order of the texts."""
     out = np.zeros((2, texts, kernel.shape[1]), np.float32)
-    close = close_words(words, kernel)
-    if len(close.ends):
-        spelled = word_hashes(close.letters.astype(np.uint8), close.ends - close.sizes, close.ends)
-        _, one, same = np.unique(spelled, return_index=True, return_inverse=True)
-        value = similarities(close.pick(one), kernel)[same]
-        text, first, row = np.unique(close.text, return_index=True, return_inverse=True)
-        out[0, text] = np.maximum.reduceat(value, first)
-        top = value == out[0, close.text]
+    close = close_words(distinct, kernel)
+    place = np.full(len(distinct.ends), -1)
+    place[close] = np.arange(len(close))
+    at = place[word]
+    at, text = at[at >= 0], text[at >= 0]
+    if len(at):
+        value = similarities(distinct.pick(close), kernel)[at]
+        has, first, row = np.unique(text, return_index=True, return_inverse=True)
+        out[0, has] = np.maximum.reduceat(value, first)
+        top = value == out[0, text]
         count = np.cumsum(top, axis=0)
         value[top & (count - (count[first] - top[first])[row] == 1)] = 0
-        out[1, text] = np.maximum.reduceat(value, first)
+        out[1, has] = np.maximum.reduceat(value, first)
     return np.concatenate(out, axis=1)
 
 
@@ -177,8 +180,10 @@ def text_features(texts: pa.Array, words: np.ndarray, beginnings: np.ndarray) ->
     """Per text, its closest values with landmark words, then with beginnings; last,
     its best value with any word, and with any beginning that two words share."""
     split = split_words(texts)
-    short = split.pick(np.arange(len(split.ends)), BEGINNING + 1)
-    whole, begun = (closest(x, kernel, len(texts)) ** POWER for x, kernel in ((split, words), (short, beginnings)))
+    spelled = word_hashes(split.letters.astype(np.uint8), split.ends - split.sizes, split.ends)
+    _, one, word = np.unique(spelled, return_index=True, return_inverse=True)
+    distinct, short = split.pick(one), split.pick(one, BEGINNING + 1)
+    whole, begun = (closest(x, word, split.text, k, len(texts)) ** POWER for x, k in ((distinct, words), (short, beginnings)))
     return np.column_stack([whole, begun, whole.max(axis=1), begun[:, begun.shape[1] // 2 :].max(axis=1)])
 
 

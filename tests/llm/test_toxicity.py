@@ -63,7 +63,8 @@ def test_rare_insults_and_shared_beginnings_become_landmarks():
 def test_two_closest_words_match_plain_maxima():
     texts = ["idiot banana idiots", "word", "", "banana banan", "idiot"]
     kernel = landmark_kernel(["idiot", "banana"])
-    found = closest(split_words(pa.array(texts)), kernel, len(texts))
+    words = split_words(pa.array(texts))
+    found = closest(words, np.arange(len(words.ends)), words.text, kernel, len(texts))
     for row, text in zip(found, texts, strict=True):
         for i, mark in enumerate(["idiot", "banana"]):
             values = [v if v >= 0.55 else 0 for v in (slow_kernel(w, mark) for w in text.split())]
