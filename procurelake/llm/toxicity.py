@@ -227,7 +227,7 @@ def _marks(text: str) -> set[tuple[str, bool]]:
 
 
 def choose_landmarks(
-    toxic: list[str], clean: list[str], most: int, least_texts: int = 3, odds: float = 15, covers: int = 5
+    toxic: list[str], clean: list[str], most: int, least_texts: int = 3, odds: float = 15, covers: int = 3
 ) -> list[tuple[str, bool]]:
     """Words and beginnings that are at least ``odds`` times as frequent in toxic
     texts, and more often there than chance makes any of them (Chernoff's bound), each for ``least_texts`` or more toxic texts that hold fewer than
