@@ -1,8 +1,8 @@
 """Toxicity scores from a subsequence string kernel.
 
 Two words are similar when they share sequences of three letters, in order but not
-necessarily adjacent; each letter in between costs a factor ``GAP``. So ``idiot``
-stays close to ``idliot`` and ``idi.ot``. Signs between letters don't count at all,
+necessarily adjacent; each letter in between costs a factor ``GAP``. So ``clown``
+stays close to ``clowwn``; ``idliot`` is further from ``idiot`` and counts little. Signs between letters don't count at all,
 and single letters in a row are read as one word (``i d i o t``).
 
 Landmarks are taken from the labelled texts: one after the other, the word or the
