@@ -116,7 +116,9 @@ def near_words(words: DataFrame) -> DataFrame:
 
         return words.select("word", "n").mapInArrow(run, _KEYS)
 
-    a, b = keys(pivot_keys).alias("a"), keys(prefix_keys).alias("b")
+    # A word has many long keys. Spark expects them to be about as small as the words, and
+    # would send all of them to every executor by way of the driver.
+    a, b = keys(pivot_keys).hint("merge").alias("a"), keys(prefix_keys).hint("merge").alias("b")
     pairs = (
         a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.last") <= F.col("b.last")) & one_change("a.word", "b.word"))
         .select(F.struct("a.word", "a.n").alias("x"), F.struct("b.word", "b.n").alias("y"))

@@ -27,6 +27,12 @@ def test_finds_every_near_word(spark, seed, letters):
     assert want and sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_keys_are_not_broadcast(spark):
+    found = near_words(spark.sql("SELECT * FROM VALUES ('colour', 2L), ('colours', 3L) AS t (word, n)"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_forms_lead_to_roots(spark):
     counts = {"colours": 5, "colors": 60, "color": 900, "colon": 89, "velvet": 7, "velvets": 69}
     rows = {r.word: r for r in spelling_variants(spark.createDataFrame(list(counts.items()), "word string, n long")).collect()}
