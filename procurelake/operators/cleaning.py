@@ -4,7 +4,9 @@ keep-first deduplication.
 Deduplication keeps the row with the smallest ``ingest_seq`` per normalised key.
 It is a ``row_number() = 1`` window, which Spark plans as a partial group limit
 before the shuffle and a final one after it, so a hot key or a large group of
-re-sent copies is cut down map-side and never lands whole in one task.
+re-sent copies is cut down map-side and never lands whole in one task. That limit
+sorts every row before the shuffle, so order rows pass through it only where
+their id is frequent; all others are shuffled first and sorted in small parts.
 
 Only the key is computed before that shuffle; every other column is parsed
 after it, on the surviving rows, spread over all reducers.
@@ -12,7 +14,7 @@ after it, on the surviving rows, spread over all reducers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelake.functions import (
@@ -43,6 +45,8 @@ from procurelake.functions.sql_text import (
 )
 
 MONEY = "decimal(10,2)"
+# A key with fewer rows than this is sorted within one task at no great cost.
+FREQUENT_ROWS = 100_000
 
 INVENTORY_COLUMNS = [
     "record_id", "product_id", "warehouse_id", "quantity_on_hand", "quantity_reserved",
@@ -61,6 +65,26 @@ def keep_first(df: DataFrame, key: str, order_by: str = "ingest_seq") -> DataFra
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def frequent_keys(df: DataFrame, key: str, least: int = FREQUENT_ROWS) -> DataFrame:
+    """The values of ``key`` with about ``least`` rows or more (at most 1,000), from
+    one pass with a sketch of fixed size. A null counts as an empty text."""
+    top = df.select(_text_key(key).alias("key")).agg(F.expr("approx_top_k(key, 1000, 10000)").alias("top"))
+    return top.select(F.inline("top")).where(F.col("count") >= least).select(F.col("item").alias("_frequent"))
+
+
+def keep_first_of_many(df: DataFrame, key: str, least: int = FREQUENT_ROWS) -> DataFrame:
+    """``keep_first`` by a text key for feeds that are too large to sort before their
+    shuffle. Only the rows of frequent keys are cut down before it."""
+    frequent = F.broadcast(frequent_keys(df, key, least))
+    is_frequent = _text_key(key) == F.col("_frequent")
+    others = df.join(frequent, is_frequent, "left_anti").repartition(key)
+    return keep_first(others, key).unionByName(keep_first(df.join(frequent, is_frequent, "left_semi"), key))
+
+
+def _text_key(key: str) -> Column:
+    return F.coalesce(F.col(key), F.lit(""))
+
+
 def _first_per_normalised_id(raw: DataFrame, key: str) -> DataFrame:
     """The raw row with the smallest ingest_seq per normalised ``key``; the key
     column holds the normalised value."""
@@ -145,7 +169,7 @@ def typed_order_rows(raw: DataFrame, key_normalised: bool = False, keep: tuple[s
 def clean_orders(raw: DataFrame) -> DataFrame:
     """One row per normalised order id: the original (smallest ingest_seq)
     version, cleaned; later revisions are ignored."""
-    first = _first_per_normalised_id(raw, "order_id")
+    first = keep_first_of_many(raw.withColumn("order_id", normalise_id("order_id")), "order_id")
     return typed_order_rows(first, key_normalised=True).select(*ORDER_COLUMNS)
 
 

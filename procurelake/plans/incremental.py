@@ -17,7 +17,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelake.operators.cleaning import keep_first, typed_order_rows
+from procurelake.operators.cleaning import keep_first_of_many, typed_order_rows
 from procurelake.operators.enrichment import enrich_orders
 from procurelake.sources.feeds import read_feed
 from procurelake.sources.schemas import CURATED_SCHEMAS
@@ -31,7 +31,7 @@ def new_orders(spark: SparkSession, state: str, rows: DataFrame, run: int) -> Da
     The ids a run sees first are stored under ``seen/batch=<run>``; a redo of
     the run overwrites its own folder and compares only with earlier runs.
     """
-    firsts = keep_first(typed_order_rows(rows), "order_id")
+    firsts = keep_first_of_many(typed_order_rows(rows), "order_id")
     seen = f"{state}/seen"
     if path_exists(spark, seen):
         earlier = spark.read.schema("order_id string, batch bigint").parquet(seen).where(F.col("batch") < run)

@@ -7,6 +7,7 @@ from __future__ import annotations
 import pytest
 
 from procurelake import jobs
+from procurelake.operators.cleaning import frequent_keys, keep_first_of_many
 
 
 def plan_text(df) -> str:
@@ -54,3 +55,29 @@ def test_no_cross_join(spark, sf001, name):
         pytest.skip("runs jobs while building its result")
     text = plan_text(getattr(jobs, name)(spark, sf001))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_orders_are_not_sorted_before_their_shuffle(spark, tmp_dir):
+    """The sort that finds each order's first row comes after the shuffle, in small
+    parts; a whole scan task of order rows may not fit in memory."""
+    rows = spark.range(1000).selectExpr("concat('ord', id % 900) AS order_id", "id AS ingest_seq")
+    rows.write.parquet(f"{tmp_dir}/orders")
+    firsts = keep_first_of_many(spark.read.parquet(f"{tmp_dir}/orders"), "order_id")
+    assert firsts.count() == 900
+    firsts.collect()
+    steps = plan_text(firsts).split("== Initial Plan ==")[0].splitlines()
+    sorts = [i for i, step in enumerate(steps) if "- Sort [" in step or ") Sort [" in step]
+    assert sorts
+    for i in sorts:
+        below = next(s for s in steps[i:] if any(w in s for w in ("Exchange", "FileScan", "EmptyRelation")))
+        assert "FileScan" not in below
+
+
+def test_frequent_keys_are_cut_down_before_the_shuffle(spark):
+    """A key with many rows, a null key and single rows each keep their first row."""
+    rows = spark.range(1000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'often' WHEN 2 THEN concat('once', id) END AS order_id", "1000 - id AS ingest_seq"
+    )
+    assert {r[0] for r in frequent_keys(rows, "order_id", 100).collect()} == {"often", ""}
+    firsts = {r.order_id: r.ingest_seq for r in keep_first_of_many(rows, "order_id", 100).collect()}
+    assert len(firsts) == 335 and firsts["often"] == 1 and firsts[None] == 3 and firsts["once998"] == 2
